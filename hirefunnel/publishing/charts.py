@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirefunnel.analytics import openings
 from hirefunnel.functions.privacy import public_location
+from hirefunnel.functions.text import null_to_empty
 
 
 def chart_series(jobs: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def chart_series(jobs: DataFrame) -> DataFrame:
     charts = {
         "status": every_bar(openings.status_counts(jobs), "first_job_id"),
         "month": every_bar(openings.monthly_cadence(jobs), "label"),
-        "company": openings.most_tracked(jobs, F.col("company")),
+        "company": openings.most_tracked(jobs, null_to_empty("company")),
         "location": openings.most_tracked(jobs, public_location("location")),
     }
     series = [

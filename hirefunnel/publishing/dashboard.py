@@ -23,7 +23,7 @@ def dashboard(
     metrics = openings.funnel_kpis(jobs, applications, screen)
     profile = profiles.agg(F.max_by(F.struct("headline", "primary_roles", "secondary_roles"), "profile_id")).scalar()
     statuses = as_list(openings.status_counts(jobs), "first_job_id", F.struct("label", "job_count"))
-    company = F.struct(null_to_empty("label").alias("company"), F.col("job_count").alias("count"))
+    company = F.struct(F.col("label").alias("company"), F.col("job_count").alias("count"))
     recent = openings.recent_roles(jobs)
     role = F.struct(*[null_to_empty(F.col(name).cast("string")).alias(name) for name in recent.columns[1:]])
     return metrics.withColumn("profile", profile).select(
@@ -33,7 +33,7 @@ def dashboard(
         F.coalesce("profile.secondary_roles", F.array()).alias("secondary_roles"),
         F.struct(*metrics.columns).alias("metrics"),
         F.map_from_entries(statuses).alias("status_counts"),
-        as_list(openings.most_tracked(jobs, F.col("company")), "rank_no", company).alias("top_companies"),
+        as_list(openings.most_tracked(jobs, null_to_empty("company")), "rank_no", company).alias("top_companies"),
         as_list(recent, "rank_no", role).alias("recent_roles"),
     )
 
