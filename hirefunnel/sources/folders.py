@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from hirefunnel.operators.joins import lookup
 from hirefunnel.operators.ordering import numbered
-from hirefunnel.schemas import MARKDOWN_LINES, SEARCH_PROFILES, WORKBOOKS
+from hirefunnel.schemas import MARKDOWN_LINES, SEARCH_PROFILES, SHEET_ROWS, WORKBOOKS
 from hirefunnel.storage.paths import SharedPath
 from hirefunnel.storage.scratch import materialize
+from hirefunnel.storage.tables import Tables, empty_table
 
 
 def read_markdown_files(spark: SparkSession, path: str) -> DataFrame:
@@ -62,3 +63,28 @@ def read_profile_file(spark: SparkSession, path: str) -> DataFrame:
 
 def _file_ids(rows: DataFrame) -> DataFrame:
     return numbered(rows.select("path").distinct(), ["path"], "file_id")
+
+
+def import_files(
+    spark: SparkSession, data_dir: str, workbooks: str, trackers: str, checklists: str, profile: str | None = None
+) -> Tables:
+    """Make the files the source tables at ``data_dir``, where every job can then read them.
+
+    Each path is one file or a folder. A missing one stops the import before any table is written, except
+    for the profile, which is optional.
+    """
+    if missing := [path for path in (workbooks, trackers, checklists) if not SharedPath(spark, path).exists()]:
+        raise FileNotFoundError(f"Missing sources: {', '.join(missing)}")
+    has_profile = profile is not None and SharedPath(spark, profile).exists()
+    imported = {
+        "workbooks": read_workbook_files(spark, workbooks),
+        "tracker_lines": read_markdown_files(spark, trackers),
+        "checklist_lines": read_markdown_files(spark, checklists),
+        "search_profiles": read_profile_file(spark, profile) if has_profile else empty_table(spark, SEARCH_PROFILES),
+    }
+    tables = Tables(spark, data_dir)
+    if "sheet_rows" not in tables:
+        imported["sheet_rows"] = empty_table(spark, SHEET_ROWS)
+    with tables.update() as update:
+        update.replace_all(imported)
+    return tables
