@@ -22,5 +22,6 @@ def title_families(jobs: DataFrame, families: int = 20, seed: int = 0) -> DataFr
 
     words = with_features(titles.withColumn("tokens", slug_words("role_slug")), _FEATURES)
     points = Normalizer(inputCol="features", outputCol="point").transform(words)
-    model = KMeans(featuresCol="point", predictionCol="family", k=families, seed=seed, maxIter=12, tol=0.01).fit(points)
-    return model.transform(points).select("role_slug", "job_count", "family")
+    # The row solver keeps the points sparse, and copes with fewer distinct points than families.
+    k_means = KMeans(featuresCol="point", predictionCol="family", k=families, seed=seed, maxIter=12, solver="row")
+    return k_means.fit(points).transform(points).select("role_slug", "job_count", "family")

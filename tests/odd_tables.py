@@ -25,7 +25,7 @@ ROLES = [
     "Senior Associate Data Analyst",
     "Senior Associate Data Analyst, Pricing",
     "ML Engineer\n(Pat Example)",
-    "Data​Analyst",
+    "Data\u200bAnalyst",
     LONG_TITLE,
     f"{LONG_TITLE} (north east)",
     "Remote",
@@ -33,7 +33,7 @@ ROLES = [
     "数据分析",
     "",
 ]
-LOCATIONS = [*MISSING, "Remote", "REMOTE (US)", "Seattle", "　Cupertino ", "Milwaukee", "Boston", "Cambridge", "北京"]
+LOCATIONS = [*MISSING, "Remote", "REMOTE (US)", "Seattle", "\u3000Cupertino ", "Milwaukee", "Boston", "Cambridge", "北京"]
 LOCATIONS += ["Data Analyst II", "Acme", NOTE, "😀" * 80]
 LINKS = [*MISSING, "-", "n/a", "HTTP://X.EXAMPLE/1", *[f"https://x.example/{number}" for number in range(12)]]
 DATE_CELLS = [*MISSING, "2026-03-05", "2026-03-06 00:00:00", "2026-03-07T09:30", "3/5/2026 00:00:00", "2026-3-5", "2026"]
@@ -91,7 +91,7 @@ def generate(seed: int) -> dict[str, list[dict]]:
 
     def checklist_line() -> str:
         fields = [pick([*LINKS, *[f"https://new.example/{n}" for n in range(6)]]) or "", pick(COMPANIES), pick(ROLES), "x"]
-        box = pick(["- [ ] "] * 6 + ["\t　- [ ] ", "- [x] ", "* [ ] ", "- [\xa0] ", "- [ ]"])
+        box = pick(["- [ ] "] * 6 + ["\t\u3000- [ ] ", "- [x] ", "* [ ] ", "- [\xa0] ", "- [ ]"])
         return pick([box + " | ".join(fields[: pick([2, 3, 3, 3, 4])])] * 10 + ["", " ", "- [ ] ||", "- [ ] "])
 
     def files(build, line, length: int) -> list[dict]:

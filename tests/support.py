@@ -1,7 +1,7 @@
 """Helpers to write input tables, run SQL over them and compare results."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from importlib import import_module
@@ -55,14 +55,15 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
     """Deliver one more file of a table. Columns that a row leaves out are null."""
-    table = Path(folder) / f"{name}.parquet"
-    table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(DECLARED[name])), table / f"{uuid4().hex}.parquet")
+    hidden = Path(folder) / f"{name}.parquet" / ".arriving"
+    hidden.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(DECLARED[name])), hidden)
+    hidden.rename(hidden.with_name(f"{uuid4().hex}.parquet"))
 
 
-def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write every declared table, empty unless rows are given."""
-    for name in DECLARED:
+def write_tables(folder: Path, without: Sequence[str] = (), **tables: list[dict]) -> str:
+    """Write the declared tables, empty unless rows are given."""
+    for name in DECLARED.keys() - without:
         add_file(folder, name, tables.get(name, []))
     return str(folder)
 
@@ -86,9 +87,9 @@ def markdown(*lines: str, file_id: int = 1, uploaded_at: datetime = UPLOADED) ->
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in DECLARED:
-            path = Path(data_dir) / f"{name}.parquet"
-            database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in DECLARED:
+                database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return database.sql(statement).to_arrow_table()
 
 
