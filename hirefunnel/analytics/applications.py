@@ -92,8 +92,9 @@ def status_share_actioned(frame: DataFrame) -> DataFrame:
     return status_share(_actioned(frame))
 
 
-def month_week_volume(applications: DataFrame) -> DataFrame:
-    dated = applications.where(F.isnotnull("date_applied"))
+def month_week_volume(applications: DataFrame, keep_missing: bool = False) -> DataFrame:
+    """A week that spans two months gives two rows. ``keep_missing`` adds a row for the undated."""
+    dated = applications if keep_missing else applications.where(F.isnotnull("date_applied"))
     period = [month_label("date_applied").alias("month"), week_number("date_applied").alias("week")]
     return dated.groupBy(period).agg(_app_count())
 
@@ -130,8 +131,10 @@ def region_distribution(frame: DataFrame) -> DataFrame:
     return _actioned(frame).groupBy(region("location").alias("region")).agg(_app_count())
 
 
-def top_locations(frame: DataFrame, count: int = 10) -> DataFrame:
-    return _largest_groups(frame.where(F.col("location") != ""), "location", count)
+def top_locations(frame: DataFrame, count: int = 10, keep_missing: bool = False) -> DataFrame:
+    """With ``keep_missing``, applications without a location compete as the location ''."""
+    located = frame.fillna({"location": ""}) if keep_missing else frame.where(F.col("location") != "")
+    return _largest_groups(located, "location", count)
 
 
 def top_companies(frame: DataFrame, count: int = 10) -> DataFrame:
@@ -199,8 +202,9 @@ def outreach_list(frame: DataFrame) -> DataFrame:
     return contacted.select("application_id", "company", "role", "linkedin_contact", "linkedin_status", "app_status")
 
 
-def outreach_status_counts(applications: DataFrame) -> DataFrame:
-    contacted = applications.where(F.col("linkedin_contact") != "")
+def outreach_status_counts(applications: DataFrame, keep_missing: bool = False) -> DataFrame:
+    """A missing state is shown as ''. With ``keep_missing``, applications without a contact count too."""
+    contacted = applications if keep_missing else applications.where(F.col("linkedin_contact") != "")
     return contacted.groupBy(null_to_empty("linkedin_status").alias("linkedin_status")).agg(_app_count())
 
 

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirefunnel.functions.cells import is_link
@@ -24,7 +24,7 @@ def _with_slugs(rows: DataFrame) -> DataFrame:
     )
 
 
-def _is_titled():
+def _is_titled() -> Column:
     return (F.col("company_slug") != "") & (F.col("role_slug") != "")
 
 
@@ -44,8 +44,8 @@ def company_aliases(observations: DataFrame) -> DataFrame:
     """Company spellings grouped through chains of shared postings, under the most frequent spelling."""
     counted = _with_slugs(observations).groupBy(F.col("company_slug").alias("node"), "link").count()
     mentions = materialize(counted, "company-links").where(F.col("node") != "")
-    companies = (
-        mentions.groupBy("node").agg(F.sum("count").alias("observation_count")).withColumn("company_slug", F.col("node"))
+    companies = mentions.groupBy("node").agg(
+        F.col("node").alias("company_slug"), F.sum("count").alias("observation_count")
     )
     members = relabel(companies, "node", link_components(mentions))
     most_frequent = F.min(F.struct(-F.col("observation_count"), "company_slug"))["company_slug"]

@@ -4,12 +4,12 @@ A job's edits take effect in the order in which they were made, whenever they ar
 run of consecutive edits that set the same status.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirefunnel.functions.dates import elapsed_days, month_label, utc_day
+from hirefunnel.functions.dates import elapsed_days, instant, month_label, utc_day
 from hirefunnel.functions.funnel import percent
 from hirefunnel.operators.absorption import goal_chances
 from hirefunnel.operators.joins import lookup
@@ -127,6 +127,24 @@ def cohort_response(changes: DataFrame, horizons: tuple[int, ...] = (7, 14, 30))
     )
 
 
+def answer_curve(changes: DataFrame, as_of: datetime) -> DataFrame:
+    """The Kaplan-Meier chance of having had an answer by the end of each whole day of waiting.
+
+    An application without an answer counts as waiting for as long as it has been open, and then drops out.
+    The windows run over the counts per day, of which there are only as many as the longest wait has days.
+    """
+    open_days = elapsed_days("applied_at", instant(as_of))
+    per_day = (
+        answer_waits(changes)
+        .where(open_days >= 0)
+        .groupBy(F.floor(F.least("wait_days", open_days)).cast("int").alias("day_no"))
+        .agg(F.count("*").alias("ended"), F.count_if(F.col("wait_days") <= open_days).alias("answered_count"))
+    )
+    waiting = per_day.withColumn("waiting_count", F.sum("ended").over(Window.orderBy(F.desc("day_no"))))
+    unanswered = F.product(1 - F.col("answered_count") / F.col("waiting_count")).over(Window.orderBy("day_no"))
+    return waiting.select("day_no", "waiting_count", "answered_count", (1 - unanswered).alias("answer_chance"))
+
+
 def offer_chances(history: DataFrame) -> DataFrame:
     """The chance of getting from each status to an offer before a rejection, from :func:`spells`."""
     visits = history.select(F.col("status").alias("state"), F.col("next_status").alias("next_state"))

@@ -7,7 +7,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirefunnel.functions.text import is_filled
+from hirefunnel.analytics.history import latest_change, usable_changes
+from hirefunnel.functions.cells import normalize_status
+from hirefunnel.functions.text import clean_text, is_filled
 from hirefunnel.operators.joins import lookup
 
 # Table and column of each constraint. Every foreign key points at ``jobs.id``.
@@ -76,3 +78,24 @@ def violation_summary(offenders: DataFrame) -> DataFrame:
 def jobs_without_application(jobs: DataFrame, applications: DataFrame) -> DataFrame:
     applied_for = applications.select(F.col("job_id").alias("id")).distinct()
     return jobs.join(applied_for, "id", "left_anti").select("id", "company", "role")
+
+
+def status_disagreements(jobs: DataFrame, applications: DataFrame, changes: DataFrame) -> DataFrame:
+    """Applications whose status differs from their job's, or from the job's latest edit.
+
+    The dashboard counts the job's status and the analysis the application's, so these rows are why the two
+    disagree. All three are normalized first: 'Waiting' and 'applied' are no disagreement.
+    """
+
+    def meaning(status: str) -> Column:
+        return normalize_status(clean_text(status))
+
+    stored = jobs.select(F.col("id").alias("job_id"), meaning("normalized_status").alias("job_status"))
+    edits = usable_changes(changes).groupBy("job_id").agg(latest_change())
+    per_job = stored.join(edits.select("job_id", meaning("latest.status").alias("edited_status")), "job_id", "left")
+    own = applications.select(F.col("id").alias("application_id"), "job_id", meaning("app_status").alias("app_status"))
+    return (
+        lookup(own, per_job, "job_id", how="inner")
+        .where((F.col("app_status") != F.col("job_status")) | (F.col("app_status") != F.col("edited_status")))
+        .select(*own.columns, "job_status", "edited_status")
+    )

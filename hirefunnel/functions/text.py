@@ -47,7 +47,7 @@ def strip_space(text: Column | str) -> Column:
 
 def slugify(text: Column | str) -> Column:
     """Lower-case ASCII words joined by dashes. Null and wholly non-Latin text give ''."""
-    return F.btrim(F.regexp_replace(F.lower(null_to_empty(text)), "[^a-z0-9]+", "-"), F.lit("-"))
+    return F.btrim(F.regexp_replace(F.lower(null_to_empty(text)), r"\P{Alnum}+", "-"), F.lit("-"))
 
 
 def slug_words(slug: Column | str) -> Column:

@@ -91,7 +91,8 @@ def apply_changes(store: Tables, changes: DataFrame) -> None:
     latest = usable_changes(changes).groupBy("job_id").agg(latest_change()).select("job_id", "latest.*")
     with store.update() as update:
         winners = update.replace(WINNING_CHANGES, latest)
-        edited = applications.join(winners, "job_id", "left").withColumn("app_status", F.coalesce("status", "app_status"))
+        status = F.coalesce("status", "app_status")
+        edited = applications.join(winners, "job_id", "left").withColumn("app_status", status)
         update.replace_all(
             {
                 "applications": edited.select(applications.columns),

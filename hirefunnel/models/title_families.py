@@ -5,6 +5,7 @@ from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirefunnel.functions.funnel import response_counts, response_rate
 from hirefunnel.functions.text import slug_words, slugify
 from hirefunnel.models.linear import with_features
 from hirefunnel.storage.scratch import materialize
@@ -25,3 +26,16 @@ def title_families(jobs: DataFrame, families: int = 20, seed: int = 0) -> DataFr
     # The row solver keeps the points sparse, and copes with fewer distinct points than families.
     k_means = KMeans(featuresCol="point", predictionCol="family", k=families, seed=seed, maxIter=12, solver="row")
     return k_means.fit(points).transform(points).select("role_slug", "job_count", "family")
+
+
+def family_funnel(jobs: DataFrame, families: DataFrame) -> DataFrame:
+    """Jobs and response rate per family of :func:`title_families`, named after its most frequent title."""
+    per_title = jobs.groupBy(slugify("role").alias("role_slug")).agg(*response_counts("normalized_status"))
+    typical_title = F.min(F.struct(-F.col("job_count"), "role_slug"))["role_slug"]
+    sums = [F.sum(name).alias(name) for name in ("job_count", "submitted", "positive")]
+    return (
+        families.join(per_title, "role_slug")
+        .groupBy("family")
+        .agg(typical_title.alias("typical_title"), F.count("*").alias("title_count"), *sums)
+        .select("*", response_rate())
+    )

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirefunnel.operators.joins import lookup
@@ -60,7 +60,7 @@ def _solve_by_iteration(transitions: DataFrame, goal: str, dead_end: str) -> Dat
     moves = transitions.withColumn("next_state", F.when(~is_final, F.col("next_state")))
     at_goal = (state == goal).cast("double")
 
-    def mean_over_visits(value: str):
+    def mean_over_visits(value: str) -> Column:
         return F.zeroifnull(F.sum(F.col("count") * F.col(value))) / F.sum("count")
 
     values = moves.select("state", at_goal.alias("chance"), (~is_final).cast("double").alias("under_way")).distinct()

@@ -76,9 +76,9 @@ def resolve_keyed(keyed: DataFrame) -> Resolution:
     """The same for observations that are already stored with their match keys."""
     sizes = keyed.groupBy("block").count()
     oversized = sizes.where(F.col("count") > HOT_GROUP_ROWS.of(keyed.sparkSession)).select("block")
-    if oversized.isEmpty():
-        return Resolution(resolve_by_replay(keyed), None)
     hot_blocks = materialize(oversized, "hot-blocks")
+    if hot_blocks.isEmpty():
+        return Resolution(resolve_by_replay(keyed), None)
     return Resolution(
         resolve_by_replay(lookup(keyed, hot_blocks, "block", how="left_anti")),
         resolve_by_spans(materialize(lookup(keyed, hot_blocks, "block", how="left_semi"), "hot-observations")),

@@ -162,7 +162,8 @@ def analysis_report(
             "stale_applications": reports.stale_applications(frame, as_of),
             "funnel_summary": reports.funnel_summary(frame),
         }
-        written = publicly.replace_all(sections) | privately.replace_all({"outreach_list": reports.outreach_list(frame)})
+        written = publicly.replace_all(sections)
+        written["outreach_list"] = privately.replace("outreach_list", reports.outreach_list(frame))
     return _coverage(written)
 
 

@@ -20,7 +20,20 @@ from hirefunnel.plans import (
     streams,
 )
 
-AREAS = (refresh, ingest, merging, store, applications, openings, exports, history, streams, duplicates, estimates, learning)
+AREAS = (
+    refresh,
+    ingest,
+    merging,
+    store,
+    applications,
+    openings,
+    exports,
+    history,
+    streams,
+    duplicates,
+    estimates,
+    learning,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -12,7 +12,8 @@ from hirefunnel.plans.sql_fragments import TODAY
 
 EXPORT_QUEUE_CSV = f"""
 SELECT row_number() OVER (ORDER BY jobs.company NULLS FIRST, jobs.role, id) AS queue_no,
-    nullif(company, '') AS company, nullif(role, '') AS role, {PUBLIC_LOCATION} AS location, nullif(jd_url, '') AS jd_url
+    nullif(company, '') AS company, nullif(role, '') AS role, {PUBLIC_LOCATION} AS location,
+    nullif(jd_url, '') AS jd_url
 FROM jobs WHERE {IS_RECOMMENDED}
 """
 

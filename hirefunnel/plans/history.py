@@ -42,6 +42,11 @@ def cohort_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.cohort_response(_changes(spark, data_dir))
 
 
+def answer_time_curve(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The chance of an answer within each number of days, allowing for applications that are still young."""
+    return history.answer_curve(_changes(spark, data_dir), as_of)
+
+
 def offer_chance_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of ending in an offer from each status, over all observed routes, loops included."""
     return history.offer_chances(history.spells(_changes(spark, data_dir)))

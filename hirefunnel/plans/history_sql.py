@@ -1,6 +1,6 @@
 """What the jobs of :mod:`hirefunnel.plans.history` return, in DuckDB SQL."""
 
-from hirefunnel.plans.sql_fragments import TODAY, count_where, days_between, percent, utc_day
+from hirefunnel.plans.sql_fragments import NOW, TODAY, count_where, days_between, percent, utc_day
 
 USABLE_CHANGES = """
 SELECT DISTINCT change_id, job_id, new_status AS status, changed_at, received_at
@@ -63,3 +63,17 @@ SELECT strftime({utc_day("applied_at")}, '%Y-%m') AS cohort_month, count(*) AS a
     {count_where("wait_days <= 14")} AS within_14, {count_where("wait_days <= 30")} AS within_30
 FROM ({ANSWER_WAITS}) GROUP BY 1
 """
+
+ANSWER_TIME_CURVE = f"""
+WITH waits AS (
+    SELECT coalesce(wait_days <= open_days, false) AS answered, floor(if(answered, wait_days, open_days))::INT AS day_no
+    FROM (SELECT wait_days, {days_between("applied_at", NOW)} AS open_days FROM ({ANSWER_WAITS}))
+    WHERE open_days >= 0
+)
+SELECT *, 1 - product(1 - answered_count / waiting_count) OVER (ORDER BY day_no) AS answer_chance
+FROM (
+    SELECT day_no, (SELECT count(*) FROM waits later WHERE later.day_no >= waits.day_no) AS waiting_count,
+        {count_where("answered")} AS answered_count
+    FROM waits GROUP BY day_no
+)
+"""

@@ -1,8 +1,8 @@
 """What the jobs of :mod:`hirefunnel.plans.ingest` return, in DuckDB SQL."""
 
-from hirefunnel.plans.sql_fragments import SPACE, clean, contains_any, count_where, exact_key
+from hirefunnel.plans.sql_fragments import SPACE, clean, contains_any, count_where, exact_key, normalized_status
 from hirefunnel.schemas import SHEET_CELLS
-from hirefunnel.vocabulary import CANONICAL_STATUSES, PAPERWORK_PREFIXES, PLACE_WORDS, STATUS_ALIASES
+from hirefunnel.vocabulary import CANONICAL_STATUSES, PAPERWORK_PREFIXES, PLACE_WORDS
 
 _ISO_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _WITHOUT_MIDNIGHT = "if(contains(date_cell, '00:00:00'), split_part(date_cell, ' ', 1), date_cell)"
@@ -10,9 +10,7 @@ _DATE_TEXT = f"if(regexp_matches({_WITHOUT_MIDNIGHT}, '^{_ISO_DAY}'), left(date_
 _DATE_FOUND = f"""CASE WHEN regexp_full_match({_DATE_TEXT}, '{_ISO_DAY}') AND left(date_cell, 4) <> '0000'
     THEN try_cast({_DATE_TEXT} AS DATE) END"""
 
-_STATUS = f"""CASE lower(coalesce(raw_status, ''))
-    {" ".join(f"WHEN '{alias}' THEN '{status}'" for alias, status in STATUS_ALIASES.items())}
-    ELSE lower(raw_status) END"""
+_STATUS = normalized_status("raw_status")
 
 _SHEET_CELLS = f"""
 SELECT file_id, line_no, {clean("date_found")} AS date_cell,

@@ -57,7 +57,9 @@ SELECT id, {_JOB_VALUES}, 'kept' FROM jobs ANTI JOIN updated USING (id)
 
 SNAPSHOT_DIFF = f"""
 SELECT external_key, CASE
-    WHEN old_status IS NULL THEN 'added' WHEN new_status IS NULL THEN 'removed' ELSE 'status_changed' END AS change_kind,
+    WHEN old_status IS NULL THEN 'added'
+    WHEN new_status IS NULL THEN 'removed'
+    ELSE 'status_changed' END AS change_kind,
     old_status, new_status
 FROM (SELECT external_key, coalesce(normalized_status, 'unknown') AS old_status FROM jobs {_OLDEST_PER_KEY})
 FULL JOIN (

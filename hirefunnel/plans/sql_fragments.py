@@ -33,6 +33,11 @@ def exact_key(link: str = "jd_url") -> str:
     return f"concat_ws('::', {company}, {role}, coalesce({location}, {link}))"
 
 
+def normalized_status(cell: str) -> str:
+    aliases = " ".join(f"WHEN '{alias}' THEN '{status}'" for alias, status in vocabulary.STATUS_ALIASES.items())
+    return f"CASE lower(coalesce({cell}, '')) {aliases} ELSE lower({cell}) END"
+
+
 def contains_any(text: str, words: Iterable[str]) -> str:
     return "(" + " OR ".join(f"contains(lower(coalesce({text}, '')), '{word}')" for word in words) + ")"
 

@@ -59,3 +59,9 @@ def jobs_without_application(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored jobs that no application points to. A rebuild leaves none."""
     tables = Tables(spark, data_dir)
     return integrity.jobs_without_application(tables["jobs"], tables["applications"])
+
+
+def status_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications whose status is not that of their job or of its latest edit."""
+    tables = Tables(spark, data_dir)
+    return integrity.status_disagreements(tables["jobs"], tables["applications"], tables["status_changes"])

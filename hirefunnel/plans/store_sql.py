@@ -1,7 +1,7 @@
 """What the jobs of :mod:`hirefunnel.plans.store` return, in DuckDB SQL."""
 
 from hirefunnel.plans.history_sql import LATEST_CHANGES, USABLE_CHANGES
-from hirefunnel.plans.sql_fragments import clean, exact_key
+from hirefunnel.plans.sql_fragments import clean, exact_key, normalized_status
 
 APPEND_APPLICATIONS = f"""
 WITH entries AS (
@@ -61,7 +61,8 @@ CONSTRAINT_VIOLATIONS = "UNION ALL".join(
         *[_check(table, "id", "primary_key") for table in ("jobs", "applications", "skills")],
         _check("jobs", "external_key", "unique"),
         *[_check("jobs", column, "required") for column in ("external_key", "company", "role", "source", "updated_at")],
-        *[_check(table, "job_id", rule) for table in ("applications", "skills") for rule in ("required", "foreign_key")],
+        *[_check(table, "job_id", "foreign_key") for table in ("applications", "skills")],
+        *[_check(table, "job_id", "required") for table in ("applications", "skills")],
         _check("skills", "skill", "required"),
     ]
 )
@@ -69,3 +70,13 @@ CONSTRAINT_VIOLATIONS = "UNION ALL".join(
 JOBS_WITHOUT_APPLICATION = """
 SELECT id, company, role FROM jobs WHERE NOT EXISTS (FROM applications WHERE job_id = jobs.id)
 """
+
+STATUS_DISAGREEMENTS = f"""
+FROM (
+    SELECT a.id AS application_id, a.job_id, {normalized_status(clean("a.app_status"))} AS app_status,
+        {normalized_status(clean("j.normalized_status"))} AS job_status,
+        if(e.job_id IS NULL, NULL, {normalized_status(clean("e.status"))}) AS edited_status
+    FROM applications a JOIN jobs j ON j.id = a.job_id LEFT JOIN ({LATEST_CHANGES}) e ON e.job_id = a.job_id
+)
+WHERE app_status <> job_status OR app_status <> edited_status
+"""

@@ -18,13 +18,25 @@ from hirefunnel.streaming import alerts, sources, statuses
 from hirefunnel.streaming.runner import CATCH_UP, Pace, read_stream
 
 
+def _source_streams(spark: SparkSession, data_dir: str, pace: Pace) -> Sources:
+    return Sources(*(read_stream(spark, data_dir, name, pace) for name in SOURCE_TABLES))
+
+
 def stream_source_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append sheet, tracker and checklist rows to the observation table as their files arrive."""
-    streams = Sources(*(read_stream(spark, data_dir, name, pace) for name in SOURCE_TABLES))
-    observations = sources.ingest(streams, output_location(spark, output_dir), pace)
-    return observations.select(*LINE, "date_found", "company", "role", "location", "jd_url", "normalized_status", "score")
+    observations = sources.ingest(_source_streams(spark, data_dir, pace), output_location(spark, output_dir), pace)
+    shown = ("date_found", "company", "role", "location", "jd_url", "normalized_status", "score")
+    return observations.select(*LINE, *shown)
+
+
+def stream_merged_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep one golden record per opening as source files arrive, always equal to a full merge."""
+    records = sources.merged_records(_source_streams(spark, data_dir, pace), output_location(spark, output_dir), pace)
+    return records.drop("first_seen")
 
 
 def stream_new_opportunities(

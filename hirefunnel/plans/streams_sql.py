@@ -2,6 +2,7 @@
 
 from hirefunnel.plans.history_sql import LATEST_CHANGES, STATUS_HISTORY, USABLE_CHANGES
 from hirefunnel.plans.ingest_sql import INGEST_CHECKLIST, UNION_SOURCES
+from hirefunnel.plans.merging_sql import MERGE_SOURCES
 from hirefunnel.plans.openings_sql import FUNNEL_FIGURES
 from hirefunnel.plans.sql_fragments import NOW, count_where, utc_day, verdict
 
@@ -10,6 +11,8 @@ SELECT source, file_id, line_no, date_found, company, role, location, jd_url, no
 FROM ({UNION_SOURCES})
 """
 
+STREAM_MERGED_RECORDS = MERGE_SOURCES
+
 STREAM_NEW_OPPORTUNITIES = f"""
 SELECT jd_url, company, role, uploaded_at AS first_seen, count(*) OVER (PARTITION BY jd_url) AS sighting_count
 FROM ({INGEST_CHECKLIST}) item JOIN checklist_lines USING (file_id, line_no)

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from hirefunnel.analytics import openings
+from hirefunnel.concurrency import run_together
 from hirefunnel.functions.screening import DEFAULT_SCREEN, Screen
 from hirefunnel.publishing import charts, dashboard, summary
 from hirefunnel.schemas import SEARCH_PROFILES
@@ -54,9 +55,12 @@ class Publisher:
         update.replace(CHART_SERIES, charts.chart_series(self.store["jobs"]))
 
     def write_all(self, update: Update) -> None:
-        self.write_queue(update)
-        self.write_summary(update, self.write_dashboard(update))
-        self.write_charts(update)
+        exports = [
+            lambda: self.write_queue(update),
+            lambda: self.write_summary(update, self.write_dashboard(update)),
+            lambda: self.write_charts(update),
+        ]
+        run_together(self.store.spark, exports)
 
 
 def read_queue(public: Tables) -> DataFrame:

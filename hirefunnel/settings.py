@@ -28,7 +28,7 @@ class Limit:
 
 
 # A group with at most this many rows is never worth splitting across tasks.
-HOT_GROUP_ROWS = Limit("spark.hirefunnel.hotGroupRows", 100_000)
+HOT_GROUP_ROWS = Limit("spark.hirefunnel.hotGroupRows", 250_000)
 
 # A graph is contracted by joins until at most this many edges remain for one task to finish.
 TASK_GRAPH_EDGES = Limit("spark.hirefunnel.taskGraphEdges", 1_000_000)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,8 +12,8 @@ class SharedPath:
     """A file or folder on storage that the whole cluster sees. Meant for small metadata only."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        path = self._new_path(str(location))
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(path)
 
@@ -20,7 +21,9 @@ class SharedPath:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self}/{name}")
+        child = copy(self)
+        child._path = self._new_path(self._path, name)
+        return child
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -60,15 +63,16 @@ class SharedPath:
             raise OSError(f"Cannot rename {self} to {target}")
 
 
-class TemporaryFolder(SharedPath):
+class TemporaryFolder:
     """A new, uniquely named folder. It is the only kind of path that this library removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/hirefunnel-{uuid4().hex}")
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+    def __init__(self, parent: SharedPath):
+        self.path = parent / f"hirefunnel-{uuid4().hex}"
+        self._fs, self._made = self.path._fs, self.path._path
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
 
     def remove(self) -> None:
         """Remove it now instead of when the application ends."""
-        self._fs.delete(self._path, True)
-        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)

@@ -11,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirefunnel.storage.paths import TemporaryFolder
+from hirefunnel.storage.paths import SharedPath, TemporaryFolder
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -30,10 +30,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the enclosing :func:`scratch_scope` or the application ends."""
-    folder = TemporaryFolder(spark, checkpoint_root(spark))
+    folder = TemporaryFolder(SharedPath(spark, checkpoint_root(spark)))
     if (made := _scope.get()) is not None:
         made.append(folder)
-    return f"{folder}/{label}"
+    return str(folder.path / label)
 
 
 @contextmanager

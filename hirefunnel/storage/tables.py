@@ -16,15 +16,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hirefunnel.concurrency import run_together
 from hirefunnel.schemas import DECLARED
 from hirefunnel.storage.paths import SharedPath
 
@@ -147,10 +147,9 @@ class Update:
         return self._write(name, rows, {"paths": [], "schema": rows.schema.jsonValue()})
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several tables with concurrent jobs, so that small ones leave no cores idle."""
-        replace = inheritable_thread_target(self.base.spark)(self.replace)
-        with ThreadPoolExecutor(len(tables)) as pool:
-            return dict(zip(tables, pool.map(replace, tables, tables.values())))
+        """Replace several tables, writing them at the same time."""
+        writes = [partial(self.replace, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, run_together(self.base.spark, writes)))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows without rewriting the stored ones. Returns the added rows as written."""

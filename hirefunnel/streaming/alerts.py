@@ -33,7 +33,9 @@ def alerts_at(changes: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def overdue_alerts(changes: DataFrame, location: str, clock: Callable[[], datetime], pace: Pace = CATCH_UP) -> DataFrame:
+def overdue_alerts(
+    changes: DataFrame, location: str, clock: Callable[[], datetime], pace: Pace = CATCH_UP
+) -> DataFrame:
     """Raise, clear and withdraw alerts as edits arrive and as the clock advances, and return the table."""
     live = LiveTables(changes.sparkSession, location)
 

@@ -1,13 +1,16 @@
-"""Streams over the source files: the observation table, and the feed of new openings."""
+"""Streams over the source files: the observation table, the merged records and the feed of new openings."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirefunnel.functions.cells import is_link
 from hirefunnel.functions.screening import DEFAULT_SCREEN, RECOMMENDED, Screen
+from hirefunnel.maintenance import incremental
 from hirefunnel.sources import checklist
 from hirefunnel.sources.observations import Sources
 from hirefunnel.storage.keyed import KeyedTable
+from hirefunnel.storage.scratch import materialize
+from hirefunnel.storage.tables import Update, empty_table
 from hirefunnel.streaming.runner import CATCH_UP, LiveTables, Pace, run
 
 NEW_OPPORTUNITIES = KeyedTable("new_opportunities", ("jd_url",))
@@ -24,18 +27,37 @@ def ingest(streams: Sources, location: str, pace: Pace = CATCH_UP) -> DataFrame:
     return spark.read.schema(observations.schema).parquet(path)
 
 
+def merged_records(streams: Sources, location: str, pace: Pace = CATCH_UP) -> DataFrame:
+    """Keep the golden records current as lines arrive, and return them. Each micro-batch is one incremental load."""
+    observations = streams.observations()
+    spark = observations.sparkSession
+    live = LiveTables(spark, location)
+
+    def take_in(update: Update, batch: DataFrame) -> None:
+        incremental.absorb(update, materialize(batch, "arrived-observations", spark))
+
+    live.follow(observations, take_in, pace)
+    if incremental.RECORDS.name not in live.tables:
+        with live.update() as update:
+            take_in(update, empty_table(spark, observations.schema))
+    return incremental.records(live.tables)
+
+
 def new_opportunities(
     checklist_lines: DataFrame, jobs: DataFrame, location: str, pace: Pace = CATCH_UP, screen: Screen = DEFAULT_SCREEN
 ) -> DataFrame:
-    """Keep one row per recommended link that no stored job has, and return the table."""
+    """Keep one row per recommended link that no stored job has, and return the table.
+
+    Sightings are counted before they meet the jobs, so a link that is listed very often joins as one row.
+    """
     recommended = screen.verdict("role", F.lit("")) == RECOMMENDED
     items = checklist.parse(checklist_lines, "uploaded_at").where(is_link("jd_url") & recommended)
     stored_links = jobs.where(is_link("jd_url")).select("jd_url").distinct()
     earliest = F.min(F.struct(F.col("uploaded_at").alias("first_seen"), "file_id", "line_no", "company", "role"))
     feed = (
-        items.join(stored_links, "jd_url", "left_anti")
-        .groupBy("jd_url")
+        items.groupBy("jd_url")
         .agg(earliest.alias("first"), F.count("*").alias("sighting_count"))
+        .join(stored_links, "jd_url", "left_anti")
         .select("jd_url", "first.company", "first.role", "first.first_seen", "sighting_count")
     )
     return LiveTables(jobs.sparkSession, location).mirror(feed, NEW_OPPORTUNITIES, pace)

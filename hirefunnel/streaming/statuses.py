@@ -1,11 +1,16 @@
 """Streams over the status edits: current statuses, weekly activity and company funnels."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirefunnel.analytics.history import latest_change, usable_changes
 from hirefunnel.functions.dates import utc_day, week_start
 from hirefunnel.functions.funnel import response_rate
+from hirefunnel.functions.text import null_to_empty
 from hirefunnel.storage.keyed import KeyedTable
 from hirefunnel.storage.scratch import materialize
 from hirefunnel.storage.tables import Update
@@ -22,7 +27,19 @@ _COUNTS = ("tracked_roles", *_STAGES)
 
 
 def _distinct_changes(changes: DataFrame) -> DataFrame:
-    return usable_changes(changes).dropDuplicates(["change_id"])
+    """Each usable change once.
+
+    Streaming de-duplication sends all copies of a row to one task. Dropping the copies within each batch of
+    rows first keeps a change that is redelivered without end from flooding that task.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["change_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    usable = usable_changes(changes)
+    return usable.mapInArrow(without_copies, usable.schema).dropDuplicates(["change_id"])
 
 
 def current_status(changes: DataFrame, location: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -51,7 +68,7 @@ def company_funnel(changes: DataFrame, jobs: DataFrame, location: str, pace: Pac
     """
     live = LiveTables(jobs.sparkSession, location)
     if COMPANY_FUNNEL.name not in live.tables:
-        stored = jobs.select(F.col("id").alias("job_id"), "company", F.col("normalized_status").alias("status"))
+        stored = jobs.select("id", null_to_empty("company"), "normalized_status").toDF("job_id", "company", "status")
         with live.update() as update:
             _LIVE_JOBS.upsert(update, stored)
             COMPANY_FUNNEL.upsert(update, _totals(_contributions(stored, "status", 1)))

@@ -12,7 +12,8 @@ NOTE = "Remote; spoke with Pat Example about the team, write to pat@example.com
 LONG_TITLE = "Data Analyst for pricing and growth in the new retail markets team"
 
 MISSING = [None, "", " ", "\xa0\t"]
-COMPANIES = ["Acme"] * 6 + ["ACME\xa0", " acme", "Acme, Inc.", 'Bo "B" Co', "Café", "数据", "Data Analyst", "a\r\nb", "#1", ""]
+COMPANIES = ["Acme"] * 6 + ["ACME\xa0", " acme", "Acme, Inc.", 'Bo "B" Co', "Café", "数据"]
+COMPANIES += ["Data Analyst", "a\r\nb", "#1", ""]
 ROLES = [
     "Data Analyst",
     "data  analyst",
@@ -36,8 +37,9 @@ ROLES = [
 LOCATIONS = [*MISSING, "Remote", "REMOTE (US)", "Seattle", "\u3000Cupertino ", "Milwaukee", "Boston", "Cambridge", "北京"]
 LOCATIONS += ["Data Analyst II", "Acme", NOTE, "😀" * 80]
 LINKS = [*MISSING, "-", "n/a", "HTTP://X.EXAMPLE/1", *[f"https://x.example/{number}" for number in range(12)]]
-DATE_CELLS = [*MISSING, "2026-03-05", "2026-03-06 00:00:00", "2026-03-07T09:30", "3/5/2026 00:00:00", "2026-3-5", "2026"]
-DATE_CELLS += ["2026-02-30", "0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31", "soon", "２０２６-03-05", "2026-03-055"]
+DATE_CELLS = [*MISSING, "2026-03-05", "2026-03-06 00:00:00", "2026-03-07T09:30", "2026-03-055", "3/5/2026 00:00:00"]
+DATE_CELLS += ["2026-02-30", "0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31"]
+DATE_CELLS += ["2026-3-5", "2026", "soon", "２０２６-03-05"]
 STATUS_CELLS = [*MISSING, "Waiting", "APPLIED", "No  Aplicar", "Rechazado", "Oferta", "-", "Unknown", "Applied ✅"]
 STATUSES = ["applied"] * 4 + ["rejected"] * 2 + ["waiting", "evaluated", "responded", "interview", "offer", "skip"]
 STATUSES += ["discarded", "unknown", "Applied", "", None]
@@ -48,8 +50,12 @@ NOTES = ["", " ", "resume v2, Seattle", "San Jose", "san ", "Artisan team", "Oak
 DAYS = [None, date(2024, 12, 30), date(2026, 1, 1), date(2026, 1, 5), date(2026, 7, 18), date(2026, 9, 20)]
 DAYS += [date(2026, 8, day) for day in (17, 18, 19, 31)]
 UPLOADS = [moment(text) for text in ("2026-08-01T00:00", "2026-02-01T12:00", "2026-08-20T08:00", "2026-07-31T23:59:59")]
-EDIT_TIMES = ["2024-12-20T10:00", "2025-01-01T00:00", "2026-03-01T01:00", "2026-03-15T01:00", "2026-03-15T23:59:59.999999"]
-EDIT_TIMES += ["2026-03-16T00:00", "2026-08-18T02:00", "2026-08-18T02:00:01", "2026-08-31T23:00", "2026-09-01T01:00"]
+EDIT_TIMES = ["2024-12-20T10:00", "2025-01-01T00:00", "2026-03-01T01:00", "2026-03-15T01:00"]
+EDIT_TIMES += ["2026-03-15T23:59:59.999999", "2026-03-16T00:00", "2026-08-18T02:00", "2026-08-18T02:00:01"]
+EDIT_TIMES += ["2026-08-31T23:00", "2026-09-01T01:00"]
+NEW_LINKS = [f"https://new.example/{number}" for number in range(6)]
+STORED_KEYS = ["", "acme::data-analyst", "acme::data-analyst::remote", "acme::data::seattle", *"abcdefghijklmnopqrst"]
+SKILLS = ["SQL", " sql\xa0", "C++", "c#", "Deep  learning", "", " "]
 
 
 def generate(seed: int) -> dict[str, list[dict]]:
@@ -87,10 +93,11 @@ def generate(seed: int) -> dict[str, list[dict]]:
             report=["[1](reports/1.md)", "-", "[a]() [b]( b.md )", "[c]( )", ""],
         )
         body = "|".join([cell or "" for cell in cells.values()] + random.choices(NOTES, k=random.randrange(4)))
-        return pick([f"|{body}|"] * 8 + [f"|{body}", f" |{body}|", f"|{body}| lost", "| 1 | short |", "# Title", "", "\xa0"])
+        flawed = [f"|{body}", f" |{body}|", f"|{body}| lost", "| 1 | short |", "# Title", "", "\xa0"]
+        return pick([f"|{body}|"] * 8 + flawed)
 
     def checklist_line() -> str:
-        fields = [pick([*LINKS, *[f"https://new.example/{n}" for n in range(6)]]) or "", pick(COMPANIES), pick(ROLES), "x"]
+        fields = [pick(LINKS + NEW_LINKS) or "", pick(COMPANIES), pick(ROLES), "x"]
         box = pick(["- [ ] "] * 6 + ["\t\u3000- [ ] ", "- [x] ", "* [ ] ", "- [\xa0] ", "- [ ]"])
         return pick([box + " | ".join(fields[: pick([2, 3, 3, 3, 4])])] * 10 + ["", " ", "- [ ] ||", "- [ ] "])
 
@@ -108,9 +115,8 @@ def generate(seed: int) -> dict[str, list[dict]]:
     job_ids = random.sample(range(1, 200), 120)
     referenced = job_ids[:1] * 40 + job_ids[1:80] + [900, 901]
     flags = [0, 1, 1, None]
-    keys = ["", "acme::data-analyst", "acme::data-analyst::remote", "acme::data::seattle", *[f"k{n}" for n in range(20)]]
     job = {
-        "external_key": keys,
+        "external_key": STORED_KEYS,
         "date_found": DAYS,
         "company": COMPANIES,
         "role": ROLES,
@@ -123,9 +129,19 @@ def generate(seed: int) -> dict[str, list[dict]]:
         "normalized_status": STATUSES,
         "updated_at": UPLOADS,
     }
-    application = {"date_applied": DAYS, "app_status": STATUSES, "linkedin_contact": CONTACTS, "linkedin_status": OUTREACH}
-    skill = {"skill": ["SQL", " sql\xa0", "C++", "c#", "Deep  learning", "", " "], "category": [None, "", "tool", "Tool"]}
-    entry = {"company": [*COMPANIES, None], "role": ROLES[:7], "location": LOCATIONS[:7], "source": ["Fair"] * 5 + MISSING}
+    application = {
+        "date_applied": DAYS,
+        "app_status": STATUSES,
+        "linkedin_contact": CONTACTS,
+        "linkedin_status": OUTREACH,
+    }
+    skill = {"skill": SKILLS, "category": [None, "", "tool", "Tool"]}
+    entry = {
+        "company": [*COMPANIES, None],
+        "role": ROLES[:7],
+        "location": LOCATIONS[:7],
+        "source": ["Fair"] * 5 + MISSING,
+    }
 
     def change(change_id: int) -> dict:
         made = moment(pick(EDIT_TIMES))

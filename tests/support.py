@@ -97,7 +97,7 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, with timestamps in UTC."""
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
-    in_utc = [column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column for column in rows.columns]
+    in_utc = [c.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(c.type) else c for c in rows.columns]
     return sorted(zip(*(column.to_pylist() for column in in_utc)), key=_sort_key)
 
 

@@ -104,8 +104,9 @@ def output(spark, tmp_path_factory) -> Path:
     for name, content in files.values():
         (folder / name).write_bytes(content)
     sources = [f"--{option}={folder / name}" for option, (name, _) in files.items()]
-    cli.main(["import_files", f"--data-dir={folder / 'in'}", *sources])
-    cli.main(["refresh_snapshot", f"--data-dir={folder / 'in'}", f"--output-dir={folder / 'out'}", "--as-of=2026-04-01"])
+    data_dir = f"--data-dir={folder / 'in'}"
+    cli.main(["import_files", data_dir, *sources])
+    cli.main(["refresh_snapshot", data_dir, f"--output-dir={folder / 'out'}", "--as-of=2026-04-01"])
     return folder / "out"
 
 

@@ -30,7 +30,8 @@ def assert_frequent_companies(reported: list[tuple], exact: dict[str, int]) -> N
 
 
 def test_monthly_reach(spark, data_dir):
-    exact = f"""SELECT coalesce(strftime(date_found, '%Y-%m'), 'ALL'), count(*), count(DISTINCT c), count(DISTINCT (c, r))
+    exact = f"""SELECT coalesce(strftime(date_found, '%Y-%m'), 'ALL'), count(*),
+        count(DISTINCT c), count(DISTINCT (c, r))
         FROM ({NAMED}) WHERE date_found IS NOT NULL GROUP BY ROLLUP (strftime(date_found, '%Y-%m'))"""
     assert tuples(estimates.approx_monthly_reach(spark, data_dir)) == [
         (period, count, *[pytest.approx(value, rel=0.05, abs=2) for value in distinct])
@@ -50,7 +51,8 @@ def test_frequent_companies_among_far_more_than_the_sketch_tracks(spark):
 
 
 def test_wait_percentiles(spark, data_dir):
-    exact = f"SELECT company, list(wait_days) FROM ({ANSWER_WAITS}) JOIN jobs ON id = job_id WHERE wait_days >= 0 GROUP BY 1"
+    exact = f"""SELECT company, list(wait_days) FROM ({ANSWER_WAITS}) JOIN jobs ON id = job_id
+        WHERE wait_days IS NOT NULL GROUP BY company"""
     waits = dict(tuples(run_sql(data_dir, exact)))
     result = tuples(estimates.approx_wait_percentiles(spark, data_dir))
     assert {row[0]: row[1] for row in result} == {company: len(days) for company, days in waits.items()}

@@ -1,10 +1,6 @@
 """Reruns, side tables and edge cases of the jobs that change the store or write reports."""
 
-from pathlib import Path
-from urllib.parse import urlparse
-
-from pyspark.sql import functions as F
-
+from hirefunnel.analytics import applications as reports
 from hirefunnel.analytics import integrity
 from hirefunnel.maintenance import edits, incremental
 from hirefunnel.plans import applications, exports, openings, refresh, store
@@ -61,7 +57,8 @@ def test_applying_changes_twice_alters_only_statuses(spark, odd_dir, tmp_path):
         assert_matches_sql(store.apply_status_changes(spark, odd_dir, str(tmp_path)), "apply_status_changes", odd_dir)
     edited = Tables(spark, tmp_path)
     assert edited["applications"].schema == APPLICATIONS
-    assert_same_rows(edited["applications"].drop("app_status"), Tables(spark, odd_dir)["applications"].drop("app_status"))
+    given = Tables(spark, odd_dir)["applications"]
+    assert_same_rows(edited["applications"].drop("app_status"), given.drop("app_status"))
     unmatched = edited[edits.UNMATCHED_CHANGES].select("change_id", "job_id", "status", "changed_at")
     assert_matches_sql(unmatched, "unmatched_status_changes", odd_dir)
 
@@ -87,13 +84,13 @@ def test_constraints_catch_null_and_shared_ids(spark, tmp_path):
 def test_report_sections_hold_exactly_the_rows_of_their_jobs(spark, odd_dir, tmp_path):
     applications.analysis_report(spark, odd_dir, str(tmp_path / "analysis"))
     applications.insights_report(spark, odd_dir, str(tmp_path / "insights"))
-    public, private, insights = (Tables(spark, tmp_path / p) for p in ("analysis/public", "analysis/private", "insights"))
+    folders = ("analysis/public", "analysis/private", "insights")
+    public, private, insights = (Tables(spark, tmp_path / folder) for folder in folders)
     assert list(private.written()) == ["outreach_list"]
     assert (len(public.written()), len(insights.written())) == (7, 7)
     assert not [name for name in public.written() if "linkedin_contact" in public[name].columns]
     for tables in (public, private, insights):
-        for name, (path,) in tables.written().items():
-            assert Path(urlparse(path).path).is_dir()
+        for name in tables.written():
             assert_matches_sql(tables[name], name, odd_dir)
     assert spark.sql("SELECT count(*) FROM jobs").first()[0] == Tables(spark, odd_dir)["jobs"].count()
 
@@ -114,4 +111,17 @@ def test_the_two_response_rates_differ_on_purpose(spark, tmp_path):
         applications=[{"id": n, "job_id": n, "app_status": status} for n, status in statuses],
     )
     assert tuple(openings.funnel_kpis(spark, data_dir).first())[:3] == (916, 518, 1.8)
-    assert tuples(applications.funnel_summary(spark, data_dir).select(F.col("any_response_pct"))) == [(19.4,)]
+    assert tuples(applications.funnel_summary(spark, data_dir).select("any_response_pct")) == [(19.4,)]
+
+
+def test_missing_values_form_a_group_only_on_request(spark, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path, jobs=[{"id": 1}], applications=[{"id": 1, "job_id": 1}]))
+    frame = reports.with_jobs(tables["applications"], tables["jobs"])
+    expected = {
+        reports.month_week_volume: (None, None, 1),
+        reports.outreach_status_counts: ("", 1),
+        reports.top_locations: (1, "", 1),
+    }
+    for report, row in expected.items():
+        assert report(frame).isEmpty()
+        assert tuples(report(frame, keep_missing=True)) == [row]

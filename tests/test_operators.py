@@ -1,6 +1,6 @@
 """The general operators, against brute force, on both their small-data and their large-data paths."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 from random import Random
@@ -100,7 +100,8 @@ def test_similar_pairs_equal_comparing_all_pairs(spark, threshold):
         for (group, item_a, a), (other_group, item_b, b) in combinations(sets, 2)
         if group == other_group and a and Fraction(len(a & b), len(a | b)) >= threshold
     ]
-    rows = spark.createDataFrame([(*names, sorted(s)) for *names, s in sets], "group string, item string, words array<string>")
+    schema = "group string, item string, words array<string>"
+    rows = spark.createDataFrame([(group, item, sorted(members)) for group, item, members in sets], schema)
     assert expected
     assert tuples(similar_pairs(rows, threshold)) == sorted(expected)
 
@@ -117,7 +118,7 @@ def test_goal_chances_follow_loops_and_stop_at_both_ends(spark, direct_limit):
         ("lost", "won"): 15,
         ("c", "lost"): 1,
     }
-    visits = spark.createDataFrame([move for move, n in counts.items() for _ in range(n)], "state string, next_state string")
+    visits = spark.createDataFrame(list(Counter(counts).elements()), "state string, next_state string")
     with configured(spark, {DIRECT_CHAIN_TRANSITIONS.key: str(direct_limit)}):
         result = tuples(goal_chances(visits, goal="won", dead_end="lost"))
     assert result == [

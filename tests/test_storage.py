@@ -76,7 +76,8 @@ def test_keyed_table_upserts_removes_and_folds_its_layers(spark, tmp_path):
     table, tables, expected = KeyedTable("t", ("key",), max_layers=3), Tables(spark, tmp_path), {}
 
     def rows(keys: range, value: int):
-        return spark.range(keys.start, keys.stop, keys.step, 1).selectExpr("id AS key", "id % 2 AS part", f"{value} AS v")
+        numbers = spark.range(keys.start, keys.stop, keys.step, 1)
+        return numbers.selectExpr("id AS key", "id % 2 AS part", f"{value} AS v")
 
     for step in range(5):
         with tables.update() as update:

@@ -19,6 +19,7 @@ from tests.support import JOBS, add_file, assert_matches_sql, configured, moment
 
 STREAMED_TABLES = {
     "stream_source_ingest": SOURCE_TABLES,
+    "stream_merged_records": SOURCE_TABLES,
     "stream_new_opportunities": ("checklist_lines",),
     "stream_current_status": ("status_changes",),
     "stream_weekly_activity": ("status_changes",),

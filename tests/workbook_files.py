@@ -24,6 +24,7 @@ def _relationships(*links: tuple[str, str]) -> str:
 
 def workbook(rows_xml: str, shared_xml: str = "", from_1904: bool = False) -> bytes:
     """A workbook whose first tab has these rows, and is stored after a second tab that must be ignored."""
+    other_rows = text_rows(["", "x"], ["", "y"])
     parts = {
         "_rels/.rels": _relationships(("officeDocument", "xl/workbook.xml")),
         "xl/_rels/workbook.xml.rels": _relationships(
@@ -35,7 +36,7 @@ def workbook(rows_xml: str, shared_xml: str = "", from_1904: bool = False) -> by
         "xl/workbook.xml": f"""<workbook {_MAIN} xmlns:r="{_RELATED}"><workbookPr date1904="{int(from_1904)}"/>
             <sheets><sheet name="Main" sheetId="2" r:id="r1"/><sheet name="Other" sheetId="1" r:id="r0"/></sheets>
             </workbook>""",
-        "xl/worksheets/sheet1.xml": f"<worksheet {_MAIN}><sheetData>{text_rows(['', 'x'], ['', 'y'])}</sheetData></worksheet>",
+        "xl/worksheets/sheet1.xml": f"<worksheet {_MAIN}><sheetData>{other_rows}</sheetData></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {_MAIN}><sheetData>{rows_xml}</sheetData></worksheet>",
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{shared_xml}</sst>",
         "xl/styles.xml": _STYLES,
