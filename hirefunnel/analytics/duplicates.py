@@ -2,12 +2,12 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirefunnel.functions.cells import is_link
 from hirefunnel.functions.keys import match_prefix
-from hirefunnel.functions.text import slug_words, slugify
+from hirefunnel.functions.text import empty_to_null, slug_words, slugify
 from hirefunnel.operators.components import link_components, relabel
 from hirefunnel.operators.joins import lookup
 from hirefunnel.operators.set_similarity import similar_pairs
@@ -24,16 +24,13 @@ def _with_slugs(rows: DataFrame) -> DataFrame:
     )
 
 
-def _is_titled() -> Column:
-    return (F.col("company_slug") != "") & (F.col("role_slug") != "")
-
-
 def job_clusters(jobs: DataFrame) -> DataFrame:
     """Jobs grouped through chains of equal links or equal company and title.
 
     Jobs with one title form a single node, so only the links between different titles become edges.
     """
-    node = F.when(_is_titled(), match_prefix("company_slug", "role_slug")).otherwise(F.col("id").cast("string"))
+    is_titled = (F.col("company_slug") != "") & (F.col("role_slug") != "")
+    node = F.when(is_titled, match_prefix("company_slug", "role_slug")).otherwise(F.col("id").cast("string"))
     mentions = materialize(_with_slugs(jobs).select("id", node.alias("node"), "link"), "job-nodes")
     members = relabel(mentions.drop("link"), "node", link_components(mentions))
     clusters = members.groupBy("node").agg(F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size"))
@@ -55,6 +52,6 @@ def company_aliases(observations: DataFrame) -> DataFrame:
 
 def similar_titles(jobs: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """Every pair of a company's titles that shares at least that part of its words."""
-    titles = _with_slugs(jobs).select("company_slug", "role_slug").distinct().where(_is_titled())
+    titles = _with_slugs(jobs).select(empty_to_null("company_slug"), "role_slug").distinct()
     sets = titles.toDF("group", "item").withColumn("words", slug_words("item"))
     return similar_pairs(sets, threshold).toDF("company_slug", "role_a", "role_b", "similarity")

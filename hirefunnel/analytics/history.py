@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from hirefunnel.functions.dates import elapsed_days, instant, month_label, utc_day
 from hirefunnel.functions.funnel import percent
 from hirefunnel.operators.absorption import goal_chances
-from hirefunnel.operators.joins import lookup
 from hirefunnel.operators.ordering import OrderedGroups, has_hot_group, medians
 from hirefunnel.storage.scratch import materialize
-from hirefunnel.vocabulary import ANSWERED_STATUSES
+from hirefunnel.vocabulary import SUBMITTED_STATUSES
 
 EDIT_ORDER = ("changed_at", "change_id")
 
@@ -31,14 +30,18 @@ def latest_change() -> Column:
     return F.max(F.struct(*EDIT_ORDER, "status")).alias("latest")
 
 
+def _timelines(usable: DataFrame) -> OrderedGroups:
+    """Each job's edits in order. Copies of an edit are harmless, but could not be spread over slices."""
+    edits = usable.select("job_id", *EDIT_ORDER, "status")
+    split = has_hot_group(edits, ["job_id"])
+    return OrderedGroups.of(edits.distinct() if split else edits, ["job_id"], EDIT_ORDER, split=split)
+
+
 def spells(changes: DataFrame) -> DataFrame:
     """One row per spell, with ``valid_from``, and ``valid_to`` and ``next_status`` unless it is the last."""
-    edits = usable_changes(changes).select("job_id", *EDIT_ORDER, "status")
-    split = has_hot_group(edits, ["job_id"])
-    # An edit delivered twice only continues its own spell, but copies could not be spread over slices.
-    timeline = OrderedGroups.of(edits.distinct() if split else edits, ["job_id"], EDIT_ORDER, split=split)
     starts = (
-        timeline.with_previous("previous_status", "status")
+        _timelines(usable_changes(changes))
+        .with_previous("previous_status", "status")
         .where(~F.col("status").eqNullSafe(F.col("previous_status")))
         .with_total_before("earlier_spells", F.lit(1))
         .with_next("next", F.struct("changed_at", "status"))
@@ -101,20 +104,16 @@ def daily_backlog(history: DataFrame, first_day: date, last_day: date) -> DataFr
 
 
 def answer_waits(changes: DataFrame) -> DataFrame:
-    """Per job that was ever applied for: ``applied_at``, and ``wait_days`` until the first answer, if any.
-
-    Both moments are minima, so the job's edits never have to be sorted.
-    """
-    edits = usable_changes(changes).select("job_id", "status", F.struct(*EDIT_ORDER).alias("turn"))
-    applied = edits.where(F.col("status") == "applied").groupBy("job_id").agg(F.min("turn").alias("applied"))
-    relevant = edits.where(F.col("status").isin("applied", *ANSWERED_STATUSES))
-    is_answer = (F.col("status") != "applied") & (F.col("turn") > F.col("applied"))
-    return (
-        lookup(relevant, applied, "job_id", how="inner")
-        .groupBy("job_id", F.col("applied.changed_at").alias("applied_at"))
-        .agg(F.min(F.when(is_answer, F.col("turn.changed_at"))).alias("answered_at"))
-        .select("job_id", "applied_at", elapsed_days("applied_at", "answered_at").alias("wait_days"))
+    """Per job that was ever applied for: ``applied_at``, and ``wait_days`` until the first later answer, if any."""
+    relevant = usable_changes(changes).where(F.col("status").isin(*SUBMITTED_STATUSES))
+    is_applying, made_at = F.col("status") == "applied", F.col("changed_at")
+    edits = _timelines(relevant).with_total_before("times_applied", is_applying.cast("int")).rows
+    firsts = edits.groupBy("job_id").agg(
+        F.min(F.when(is_applying, made_at)).alias("applied_at"),
+        F.min(F.when(~is_applying & (F.col("times_applied") > 0), made_at)).alias("answered_at"),
     )
+    applied = firsts.where(F.isnotnull("applied_at"))
+    return applied.select("job_id", "applied_at", elapsed_days("applied_at", "answered_at").alias("wait_days"))
 
 
 def cohort_response(changes: DataFrame, horizons: tuple[int, ...] = (7, 14, 30)) -> DataFrame:

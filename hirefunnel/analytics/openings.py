@@ -1,4 +1,7 @@
-"""Reports on the stored jobs: the figures and lists behind the public dashboard."""
+"""Reports on the stored jobs: the figures and lists behind the public dashboard.
+
+``screened_jobs`` are jobs that have been through :meth:`Screen.apply`.
+"""
 
 from datetime import datetime
 
@@ -37,14 +40,14 @@ def _is_overdue(as_of: datetime, days: int = FOLLOW_UP_DAYS) -> Column:
     return (F.col("normalized_status") == "applied") & at_least_days_old("date_found", days, as_of)
 
 
-def funnel_kpis(jobs: DataFrame, applications: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
+def funnel_kpis(screened_jobs: DataFrame, applications: DataFrame) -> DataFrame:
     """One pass over the jobs; only their ids are shuffled, to meet the outreach that was sent."""
     sent = applications.where(F.col("linkedin_status") == "sent").select(F.col("job_id").alias("id")).distinct()
-    jobs_with_outreach = jobs.join(sent, "id", "left_semi").agg(F.count("*")).scalar()
-    counts = jobs.agg(
+    jobs_with_outreach = screened_jobs.join(sent, "id", "left_semi").agg(F.count("*")).scalar()
+    counts = screened_jobs.agg(
         *_stage_counts(),
         F.count_if(is_pending()).alias("pending_pipeline"),
-        F.count_if(screen.recommends_job()).alias("recommended_pipeline"),
+        F.count_if("recommended").alias("recommended_pipeline"),
         rounded_mean("score", 2).alias("avg_evaluated_score"),
     )
     return counts.select(
@@ -82,9 +85,9 @@ def screen_pending_roles(jobs: DataFrame, screen: Screen = DEFAULT_SCREEN) -> Da
     return jobs.where(is_pending()).select(F.col("id").alias("job_id"), "company", "role", verdict)
 
 
-def recommended_queue(jobs: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
+def recommended_queue(screened_jobs: DataFrame) -> DataFrame:
     """The recommended openings with public fields only. ``QUEUE_ORDER`` is the order to show them in."""
-    return jobs.where(screen.recommends_job()).select(
+    return screened_jobs.where("recommended").select(
         F.col("id").alias("job_id"), "company", "role", public_location("location").alias("location"), "jd_url"
     )
 
@@ -112,10 +115,10 @@ def needs_attention(jobs: DataFrame, as_of: datetime, count: int = 10) -> DataFr
     return oldest.select("rank_no", "company", "role", "age_days")
 
 
-def company_scorecard(jobs: DataFrame, as_of: datetime, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
-    counts = jobs.groupBy(F.lower(null_to_empty(clean_text("company"))).alias("company_key")).agg(
+def company_scorecard(screened_jobs: DataFrame, as_of: datetime) -> DataFrame:
+    counts = screened_jobs.groupBy(F.lower(null_to_empty(clean_text("company"))).alias("company_key")).agg(
         *_stage_counts(),
-        F.count_if(screen.recommends_job()).alias("recommended_roles"),
+        F.count_if("recommended").alias("recommended_roles"),
         F.count_if(_is_overdue(as_of)).alias("overdue_roles"),
         F.avg(finite("score")).alias("avg_score"),
         F.max("date_found").alias("last_found"),

@@ -36,6 +36,11 @@ _OPTIONS = {
 }
 _PACE_OPTIONS = [field.name for field in fields(Pace)]
 
+# A result is printed in the order of those of these columns that it has: by rank or by the calendar, and
+# otherwise with the longest waits and largest groups first.
+_ASCENDING = ("rank_no", "queue_no", "chart", "bar_no", "week_start", "month", "week", "cohort_month", "day_no")
+_DESCENDING = ("days_waiting", "age_days", "rejection_rate_pct", "app_count", "job_count", "row_count")
+
 
 def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     """Run Spark SQL over the tables, which are available under their names."""
@@ -67,11 +72,19 @@ def _add_options(command: ArgumentParser, function: Callable) -> None:
             command.add_argument(flag, type=parse, help=explanation, required=required, default=SUPPRESS)
     if "as_of" in parameters:
         command.set_defaults(as_of=datetime.now(UTC).replace(microsecond=0))
+    if "withhold_private" in parameters:
+        command.add_argument("--withhold-private", action="store_true", help="leave out values that fail the audit")
     command.add_argument("--show", type=int, default=20, help="rows of the result to print (default: 20)")
     command.add_argument("--save", help="write the whole result to this new Parquet folder instead of printing")
     command.set_defaults(function=function)
 
 
+def _in_reading_order(result: DataFrame) -> DataFrame:
+    ascending = [name for name in _ASCENDING if name in result.columns]
+    descending = [result[name].desc() for name in _DESCENDING if name in result.columns]
+    return result.orderBy(*ascending, *descending, *result.columns[:3])
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     function, show, save = (arguments.pop(name) for name in ("function", "show", "save"))
@@ -86,4 +99,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif save:
         result.write.parquet(save)
     else:
-        result.show(show, truncate=60)
+        _in_reading_order(result).show(show, truncate=60)

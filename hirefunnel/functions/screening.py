@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirefunnel.functions.text import contains_any
@@ -30,9 +30,9 @@ class Screen:
             .otherwise(RECOMMENDED)
         )
 
-    def recommends_job(self) -> Column:
-        """For rows of ``jobs``: on the checklist and passing the screen. Never null."""
-        return is_pending() & (self.verdict("role", "location") == RECOMMENDED)
+    def apply(self, jobs: DataFrame) -> DataFrame:
+        """Add ``recommended``: whether the job is on the checklist and passes. It is never null."""
+        return jobs.withColumn("recommended", is_pending() & (self.verdict("role", "location") == RECOMMENDED))
 
 
 DEFAULT_SCREEN = Screen()

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirefunnel.functions.funnel import response_counts, response_rate
@@ -14,9 +14,12 @@ from hirefunnel.storage.scratch import materialize
 _FEATURES = 2**13
 
 
-def title_families(jobs: DataFrame, families: int = 20, seed: int = 0) -> DataFrame:
-    """K-means over the word sets of the distinct titles. A title counts once, however many jobs have it."""
-    counted = jobs.groupBy(slugify("role").alias("role_slug")).agg(F.count("*").alias("job_count"))
+def title_families(jobs: DataFrame, *figures: Column, families: int = 20, seed: int = 0) -> DataFrame:
+    """Each distinct title with its number of jobs, any further aggregates asked for, and its ``family``.
+
+    Families are found by k-means over the titles' word sets. A title counts once, however many jobs have it.
+    """
+    counted = jobs.groupBy(slugify("role").alias("role_slug")).agg(F.count("*").alias("job_count"), *figures)
     titles = materialize(counted, "titles").where(F.col("role_slug") != "")
     if titles.isEmpty():
         return titles.withColumn("family", F.lit(0))
@@ -25,16 +28,15 @@ def title_families(jobs: DataFrame, families: int = 20, seed: int = 0) -> DataFr
     points = Normalizer(inputCol="features", outputCol="point").transform(words)
     # The row solver keeps the points sparse, and copes with fewer distinct points than families.
     k_means = KMeans(featuresCol="point", predictionCol="family", k=families, seed=seed, maxIter=12, solver="row")
-    return k_means.fit(points).transform(points).select("role_slug", "job_count", "family")
+    return k_means.fit(points).transform(points).select(*titles.columns, "family")
 
 
-def family_funnel(jobs: DataFrame, families: DataFrame) -> DataFrame:
-    """Jobs and response rate per family of :func:`title_families`, named after its most frequent title."""
-    per_title = jobs.groupBy(slugify("role").alias("role_slug")).agg(*response_counts("normalized_status"))
+def family_funnel(jobs: DataFrame) -> DataFrame:
+    """Jobs and response rate per family of titles, each named after its most frequent title."""
     typical_title = F.min(F.struct(-F.col("job_count"), "role_slug"))["role_slug"]
     sums = [F.sum(name).alias(name) for name in ("job_count", "submitted", "positive")]
     return (
-        families.join(per_title, "role_slug")
+        title_families(jobs, *response_counts("normalized_status"))
         .groupBy("family")
         .agg(typical_title.alias("typical_title"), F.count("*").alias("title_count"), *sums)
         .select("*", response_rate())

@@ -1,16 +1,16 @@
 """An exact Jaccard self-join on word sets that never compares all pairs of a group.
 
-Two sets of known sizes reach the threshold only if they share a known number of words. Every set
-therefore emits *signatures* for each size that a partner could have, and sets meet in an equi-join on
-group, both sizes and signature:
-
-* If neither set may have more than one word of its own, the signature is the shared words themselves:
-  the whole set, or the set with one word left out. Every pair that meets is then a result, so the work
-  is proportional to the output. At a threshold of 0.8 this covers all titles of up to nine words.
-* Longer sets emit their rarest words, one more than they may have of their own, of which any partner
-  must share one (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). These pairs are verified.
+Two sets of known sizes reach the threshold only if they share a known number of words. Every set emits
+*signatures* of which any similar set must have one too, and sets meet in an equi-join on group and signature:
+
+* If neither set may have more than one word of its own, the signature is both sizes and the shared words:
+  the whole set, or the set with one word left out. Every pair that meets is then a result, so the work is
+  proportional to the output. At a threshold of 0.8 this covers all pairs of up to nine words.
+* For the other pairs a set emits its rarest words, one more than it may have of its own (the prefix filter
+  of Chaudhuri, Ganti and Kaushik, 2006). Pairs that meet on such a word are verified.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -23,80 +23,80 @@ from hirefunnel.storage.scratch import materialize
 def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs of a group with a similarity of at least the threshold.
 
-    ``sets`` has one row per ``group`` and ``item``, with its distinct ``words`` sorted. The result has
-    ``group``, ``item_a`` before ``item_b``, and ``similarity``.
+    ``sets`` has one row per ``group`` and ``item``, with its distinct ``words`` sorted. Sets without a group
+    or without words match nothing. The result has ``group``, ``item_a`` before ``item_b``, and ``similarity``.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    sets = materialize(sets.where(F.size("words") > 0).select("group", "item", "words"), "word-sets")
-    signed = materialize(
-        _subset_signatures(sets, threshold).unionByName(_rare_word_signatures(sets, threshold)), "signatures"
-    )
+    stored = materialize(sets.select("group", "item", "words", F.size("words").alias("size")), "word-sets")
+    usable = stored.where(F.isnotnull("group") & (F.col("size") > 0))
+    signatures = _subset_signatures(usable, threshold).unionByName(_rare_word_signatures(usable, threshold))
+    signed = materialize(signatures, "signatures")
 
     def side(name: str) -> DataFrame:
-        return signed.where(F.size("words") == F.col(f"{name}_size")).select(
-            "group", "signature", F.col("item").alias(name), F.col("words").alias(f"{name}_words")
-        )
+        return signed.where(f"as_{name}").select("signature", "group", F.struct("size", "item", "words").alias(name))
 
-    # Two sets of one size meet from both sides, and once is enough.
-    once = (F.size("smaller_words") < F.size("larger_words")) | (F.col("smaller") < F.col("larger"))
-    shared = F.size(F.array_intersect("smaller_words", "larger_words"))
-    either = F.size(F.array_union("smaller_words", "larger_words"))
+    shared = F.size(F.array_intersect("smaller.words", "larger.words"))
+    either = F.col("smaller.size") + F.col("larger.size") - shared
     return (
         side("smaller")
         .join(side("larger"), ["signature", "group"])
-        .where(once & (shared * threshold.denominator >= either * threshold.numerator))
+        .where(F.struct("smaller.size", "smaller.item") < F.struct("larger.size", "larger.item"))
+        .where(shared * threshold.denominator >= either * threshold.numerator)
         .select(
             "group",
-            F.least("smaller", "larger").alias("item_a"),
-            F.greatest("smaller", "larger").alias("item_b"),
+            F.least("smaller.item", "larger.item").alias("item_a"),
+            F.greatest("smaller.item", "larger.item").alias("item_b"),
             (shared / either).alias("similarity"),
         )
         .distinct()
     )
 
 
-def _per_partner_size(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set once per size that a similar set can have, with the ``overlap`` that the two need."""
-    above, below = threshold.numerator, threshold.denominator
-    size = F.size("words")
-    partner_sizes = F.sequence(F.ceil(size * above / below), F.floor(size * below / above))
-    return sets.withColumn("partner_size", F.explode(partner_sizes)).withColumns(
-        {
-            "smaller_size": F.least(size, "partner_size"),
-            "larger_size": F.greatest(size, "partner_size"),
-            "overlap": F.ceil((size + F.col("partner_size")) * above / (above + below)).cast("int"),
-        }
-    )
+def _pairings(threshold: Fraction, *, by_subset: bool) -> Column:
+    """For each size that a similar set can have: both sizes, and the ``overlap`` that the two need."""
+    above, below, size = threshold.numerator, threshold.denominator, F.col("size")
 
+    def pairing(partner_size: Column) -> Column:
+        return F.struct(
+            F.least(size, partner_size).alias("smaller"),
+            F.greatest(size, partner_size).alias("larger"),
+            F.ceil((size + partner_size) * above / (above + below)).alias("overlap"),
+        )
 
-def _one_own_word_at_most() -> Column:
-    return F.col("larger_size") - F.col("overlap") <= 1
+    pairings = F.transform(F.sequence(F.ceil(size * above / below), F.floor(size * below / above)), pairing)
+    return F.filter(pairings, lambda sizes: (sizes["larger"] - sizes["overlap"] <= 1) == by_subset)
 
 
-def _signed(sized: DataFrame, word_lists: Column) -> DataFrame:
-    """One row per list of words. A hash collision only adds a pair that verification removes."""
-    signature = F.xxhash64("smaller_size", "larger_size", "signing_words").alias("signature")
-    exploded = sized.withColumn("signing_words", F.explode(word_lists))
-    return exploded.select("group", "item", "words", "smaller_size", "larger_size", signature)
+def _signed(rows: DataFrame, signature: Column, takes_side: Callable[[str], Column]) -> DataFrame:
+    """Signatures are hashes. A collision only adds a pair that verification removes."""
+    sides = [takes_side(side).alias(f"as_{side}") for side in ("smaller", "larger")]
+    return rows.select("group", "item", "words", "size", signature.alias("signature"), *sides)
 
 
 def _subset_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     one_left_out = F.transform("words", lambda word: F.array_remove("words", word))
-    subsets = F.when(F.size("words") == F.col("overlap"), F.array("words")).otherwise(one_left_out)
-    return _signed(_per_partner_size(sets, threshold).where(_one_own_word_at_most()), subsets)
+    subsets = F.when(F.col("size") == F.col("overlap"), F.array("words")).otherwise(one_left_out)
+    rows = sets.select("*", F.inline(_pairings(threshold, by_subset=True))).withColumn("shared", F.explode(subsets))
+    return _signed(rows, F.xxhash64("smaller", "larger", "shared"), lambda side: F.col(side) == F.col("size"))
 
 
 def _rare_word_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    # The smallest set that a partner with two words of its own can still be similar to.
-    smallest = 2 * threshold / (1 - threshold) if threshold < 1 else float("inf")
-    words = sets.where(F.size("words") >= float(smallest)).select("group", "item", F.explode("words").alias("word"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
+    pairings = _pairings(threshold, by_subset=False)
+    words = sets.where(F.size(pairings) > 0).select("group", "item", "size", F.explode("words").alias("word"))
     reordered = (
         lookup(words, words.groupBy("group", "word").count(), "group", "word")
-        .groupBy("group", "item")
-        .agg(rarest_first.alias("words"))
+        .groupBy("group", "item", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words"))
+    )
+
+    def most_own_words(side: str) -> Column:
+        on_that_side = F.filter(pairings, lambda sizes: sizes[side] == F.col("size"))
+        return (F.col("size") - F.array_min(on_that_side["overlap"])).alias(side)
+
+    ranked = (
+        reordered.select("*", most_own_words("smaller"), most_own_words("larger"))
+        .select("*", F.posexplode("words").alias("rarer_words", "word"))
+        .where(F.col("rarer_words") <= F.greatest("smaller", "larger"))
     )
-    rarest = F.slice("words", 1, F.size("words") - F.col("overlap") + 1)
-    sized = _per_partner_size(reordered, threshold).where(~_one_own_word_at_most())
-    return _signed(sized, F.transform(rarest, lambda word: F.array(word)))
+    return _signed(ranked, F.xxhash64("word"), lambda side: F.col("rarer_words") <= F.col(side))

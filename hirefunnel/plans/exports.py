@@ -8,15 +8,13 @@ from hirefunnel.functions.screening import DEFAULT_SCREEN, Screen
 from hirefunnel.plans.locations import output_tables
 from hirefunnel.publishing import dashboard, privacy, site, summary
 from hirefunnel.settings import DEFAULT_AS_OF
-from hirefunnel.storage.scratch import materialize, scratch_scope
+from hirefunnel.storage.scratch import scratch_scope
 from hirefunnel.storage.tables import Tables
 
 
-def _publisher(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, screen: Screen = DEFAULT_SCREEN
-) -> site.Publisher:
+def _publisher(spark: SparkSession, data_dir: str, as_of: datetime, screen: Screen) -> site.Publisher:
     tables = Tables(spark, data_dir)
-    return site.Publisher(tables, tables, as_of, screen)
+    return site.Publisher.of(tables, tables, as_of, screen)
 
 
 def export_queue_csv(
@@ -25,7 +23,7 @@ def export_queue_csv(
     """Write all recommended openings as CSV, sorted by company and role, and return them as read back."""
     public = output_tables(spark, output_dir)
     with public.update() as update:
-        _publisher(spark, data_dir, screen=screen).write_queue(update)
+        site.write_queue(update, screen.apply(Tables(spark, data_dir)["jobs"]))
     return site.read_queue(public)
 
 
@@ -67,10 +65,8 @@ def export_daily_summary(
 
 def export_chart_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the bars of the four charts: statuses, months, top companies and top locations."""
-    public = output_tables(spark, output_dir)
-    with public.update() as update:
-        _publisher(spark, data_dir).write_charts(update)
-    return public[site.CHART_SERIES]
+    with output_tables(spark, output_dir).update() as update:
+        return site.write_charts(update, Tables(spark, data_dir)["jobs"])
 
 
 def privacy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,5 +84,4 @@ def publish_sanitized_roles(
     """
     store, public = Tables(spark, data_dir), output_tables(spark, output_dir)
     with scratch_scope(), public.update() as update:
-        findings = materialize(privacy.audit(store["jobs"], store["applications"]), "privacy-findings")
-        return update.replace("public_roles", privacy.sanitized_roles(store["jobs"], findings, as_of))
+        return update.replace("public_roles", privacy.sanitized_roles(store["jobs"], store["applications"], as_of))

@@ -17,7 +17,7 @@ def _jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def funnel_kpis(spark: SparkSession, data_dir: str, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
     """The seven headline figures of the dashboard, in one row."""
     store = Tables(spark, data_dir)
-    return reports.funnel_kpis(store["jobs"], store["applications"], screen)
+    return reports.funnel_kpis(screen.apply(store["jobs"]), store["applications"])
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def company_scorecard(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, screen: Screen = DEFAULT_SCREEN
 ) -> DataFrame:
     """Funnel figures per company. Spellings that differ only in case or spacing count as one."""
-    return reports.company_scorecard(_jobs(spark, data_dir), as_of, screen)
+    return reports.company_scorecard(screen.apply(_jobs(spark, data_dir)), as_of)
 
 
 def score_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hirefunnel.analytics import openings
 from hirefunnel.functions.dates import iso_timestamp
-from hirefunnel.functions.screening import DEFAULT_SCREEN, Screen
 from hirefunnel.functions.text import null_to_empty
 
 
@@ -16,11 +15,9 @@ def as_list(rows: DataFrame, order: str, item: Column) -> Column:
     return rows.agg(F.sort_array(F.collect_list(F.struct(order, item.alias("item"))))["item"]).scalar()
 
 
-def dashboard(
-    jobs: DataFrame, applications: DataFrame, profiles: DataFrame, as_of: datetime, screen: Screen = DEFAULT_SCREEN
-) -> DataFrame:
-    """The document as a single row. ``profiles`` may be empty."""
-    metrics = openings.funnel_kpis(jobs, applications, screen)
+def dashboard(jobs: DataFrame, applications: DataFrame, profiles: DataFrame, as_of: datetime) -> DataFrame:
+    """The document as a single row. The jobs must have been screened; ``profiles`` may be empty."""
+    metrics = openings.funnel_kpis(jobs, applications)
     profile = profiles.agg(F.max_by(F.struct("headline", "primary_roles", "secondary_roles"), "profile_id")).scalar()
     statuses = as_list(openings.status_counts(jobs), "first_job_id", F.struct("label", "job_count"))
     company = F.struct(F.col("label").alias("company"), F.col("job_count").alias("count"))

@@ -9,6 +9,8 @@ from hirefunnel.functions.dates import age_days
 from hirefunnel.functions.funnel import status_or_unknown
 from hirefunnel.functions.privacy import has_email, has_phone, is_pasted_note
 from hirefunnel.functions.text import empty_to_null
+from hirefunnel.operators.joins import lookup
+from hirefunnel.storage.scratch import materialize
 
 PUBLIC_TEXT_FIELDS = ("company", "role", "location", "jd_url")
 
@@ -32,31 +34,34 @@ def audit(jobs: DataFrame, applications: DataFrame) -> DataFrame:
 
     # Contacts are joined as rows instead of being collected per job, so a job may have any number.
     names = applications.select("job_id", F.lower(F.trim("linkedin_contact")).alias("contact"))
-    with_contacts = fields.join(names.where(F.col("contact") != ""), "job_id")
+    with_contacts = lookup(names.where(F.col("contact") != ""), fields, "job_id", how="inner")
     by_name = {(field, "contact"): F.lower(field).contains(F.col("contact")) for field in PUBLIC_TEXT_FIELDS}
     return _findings(fields, by_pattern).unionByName(_findings(with_contacts, by_name).distinct())
 
 
-def sanitized_roles(jobs: DataFrame, findings: DataFrame, as_of: datetime) -> DataFrame:
-    """Every job with public fields only. A value with any finding of :func:`audit` is withheld whole."""
-    flagged = findings.groupBy("job_id").agg(F.collect_set("field_name").alias("withheld"))
+def withhold_findings(jobs: DataFrame, applications: DataFrame) -> DataFrame:
+    """The jobs with null for every value that fails the audit, and their number as ``withheld_count``.
+
+    The audit runs to its end here, so before anything that is made from the result can be written.
+    """
+    flagged = audit(jobs, applications).groupBy("job_id").agg(F.collect_set("field_name")).toDF("id", "withheld")
     withheld = F.coalesce("withheld", F.array())
-    shown = {
-        field: F.when(~F.array_contains(withheld, field), empty_to_null(field)).alias(field)
-        for field in PUBLIC_TEXT_FIELDS
-    }
-    return (
-        jobs.withColumnRenamed("id", "job_id")
-        .join(flagged, "job_id", "left")
-        .select(
-            "job_id",
-            "date_found",
-            shown["company"],
-            shown["role"],
-            shown["location"],
-            status_or_unknown("normalized_status").alias("status"),
-            shown["jd_url"],
-            age_days("date_found", as_of).alias("age_days"),
-            F.size(withheld).alias("withheld_count"),
-        )
+    shown = {field: F.when(~F.array_contains(withheld, field), F.col(field)) for field in PUBLIC_TEXT_FIELDS}
+    checked = jobs.join(materialize(flagged, "privacy-findings"), "id", "left")
+    return checked.withColumns({**shown, "withheld_count": F.size(withheld)}).drop("withheld")
+
+
+def sanitized_roles(jobs: DataFrame, applications: DataFrame, as_of: datetime) -> DataFrame:
+    """Every job with public fields only, and none of the values that fail the audit."""
+    checked = withhold_findings(jobs, applications)
+    return checked.withColumns({field: empty_to_null(field) for field in PUBLIC_TEXT_FIELDS}).select(
+        F.col("id").alias("job_id"),
+        "date_found",
+        "company",
+        "role",
+        "location",
+        status_or_unknown("normalized_status").alias("status"),
+        "jd_url",
+        age_days("date_found", as_of).alias("age_days"),
+        "withheld_count",
     )

@@ -1,14 +1,16 @@
 """Writing the public exports. Those written in one update replace the previous ones together."""
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from hirefunnel.analytics import openings
 from hirefunnel.concurrency import run_together
-from hirefunnel.functions.screening import DEFAULT_SCREEN, Screen
-from hirefunnel.publishing import charts, dashboard, summary
+from hirefunnel.functions.screening import Screen
+from hirefunnel.publishing import charts, dashboard, privacy, summary
 from hirefunnel.schemas import SEARCH_PROFILES
 from hirefunnel.storage.exports import read_sorted_csv, write_document, write_sorted_csv
 from hirefunnel.storage.tables import Tables, Update, empty_table
@@ -24,43 +26,54 @@ _QUEUE_COLUMNS = ("company", "role", "location", "jd_url")
 
 @dataclass(frozen=True)
 class Publisher:
-    """Exports of one state of the store. The profile is taken from ``inputs`` if it is there."""
+    """The exports of one state of the store."""
 
-    store: Tables
-    inputs: Tables
+    jobs: DataFrame
+    applications: DataFrame
+    profiles: DataFrame
     as_of: datetime
-    screen: Screen = DEFAULT_SCREEN
 
-    def document(self) -> DataFrame:
-        has_profile = "search_profiles" in self.inputs
-        profiles = self.inputs["search_profiles"] if has_profile else empty_table(self.store.spark, SEARCH_PROFILES)
-        return dashboard.dashboard(self.store["jobs"], self.store["applications"], profiles, self.as_of, self.screen)
+    @classmethod
+    def of(cls, store: Tables, inputs: Tables, as_of: datetime, screen: Screen) -> Publisher:
+        """Screen the stored jobs, and take the profile from ``inputs`` if there is one."""
+        has_profile = "search_profiles" in inputs
+        profiles = inputs["search_profiles"] if has_profile else empty_table(store.spark, SEARCH_PROFILES)
+        return cls(screen.apply(store["jobs"]), store["applications"], profiles, as_of)
 
-    def write_queue(self, update: Update) -> None:
-        queue = openings.recommended_queue(self.store["jobs"], self.screen)
-        write_sorted_csv(queue, _QUEUE_COLUMNS, openings.QUEUE_ORDER, update.export_folder(QUEUE))
+    def withholding_private_values(self) -> Publisher:
+        """Also leave out what fails the privacy audit. The headline figures and the queue's length stay the same."""
+        return replace(self, jobs=privacy.withhold_findings(self.jobs, self.applications))
+
+    def document(self) -> DataFrame:
+        return dashboard.dashboard(self.jobs, self.applications, self.profiles, self.as_of)
 
     def write_dashboard(self, update: Update) -> DataFrame:
         """Returns the document as read back from its JSON file."""
         document, folder = self.document(), update.export_folder(DASHBOARD)
         write_document(dashboard.as_json(document), folder, "dashboard.json")
-        return self.store.spark.read.json(folder, schema=document.schema, multiLine=True, mode="FAILFAST")
+        return self.jobs.sparkSession.read.json(folder, schema=document.schema, multiLine=True, mode="FAILFAST")
 
     def write_summary(self, update: Update, document: DataFrame) -> None:
-        report = summary.summary(document, self.store["jobs"], self.as_of, self.screen)
+        report = summary.summary(document, self.jobs, self.as_of)
         written = update.replace(SUMMARY_SECTIONS, report)
         write_document(summary.as_markdown(written), update.export_folder(SUMMARY), "summary.md")
 
-    def write_charts(self, update: Update) -> None:
-        update.replace(CHART_SERIES, charts.chart_series(self.store["jobs"]))
-
     def write_all(self, update: Update) -> None:
         exports = [
-            lambda: self.write_queue(update),
+            lambda: write_queue(update, self.jobs),
             lambda: self.write_summary(update, self.write_dashboard(update)),
-            lambda: self.write_charts(update),
+            lambda: write_charts(update, self.jobs),
         ]
-        run_together(self.store.spark, exports)
+        run_together(self.jobs.sparkSession, exports)
+
+
+def write_charts(update: Update, jobs: DataFrame) -> DataFrame:
+    return update.replace(CHART_SERIES, charts.chart_series(jobs))
+
+
+def write_queue(update: Update, screened_jobs: DataFrame) -> None:
+    queue = openings.recommended_queue(screened_jobs)
+    write_sorted_csv(queue, _QUEUE_COLUMNS, openings.QUEUE_ORDER, update.export_folder(QUEUE))
 
 
 def read_queue(public: Tables) -> DataFrame:

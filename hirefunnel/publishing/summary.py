@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirefunnel.analytics import openings
-from hirefunnel.functions.screening import DEFAULT_SCREEN, Screen
 from hirefunnel.functions.text import as_column, empty_to_null, null_to_empty
 from hirefunnel.operators.ordering import top_ranked
 from hirefunnel.publishing.dashboard import as_list, sorted_status_counts
@@ -30,9 +29,9 @@ def _or_message(bullets: str, message: str) -> Column:
     return F.when(F.size(bullets) > 0, F.col(bullets)).otherwise(F.array(F.lit(message)))
 
 
-def summary(document: DataFrame, jobs: DataFrame, as_of: datetime, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
+def summary(document: DataFrame, jobs: DataFrame, as_of: datetime) -> DataFrame:
     """One row: ``refreshed_at`` and ``sections``. Figures come from the dashboard, so the two agree."""
-    queue = top_ranked(openings.recommended_queue(jobs, screen), openings.QUEUE_ORDER, _QUEUE_PREVIEW)
+    queue = top_ranked(openings.recommended_queue(jobs), openings.QUEUE_ORDER, _QUEUE_PREVIEW)
     silence = F.format_string("%d days with no response", "age_days")
     lists = {
         "queue": as_list(queue, "rank_no", F.concat_ws(" | ", _piped("company", "role"), empty_to_null("jd_url"))),

@@ -14,6 +14,8 @@ from hirefunnel.storage.paths import SharedPath
 from hirefunnel.storage.scratch import scratch_scope
 from hirefunnel.storage.tables import Tables, Update, empty_table
 
+_CHECKPOINT = "_checkpoint"
+
 # State grows with the data, so it is kept on local disk and only its changes are uploaded.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,7 +54,7 @@ def run(
     """Run a stream with its checkpoint under the location. ``on_tick`` is called each interval and at the end."""
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
     with _session_defaults(spark, _STATE_DEFAULTS):
-        query = writer.option("checkpointLocation", f"{location}/_checkpoint").trigger(**trigger).start()
+        query = writer.option("checkpointLocation", f"{location}/{_CHECKPOINT}").trigger(**trigger).start()
     try:
         while pace.every_seconds and not query.awaitTermination(pace.every_seconds):
             on_tick()
@@ -99,6 +101,8 @@ class LiveTables:
         on_tick: Callable[[], None] = lambda: None,
     ) -> None:
         """Pass the new or changed rows of every micro-batch to ``apply``."""
+        if "last_batch" in self.tables.properties and not (self.tables.root / _CHECKPOINT).exists():
+            raise FileNotFoundError(f"The tables at {self.tables.root} cannot be continued without their checkpoint.")
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             if batch_id <= self.tables.properties.get("last_batch", -1):

@@ -32,8 +32,7 @@ STATUS_ALIASES = {
 # Stages of the funnel, as groups of statuses.
 ACTIVE_STATUSES = ("applied", "responded", "interview", "evaluated")
 POSITIVE_STATUSES = ("responded", "interview", "offer")
-ANSWERED_STATUSES = (*POSITIVE_STATUSES, "rejected")
-SUBMITTED_STATUSES = ("applied", *ANSWERED_STATUSES)
+SUBMITTED_STATUSES = ("applied", *POSITIVE_STATUSES, "rejected")
 SKIPPED_STATUSES = ("skip", "discarded")
 
 # Names of the three sources, as they appear in ``source_detail``.

@@ -213,6 +213,28 @@ def test_daily_run_on_the_sample_equals_a_rebuild_with_workbooks_as_last_sheets(
     assert site.read_queue(Tables(spark, tmp_path / "out/public")).count() == jobs.where("recommended").count()
 
 
+def test_private_values_can_be_withheld_without_changing_what_is_recommended(spark, tmp_path):
+    # The addresses are made up for the test.
+    places = {"Acme": "Remote, ask pat@example.com", "Dune": "London, ask sam@example.com"}
+    data_dir = write_tables(
+        tmp_path / "in",
+        sheet_rows=sheet(*[{"company": name, "role": "Data Analyst", "location": at} for name, at in places.items()]),
+        checklist_lines=markdown(*[f"- [ ] link | {name} | Data Analyst" for name in places]),
+    )
+    cli.main(["refresh_snapshot", f"--data-dir={data_dir}", f"--output-dir={tmp_path}", "--withhold-private"])
+    assert published(tmp_path, "queue_csv/part-*").splitlines()[1:] == ["Acme,Data Analyst,,link"]
+    assert dict(tuples(Tables(spark, tmp_path / "store")["jobs"].select("company", "location"))) == places
+
+
+def test_results_are_printed_largest_first_or_saved_whole(spark, tmp_path, capsys):
+    statuses = [{"id": n, "app_status": status} for n, status in enumerate(["applied", "rejected", "rejected"])]
+    command = ["status_share", f"--data-dir={write_tables(tmp_path, applications=statuses)}"]
+    cli.main([*command, "--show=1"])
+    assert "rejected" in capsys.readouterr().out
+    cli.main([*command, f"--save={tmp_path / 'saved'}"])
+    assert tuples(spark.read.parquet(str(tmp_path / "saved"))) == [("applied", 1, 33.3), ("rejected", 2, 66.7)]
+
+
 def test_every_job_has_a_command_with_help():
     text = cli.build_parser().format_help()
     assert all(name in text for name in cli.jobs())

@@ -90,6 +90,13 @@ def test_crashes_just_before_and_just_after_a_commit_lose_and_double_nothing(spa
     assert_matches_sql(run(), name, source.data_dir)
 
 
+def test_tables_without_their_checkpoint_are_not_continued(spark, odd_dir, tmp_path):
+    with Tables(spark, tmp_path).update() as update:
+        update.properties["last_batch"] = 3
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        streams.stream_current_status(spark, odd_dir, str(tmp_path))
+
+
 def test_an_alert_is_raised_by_time_alone_then_cleared_then_withdrawn(spark, tmp_path):
     def alerts(now: str, *arriving: dict) -> list[tuple]:
         if arriving:
