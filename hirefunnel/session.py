@@ -13,6 +13,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never optimizes longer methods, and cleaning ten cells in one method exceeds this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One merge generates more classes than the default cache holds, so a stream would compile them anew each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }

@@ -1,23 +1,34 @@
 """Every job whose result SQL can state returns exactly what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import AS_IF_LARGE, JOBS, assert_matches_sql, configured, statement_of
 
-STATED = [name for name in JOBS if statement_of(name)]
+# The fixture that names each set of tables, and the session settings to run it under.
+TABLES = {
+    "sample_dir": {},
+    "odd_dir": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Los_Angeles"},
+    "empty_dir": {},
+}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="module", params=TABLES)
+def comparisons(request, spark):
+    """The selected comparisons on one set of tables. They run side by side, as one alone leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
 
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_hot_keys_in_another_time_zone(spark, odd_dir, name):
-    with configured(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert_matches_sql(JOBS[name](spark, odd_dir), name, odd_dir)
+    with configured(spark, TABLES[request.param]), ThreadPoolExecutor(4) as pool:
+        names = [case["name"] for case in cases if case["comparisons"] == request.param]
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), name, empty_dir)
+@pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
