@@ -64,6 +64,7 @@ def _largest_groups(frame: DataFrame, key: str, count: int, *figures: Column) ->
 
 
 def analysis_frame(frame: DataFrame) -> DataFrame:
+    """The columns that analyses use, with the week and month of applying."""
     return frame.select(
         "application_id",
         "job_id",
@@ -83,12 +84,14 @@ def analysis_frame(frame: DataFrame) -> DataFrame:
 
 
 def status_share(applications: DataFrame) -> DataFrame:
+    """Count and percentage per status. A missing status counts as 'unknown'."""
     counts = applications.groupBy(status_or_unknown("app_status").alias("app_status")).agg(_app_count())
     with_total = counts.withColumn("total", counts.agg(F.sum("app_count")).scalar())
     return with_total.select("app_status", "app_count", percent("app_count", "total").alias("pct"))
 
 
 def status_share_actioned(frame: DataFrame) -> DataFrame:
+    """As :func:`status_share`, with the undecided out of both the rows and the total."""
     return status_share(_actioned(frame))
 
 
@@ -100,6 +103,7 @@ def month_week_volume(applications: DataFrame, keep_missing: bool = False) -> Da
 
 
 def weekly_cadence(frame: DataFrame) -> DataFrame:
+    """Applications per Monday-to-Sunday week. Of equally busy weeks, the earliest is the peak."""
     dated = frame.where(F.isnotnull("date_applied"))
     weeks = dated.groupBy(week_start("date_applied").alias("week_start")).agg(_app_count())
     peak = weeks.agg(F.min_by("week_start", F.struct(-F.col("app_count"), "week_start"))).scalar()
@@ -112,22 +116,26 @@ def weekly_cadence(frame: DataFrame) -> DataFrame:
 
 
 def source_rejection_rate(frame: DataFrame) -> DataFrame:
+    """Rejections per ``source``. A combination of labels is a source of its own."""
     counts = frame.groupBy("source").agg(_app_count(), _rejected())
     return counts.withColumn("rejection_rate", percent("rejected", "app_count"))
 
 
 def company_rejection_rate(frame: DataFrame, above_pct: float = 50) -> DataFrame:
+    """Companies whose rounded rejection rate is above the percentage, however few applications they had."""
     counts = frame.groupBy("company").agg(F.count("*").alias("total_apps"), _rejected())
     rated = counts.withColumn("rejection_rate_pct", percent("rejected", "total_apps"))
     return rated.where(F.col("rejection_rate_pct") > above_pct)
 
 
 def work_type_breakdown(frame: DataFrame) -> DataFrame:
+    """Outcomes by the job's remote flag. A missing flag counts as on-site."""
     work_type = F.when(F.col("remote") == 1, "Remote").otherwise("On-site / Hybrid")
     return frame.groupBy(work_type.alias("work_type")).agg(_app_count(), _rejected(), _interviews())
 
 
 def region_distribution(frame: DataFrame) -> DataFrame:
+    """Decided applications per reporting region."""
     return _actioned(frame).groupBy(region("location").alias("region")).agg(_app_count())
 
 
@@ -138,14 +146,17 @@ def top_locations(frame: DataFrame, count: int = 10, keep_missing: bool = False)
 
 
 def top_companies(frame: DataFrame, count: int = 10) -> DataFrame:
+    """The companies with most applications of any status."""
     return _largest_groups(frame, "company", count)
 
 
 def top_company_outcomes(frame: DataFrame, count: int = 12) -> DataFrame:
+    """The companies with most decided applications, and how those ended."""
     return _largest_groups(_actioned(frame), "company", count, _rejected(), _interviews())
 
 
 def repeat_companies(frame: DataFrame) -> DataFrame:
+    """Companies with at least two applications, for one job or several."""
     return frame.groupBy("company").agg(_app_count()).where(F.col("app_count") > 1)
 
 
@@ -157,6 +168,7 @@ def first_application_per_company(frame: DataFrame) -> DataFrame:
 
 
 def rejected_applications(frame: DataFrame) -> DataFrame:
+    """Applications that are themselves 'rejected'; the job's status plays no part."""
     rejected = frame.where(F.col("app_status") == "rejected")
     return rejected.select("application_id", "company", "role", "date_applied", "app_status")
 
@@ -181,6 +193,7 @@ def _unanswered(frame: DataFrame, status: str, is_old: Column, as_of: datetime)
 
 
 def repeat_applications(frame: DataFrame, within_days: int = 30) -> DataFrame:
+    """Applications that follow another for the same company and title within that many days."""
     title = ["company_slug", "role_slug"]
     slugged = frame.where(F.isnotnull("date_applied")).select(
         "application_id", "date_applied", slugify("company").alias("company_slug"), slugify("role").alias("role_slug")
@@ -209,6 +222,7 @@ def outreach_status_counts(applications: DataFrame, keep_missing: bool = False)
 
 
 def outreach_effect(applications: DataFrame) -> DataFrame:
+    """Response rates by outreach. ``lift`` is the unrounded rate over that without outreach."""
     outreach = (
         F.when(~is_filled("linkedin_contact"), "none")
         .when(F.col("linkedin_status") == "replied", "replied")

@@ -68,10 +68,12 @@ def jobs_per_label(jobs: DataFrame, label: Column) -> DataFrame:
 
 
 def status_counts(jobs: DataFrame) -> DataFrame:
+    """Jobs per status, without the undecided."""
     return jobs_per_label(jobs.where(is_actioned("normalized_status")), F.col("normalized_status"))
 
 
 def monthly_cadence(jobs: DataFrame) -> DataFrame:
+    """Jobs per month found. Months without any are absent."""
     return jobs_per_label(jobs, month_label("date_found"))
 
 
@@ -81,6 +83,7 @@ def most_tracked(jobs: DataFrame, label: Column, count: int = 10) -> DataFrame:
 
 
 def screen_pending_roles(jobs: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
+    """The screen's verdict on every job that is on the checklist."""
     verdict = screen.verdict("role", "location").alias("verdict")
     return jobs.where(is_pending()).select(F.col("id").alias("job_id"), "company", "role", verdict)
 
@@ -93,6 +96,7 @@ def recommended_queue(screened_jobs: DataFrame) -> DataFrame:
 
 
 def recent_roles(jobs: DataFrame, count: int = 10) -> DataFrame:
+    """The latest dated jobs, future dates included, with public fields only."""
     return top_ranked(jobs.where(F.isnotnull("date_found")), [F.desc("date_found"), "id"], count).select(
         "rank_no",
         "date_found",
@@ -111,11 +115,13 @@ def overdue_followups(jobs: DataFrame, as_of: datetime, days: int = FOLLOW_UP_DA
 
 
 def needs_attention(jobs: DataFrame, as_of: datetime, count: int = 10) -> DataFrame:
+    """The oldest of :func:`overdue_followups`."""
     oldest = top_ranked(overdue_followups(jobs, as_of), [F.desc("age_days"), "job_id"], count)
     return oldest.select("rank_no", "company", "role", "age_days")
 
 
 def company_scorecard(screened_jobs: DataFrame, as_of: datetime) -> DataFrame:
+    """The headline figures per cleaned, lower-cased company. Each count adds up to the overall one."""
     counts = screened_jobs.groupBy(F.lower(null_to_empty(clean_text("company"))).alias("company_key")).agg(
         *_stage_counts(),
         F.count_if("recommended").alias("recommended_roles"),
@@ -136,6 +142,7 @@ def company_scorecard(screened_jobs: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def score_band_outcomes(jobs: DataFrame) -> DataFrame:
+    """Outcomes per whole point of score. Scores out of 5 and out of 10 are not told apart."""
     scored = jobs.where(F.isnotnull(finite("score")))
     counts = scored.groupBy(F.floor("score").alias("score_band")).agg(
         F.count("*").alias("job_count"),

@@ -21,7 +21,7 @@ WINNING_CHANGES = "winning_changes"
 UNMATCHED_CHANGES = "unmatched_changes"
 
 
-def judge_entries(entries: DataFrame, jobs: DataFrame, as_of: datetime) -> DataFrame:
+def assess_entries(entries: DataFrame, jobs: DataFrame, as_of: datetime) -> DataFrame:
     """Each entry once, cleaned and keyed, with its ``outcome``.
 
     It is 'invalid' without company, role or source, 'exists' if a stored job has its key, 'repeat' if an
@@ -32,15 +32,10 @@ def judge_entries(entries: DataFrame, jobs: DataFrame, as_of: datetime) -> DataF
     keyed = materialize(with_job_columns(cleaned, as_of), "entries")
     is_valid = F.isnotnull("company") & F.isnotnull("role") & F.isnotnull("source")
 
-    # Stored and entered keys are reduced together, so the entries need only one join.
-    holders = (
-        keyed.where(is_valid)
-        .select("external_key", "entry_id")
-        .unionByName(jobs.select("external_key"), allowMissingColumns=True)
-        .groupBy("external_key")
-        .agg(F.min("entry_id").alias("first_entry_id"), F.bool_or(F.isnull("entry_id")).alias("is_stored"))
-        .where(F.isnotnull("first_entry_id"))
-    )
+    # The store is narrowed to the entered keys first, so a few entries do not shuffle all of it.
+    entered = keyed.where(is_valid).groupBy("external_key").agg(F.min("entry_id").alias("first_entry_id"))
+    taken = lookup(jobs, entered, "external_key", how="left_semi").select("external_key").distinct()
+    holders = entered.join(taken.withColumn("is_stored", F.lit(True)), "external_key", "left")
     outcome = (
         F.when(~is_valid, "invalid")
         .when(F.col("is_stored"), "exists")
@@ -62,16 +57,16 @@ def append_entries(store: Tables, entries: DataFrame, as_of: datetime) -> None:
     application_id = F.col("job_id") + (first_application_id - first_job_id)
 
     with scratch_scope(), store.update() as update:
-        judged = materialize(judge_entries(entries, store["jobs"], as_of), "judged-entries")
+        assessed = materialize(assess_entries(entries, store["jobs"], as_of), "assessed-entries")
         is_added = F.col("outcome") == "added"
-        added = numbered(judged.where(is_added), ["entry_id"], "job_id", start=first_job_id)
+        added = numbered(assessed.where(is_added), ["entry_id"], "job_id", start=first_job_id)
         added = added.withColumns({**unset_flags, **as_typed})
         update.append("jobs", conform(added.withColumn("id", F.col("job_id")), JOBS))
         update.append("applications", conform(added.withColumn("id", application_id), APPLICATIONS))
         update.replace_all(
             {
-                ADDED_ENTRIES: judged.where(is_added).select("entry_id", "external_key", "outcome"),
-                REFUSED_ENTRIES: judged.where(~is_added).select(*entries.columns, "external_key", "outcome"),
+                ADDED_ENTRIES: assessed.where(is_added).select("entry_id", "external_key", "outcome"),
+                REFUSED_ENTRIES: assessed.where(~is_added).select(*entries.columns, "external_key", "outcome"),
             }
         )
 

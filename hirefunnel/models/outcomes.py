@@ -1,4 +1,4 @@
-"""Predictions for openings and applications, trained on the past and judged on what came after."""
+"""Predictions for openings and applications, trained on the past and measured on what came after."""
 
 from datetime import date
 

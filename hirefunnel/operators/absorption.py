@@ -1,80 +1,91 @@
-"""The chance of ever reaching a goal in a Markov chain that was estimated from observed visits."""
+"""The chance of ever reaching a goal in a Markov chain that was estimated from observed visits.
+
+The visits are first reduced to counts per kind of move. If few kinds remain, they are solved as one small
+linear system. Until then, states are eliminated by joins: whatever flows into a state is passed straight on
+to its successors. That is exact, and unlike iterating to a fixed point it does not slow down on long routes
+or on loops that are almost never left.
+"""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirefunnel.operators.joins import lookup
 from hirefunnel.settings import DIRECT_CHAIN_TRANSITIONS
 from hirefunnel.storage.scratch import materialize
 
-# Iteration ends when the chance that a walk is still under way, which bounds the error, is below this.
-_TOLERANCE = 1e-12
-
 
 def goal_chances(visits: DataFrame, goal: str, dead_end: str) -> DataFrame:
     """``state``, ``visit_count`` and ``chance`` from visits with a ``state`` and a ``next_state``.
 
-    A walk succeeds at the goal. It fails at the dead end, or where ``next_state`` is null. Every next
-    state must also occur as a state. The visits are first reduced to counts per transition; these are
-    normally few and solved directly, and otherwise by repeated joins.
+    A walk succeeds at the goal. It fails at the dead end, or where ``next_state`` is null. The visits must be
+    those of whole walks, so that every state has a way to one of these ends.
     """
-    transitions = materialize(visits.groupBy("state", "next_state").count(), "transitions")
-    if transitions.count() <= DIRECT_CHAIN_TRANSITIONS.of(visits.sparkSession):
-        return _solve_directly(transitions, goal, dead_end)
-    return _solve_by_iteration(transitions, goal, dead_end)
+    counted = materialize(visits.groupBy("state", "next_state").count(), "transitions")
+    moves = counted.where(~F.col("state").isin(goal, dead_end)).select(
+        "state", F.coalesce("next_state", F.lit(dead_end)).alias("next_state"), F.col("count").alias("flow")
+    )
+    moves, eliminated = _without_loops(moves), []
+    while moves.count() > DIRECT_CHAIN_TRANSITIONS.of(visits.sparkSession):
+        exits = materialize(_exits_of_cheap_states(moves, seed=len(eliminated)), "exits")
+        eliminated.append(exits)
+        moves = materialize(_bypass(moves, exits), "moves")
+
+    chances = _solve_small_chain(moves, goal, dead_end)
+    for exits in reversed(eliminated):
+        ahead = lookup(exits, chances.toDF("next_state", "chance"), "next_state")
+        solved = ahead.groupBy("state").agg(F.least(F.sum(F.col("share") * F.col("chance")), F.lit(1.0)))
+        chances = materialize(chances.union(solved), "chances")
+    return counted.groupBy("state").agg(F.sum("count").alias("visit_count")).join(chances, "state")
+
+
+def _without_loops(moves: DataFrame) -> DataFrame:
+    """Staying in a state only delays a walk and does not change where it ends."""
+    return moves.where(F.col("state") != F.col("next_state"))
+
+
+def _exits_of_cheap_states(moves: DataFrame, seed: int) -> DataFrame:
+    """The ``share`` of each way out, for the states that are cheaper to bypass than all of their neighbours.
+
+    No two of those are neighbours, so they can go at once, and a state with many connections goes last.
+    """
+    ends = moves.select("state", "flow").union(moves.select("next_state", F.lit(None)))
+    routes_through = F.count("flow") * F.count_if(F.isnull("flow"))
+    cost = F.struct(routes_through.alias("routes"), F.xxhash64(F.lit(seed), "state").alias("lot"), "state")
+    measured = ends.groupBy("state").agg(cost.alias("cost"), F.sum("flow").alias("outflow"))
+    states = materialize(measured.where(F.isnotnull("outflow")), "states")
+
+    leaving = lookup(moves, states, "state")
+    between = lookup(leaving, states.toDF("next_state", "next_cost", "next_outflow"), "next_state", how="inner")
+    dearer = between.select(F.greatest("cost", "next_cost")["state"].alias("state")).distinct()
+    cheap = lookup(leaving, dearer, "state", how="left_anti")
+    return cheap.select("state", "next_state", (F.col("flow") / F.col("outflow")).alias("share"))
+
 
+def _bypass(moves: DataFrame, exits: DataFrame) -> DataFrame:
+    remaining = lookup(moves, exits.select("state").distinct(), "state", how="left_anti")
+    rerouted = remaining.join(exits.toDF("next_state", "beyond", "share"), "next_state", "left")
+    flow = F.sum(F.col("flow") * F.coalesce("share", F.lit(1.0))).alias("flow")
+    return _without_loops(rerouted.groupBy("state", F.coalesce("beyond", "next_state").alias("next_state")).agg(flow))
 
-def _solve_directly(transitions: DataFrame, goal: str, dead_end: str) -> DataFrame:
-    rows = transitions.collect()
-    states = sorted({row["state"] for row in rows})
-    index = {state: place for place, state in enumerate([*states, None])}
-    counts = np.zeros((len(states), len(index)), dtype=np.int64)
-    for state, next_state, count in rows:
-        counts[index[state], index[next_state]] = count
 
-    visit_counts = counts.sum(axis=1)
-    steps = counts[:, :-1] / visit_counts[:, None]
-    steps[[index[state] for state in (goal, dead_end) if state in index]] = 0.0
-    at_goal = np.array([state == goal for state in states], dtype=bool)
+def _solve_small_chain(moves: DataFrame, goal: str, dead_end: str) -> DataFrame:
+    """``state`` and ``chance``, for moves that have been counted and found within the limit."""
+    rows = moves.collect()
+    states = [goal, dead_end, *sorted({row["state"] for row in rows})]
+    index = {state: place for place, state in enumerate(states)}
+    flows = np.zeros((len(states), len(states)))
+    for state, next_state, flow in rows:
+        flows[index[state], index[next_state]] += flow
 
     # States without a route to the goal stay out of the system, so that they get exactly 0.
-    has_route, frontier = at_goal.copy(), at_goal
+    has_route = frontier = flows[:, index[goal]] > 0
     while frontier.any():
-        frontier = steps[:, frontier].any(axis=1) & ~has_route
-        has_route |= frontier
+        frontier = flows[:, frontier].any(axis=1) & ~has_route
+        has_route = has_route | frontier
     chances = np.zeros(len(states))
-    system = np.eye(has_route.sum()) - steps[np.ix_(has_route, has_route)]
-    chances[has_route] = np.linalg.solve(system, at_goal[has_route].astype(float))
-    chances[at_goal] = 1.0
-
-    solved = {"state": pa.array(states, pa.string()), "visit_count": visit_counts, "chance": chances.clip(0, 1)}
-    return transitions.sparkSession.createDataFrame(pa.table(solved))
-
-
-def _solve_by_iteration(transitions: DataFrame, goal: str, dead_end: str) -> DataFrame:
-    """After k steps, ``chance`` covers the walks of up to k moves and ``under_way`` the longer ones."""
-    state = F.col("state")
-    is_final = state.isin(goal, dead_end)
-    moves = transitions.withColumn("next_state", F.when(~is_final, F.col("next_state")))
-    at_goal = (state == goal).cast("double")
-
-    def mean_over_visits(value: str) -> Column:
-        return F.zeroifnull(F.sum(F.col("count") * F.col(value))) / F.sum("count")
-
-    values = moves.select("state", at_goal.alias("chance"), (~is_final).cast("double").alias("under_way")).distinct()
-    while True:
-        ahead = values.select(state.alias("next_state"), "chance", "under_way")
-        stepped = (
-            lookup(moves, ahead, "next_state")
-            .groupBy("state")
-            .agg(
-                F.sum("count").alias("visit_count"),
-                (at_goal + mean_over_visits("chance")).alias("chance"),
-                mean_over_visits("under_way").alias("under_way"),
-            )
-        )
-        values = materialize(stepped, "chances")
-        if values.where(F.col("under_way") > _TOLERANCE).isEmpty():
-            return values.drop("under_way")
+    chances[index[goal]] = 1.0
+    system = np.diag(flows[has_route].sum(axis=1)) - flows[np.ix_(has_route, has_route)]
+    chances[has_route] = np.linalg.solve(system, flows[has_route, index[goal]]).clip(0, 1)
+    return moves.sparkSession.createDataFrame(pa.table({"state": states, "chance": chances}))

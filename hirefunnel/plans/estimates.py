@@ -18,6 +18,6 @@ def approx_frequent_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_wait_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and long waits for an answer at each company, to judge when a follow-up is due."""
+    """Typical and long waits for an answer at each company, to tell when a follow-up is due."""
     tables = Tables(spark, data_dir)
     return estimates.wait_percentiles(tables["status_changes"], tables["jobs"])

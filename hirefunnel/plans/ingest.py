@@ -1,16 +1,37 @@
-"""Jobs that read the hand-kept sources and show what is wrong with them."""
+"""Jobs that read the hand-kept sources and show what is wrong with them.
+
+The jobs that read only workbooks, trackers or checklists also take a folder of such files as ``data_dir``.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirefunnel.analytics import source_quality
 from hirefunnel.plans.locations import output_tables
-from hirefunnel.sources import checklist, sheets, tracker, workbooks
+from hirefunnel.sources import checklist, folders, sheets, tracker, workbooks
 from hirefunnel.sources.observations import OBSERVATION_FIELDS, Sources, read_observations
 from hirefunnel.storage.scratch import materialize
 from hirefunnel.storage.tables import Tables
 
 
+def _table_or_files(
+    spark: SparkSession, data_dir: str, name: str, read_files: Callable[[SparkSession, str], DataFrame]
+) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    if name in tables:
+        return tables.spread(name)
+    rows = read_files(spark, data_dir)
+    if rows.isEmpty():
+        raise FileNotFoundError(f"{data_dir} holds neither the table {name} nor files to make it from.")
+    return rows
+
+
+def _markdown_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return _table_or_files(spark, data_dir, name, folders.read_markdown_files)
+
+
 def ingest_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spreadsheet rows, cleaned and typed, without headers and rows that name nothing."""
     return sheets.parse(Tables(spark, data_dir).spread("sheet_rows"))
@@ -21,7 +42,8 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None
 
     A damaged file does not stop the job. It is listed in the table ``unreadable_workbooks``.
     """
-    decoded = materialize(workbooks.decode(Tables(spark, data_dir).spread("workbooks")), "workbook-rows")
+    files = _table_or_files(spark, data_dir, "workbooks", folders.read_workbook_files)
+    decoded = materialize(workbooks.decode(files), "workbook-rows")
     with output_tables(spark, output_dir).update() as update:
         update.replace("unreadable_workbooks", workbooks.unreadable(decoded))
     return sheets.parse(decoded)
@@ -29,22 +51,22 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def split_tracker_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of the Markdown trackers, split into cleaned cells."""
-    return tracker.split_cells(Tables(spark, data_dir).spread("tracker_lines"))
+    return tracker.split_cells(_markdown_lines(spark, data_dir, "tracker_lines"))
 
 
 def ingest_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracker rows with typed date, score, status, document flag, report link and location."""
-    return tracker.parse(Tables(spark, data_dir).spread("tracker_lines"))
+    return tracker.parse(_markdown_lines(spark, data_dir, "tracker_lines"))
 
 
 def ingest_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link, company and role of the open checklist items."""
-    return checklist.parse(Tables(spark, data_dir).spread("checklist_lines"))
+    return checklist.parse(_markdown_lines(spark, data_dir, "checklist_lines"))
 
 
 def location_from_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracker rows whose notes name a place, with that note."""
-    return tracker.locations(Tables(spark, data_dir).spread("tracker_lines"))
+    return tracker.locations(_markdown_lines(spark, data_dir, "tracker_lines"))
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ WITH entries AS (
         FROM new_applications
     )
 ),
-judged AS (
+assessed AS (
     SELECT *, CASE
         WHEN NOT is_valid THEN 'invalid'
         WHEN external_key IN (SELECT external_key FROM jobs) THEN 'exists'
@@ -27,7 +27,7 @@ SELECT entry_id, external_key, outcome,
     if(outcome = 'added', app_status, NULL) AS app_status
 FROM (
     SELECT *, if(outcome = 'added', row_number() OVER (PARTITION BY outcome ORDER BY entry_id), NULL) AS added_no
-    FROM judged
+    FROM assessed
 )
 """
 

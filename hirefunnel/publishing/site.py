@@ -45,6 +45,7 @@ class Publisher:
         return replace(self, jobs=privacy.withhold_findings(self.jobs, self.applications))
 
     def document(self) -> DataFrame:
+        """The dashboard as one nested row."""
         return dashboard.dashboard(self.jobs, self.applications, self.profiles, self.as_of)
 
     def write_dashboard(self, update: Update) -> DataFrame:
@@ -54,11 +55,13 @@ class Publisher:
         return self.jobs.sparkSession.read.json(folder, schema=document.schema, multiLine=True, mode="FAILFAST")
 
     def write_summary(self, update: Update, document: DataFrame) -> None:
+        """Write the Markdown report, and its sections as a table."""
         report = summary.summary(document, self.jobs, self.as_of)
         written = update.replace(SUMMARY_SECTIONS, report)
         write_document(summary.as_markdown(written), update.export_folder(SUMMARY), "summary.md")
 
     def write_all(self, update: Update) -> None:
+        """Write the four exports side by side."""
         exports = [
             lambda: write_queue(update, self.jobs),
             lambda: self.write_summary(update, self.write_dashboard(update)),
@@ -68,10 +71,12 @@ class Publisher:
 
 
 def write_charts(update: Update, jobs: DataFrame) -> DataFrame:
+    """Returns the series as written."""
     return update.replace(CHART_SERIES, charts.chart_series(jobs))
 
 
 def write_queue(update: Update, screened_jobs: DataFrame) -> None:
+    """Write every recommended opening as CSV, sorted by company and role."""
     queue = openings.recommended_queue(screened_jobs)
     write_sorted_csv(queue, _QUEUE_COLUMNS, openings.QUEUE_ORDER, update.export_folder(QUEUE))
 

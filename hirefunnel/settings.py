@@ -33,5 +33,5 @@ HOT_GROUP_ROWS = Limit("spark.hirefunnel.hotGroupRows", 250_000)
 # A graph is contracted by joins until at most this many edges remain for one task to finish.
 TASK_GRAPH_EDGES = Limit("spark.hirefunnel.taskGraphEdges", 1_000_000)
 
-# A chain with at most this many distinct transitions is solved as one small linear system.
+# A chain is reduced by joins until at most this many kinds of move remain, to be solved as one linear system.
 DIRECT_CHAIN_TRANSITIONS = Limit("spark.hirefunnel.directChainTransitions", 4_000)

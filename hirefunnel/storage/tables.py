@@ -86,6 +86,7 @@ class Tables:
         return {name: self.paths(name) for name in self._entries}
 
     def require(self, *names: str) -> None:
+        """Fail unless all these tables exist."""
         if missing := [name for name in names if name not in self]:
             raise FileNotFoundError(f"Missing under {self.root}: {', '.join(missing)}")
 

@@ -113,7 +113,7 @@ def generate(seed: int) -> dict[str, list[dict]]:
         return rows + random.choices(rows, k=len(rows) // 3)
 
     job_ids = random.sample(range(1, 200), 120)
-    referenced = job_ids[:1] * 40 + job_ids[1:80] + [900, 901]
+    used_ids = job_ids[:1] * 40 + job_ids[1:80] + [900, 901]
     flags = [0, 1, 1, None]
     job = {
         "external_key": STORED_KEYS,
@@ -146,7 +146,7 @@ def generate(seed: int) -> dict[str, list[dict]]:
     def change(change_id: int) -> dict:
         made = moment(pick(EDIT_TIMES))
         delay = timedelta(hours=pick([0, 1, 30, 1000]))
-        edit = draw(job_id=referenced, new_status=STATUSES, changed_at=[made] * 12 + [None])
+        edit = draw(job_id=used_ids, new_status=STATUSES, changed_at=[made] * 12 + [None])
         return {"change_id": change_id, "received_at": made + delay, **edit}
 
     return {
@@ -154,8 +154,8 @@ def generate(seed: int) -> dict[str, list[dict]]:
         "tracker_lines": files(markdown, tracker_line, 50),
         "checklist_lines": files(markdown, checklist_line, 40),
         "jobs": [{"id": job_id, **draw(**job)} for job_id in job_ids],
-        "applications": [{"id": 1000 - n, **draw(job_id=referenced, **application)} for n in range(300)],
-        "skills": [{"id": n, **draw(job_id=referenced, **skill)} for n in range(100)],
+        "applications": [{"id": 1000 - n, **draw(job_id=used_ids, **application)} for n in range(300)],
+        "skills": [{"id": n, **draw(job_id=used_ids, **skill)} for n in range(100)],
         "status_changes": with_repeats([change(n) for n in range(400)]),
         "new_applications": with_repeats(
             [{"entry_id": n, **draw(entered_at=UPLOADS, **entry, **application)} for n in range(90)]

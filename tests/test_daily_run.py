@@ -182,7 +182,8 @@ def test_a_missing_source_stops_the_run_before_any_write(spark, tmp_path, missin
     assert not (tmp_path / "out").exists()
 
 
-def test_workbooks_come_between_sheets_and_tracker_and_a_rerun_replaces_everything(spark, tmp_path):
+def test_workbooks_come_between_sheets_and_tracker_and_a_rerun_replaces_everything(spark, tmp_path, caplog):
+    caplog.set_level("INFO", logger="hirefunnel")
     book = workbook(text_rows(["header"], [None, "From workbook", "x"]))
     full = write_tables(
         tmp_path / "full",
@@ -192,6 +193,8 @@ def test_workbooks_come_between_sheets_and_tracker_and_a_rerun_replaces_everythi
     )
     jobs = refresh.refresh_snapshot(spark, full, str(tmp_path / "out"))
     assert tuples(jobs.select("id", "company")) == [(1, "From sheet"), (2, "From workbook"), (3, "From tracker")]
+    assert "Merged 3 roles." in caplog.text
+    assert Tables(spark, tmp_path / "out/public").paths(site.QUEUE)[0] in caplog.text
 
     bare = write_tables(tmp_path / "bare", without=["workbooks", "search_profiles"])
     assert refresh.refresh_snapshot(spark, bare, str(tmp_path / "out")).isEmpty()

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 from statistics import median
 
@@ -17,6 +17,8 @@ from hirefunnel.operators.set_similarity import similar_pairs
 from hirefunnel.settings import DIRECT_CHAIN_TRANSITIONS, HOT_GROUP_ROWS, TASK_GRAPH_EDGES
 from tests.support import AS_IF_LARGE, assert_same_rows, configured, tuples
 
+VISITS = "state string, next_state string"
+
 
 @pytest.fixture
 def skewed(spark):
@@ -118,7 +120,7 @@ def test_goal_chances_follow_loops_and_stop_at_both_ends(spark, direct_limit):
         ("lost", "won"): 15,
         ("c", "lost"): 1,
     }
-    visits = spark.createDataFrame(list(Counter(counts).elements()), "state string, next_state string")
+    visits = spark.createDataFrame(list(Counter(counts).elements()), VISITS)
     with configured(spark, {DIRECT_CHAIN_TRANSITIONS.key: str(direct_limit)}):
         result = tuples(goal_chances(visits, goal="won", dead_end="lost"))
     assert result == [
@@ -128,3 +130,12 @@ def test_goal_chances_follow_loops_and_stop_at_both_ends(spark, direct_limit):
         ("lost", 15, 0.0),
         ("won", 9, 1.0),
     ]
+
+
+def test_goal_chances_on_a_long_route_and_a_loop_that_is_hardly_ever_left(spark):
+    route = [*(f"step {number}" for number in range(200)), *["ping", "pong"] * 5_000]
+    walks = [[*route, "won"], ["pong", "lost"]]
+    visits = spark.createDataFrame([move for walk in walks for move in pairwise([*walk, None])], VISITS)
+    with configured(spark, {DIRECT_CHAIN_TRANSITIONS.key: "70"}):
+        chances = dict(tuples(goal_chances(visits, goal="won", dead_end="lost").drop("visit_count")))
+    assert chances == pytest.approx({**dict.fromkeys(route, 0.5), "won": 1.0, "lost": 0.0}, abs=1e-11)

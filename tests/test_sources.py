@@ -3,9 +3,11 @@
 import json
 from datetime import date
 
+import pytest
+
 from hirefunnel.plans import ingest
 from hirefunnel.schemas import SHEET_CELLS
-from hirefunnel.sources import checklist, folders, sheets, tracker, workbooks, xlsx
+from hirefunnel.sources import folders, sheets, tracker, workbooks, xlsx
 from hirefunnel.storage.tables import Tables
 from tests import odd_tables
 from tests.support import UPLOADED, assert_same_rows, configured, markdown, sheet, table, tuples, write_tables
@@ -105,11 +107,14 @@ def test_markdown_folder_keeps_file_and_line_order_across_splits(spark, tmp_path
         lines = folders.read_markdown_files(spark, str(tmp_path))
     expected = markdown("- [ ] u | c | r", "", "last") + markdown(*long_file, file_id=2)
     assert_same_rows(lines.drop("uploaded_at"), table(spark, "checklist_lines", expected).drop("uploaded_at"))
-    assert tuples(checklist.parse(lines))[:2] == [(1, 1, "u", "c", "r"), (2, 1, "https://x.example/1", "Café 1", "分析")]
+    items = tuples(ingest.ingest_checklist(spark, str(tmp_path)))
+    assert items[:2] == [(1, 1, "u", "c", "r"), (2, 1, "https://x.example/1", "Café 1", "分析")]
 
 
 def test_workbook_folder_is_numbered_by_path(spark, tmp_path):
     for name in ("b", "a"):
         (tmp_path / f"{name}.xlsx").write_bytes(workbook(text_rows(["Date", "Company"], [None, name])))
-    rows = sheets.parse(workbooks.decode(folders.read_workbook_files(spark, str(tmp_path))))
+    rows = ingest.ingest_workbooks(spark, str(tmp_path))
     assert tuples(rows.select("file_id", "company")) == [(1, "a"), (2, "b")]
+    with pytest.raises(FileNotFoundError, match="tracker_lines"):
+        ingest.split_tracker_lines(spark, str(tmp_path))
