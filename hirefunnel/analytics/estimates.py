@@ -1,7 +1,5 @@
 """Estimates from fixed-size sketches. Tasks pass on sketches instead of rows, so skew costs nothing."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from hirefunnel.analytics.history import answer_waits
 from hirefunnel.functions.dates import month_label
 from hirefunnel.functions.keys import match_prefix
 from hirefunnel.functions.text import empty_to_null, slugify
+from hirefunnel.storage.scratch import materialize
 
 # 2^15 registers give HyperLogLog a standard error of about 0.5%.
 _REGISTER_BITS = 15
@@ -59,26 +58,20 @@ def frequent_companies(observations: DataFrame, min_share: float = 0.0045) -> Da
         F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"),
     )
     tracked = F.lit(_TRACKED_COMPANIES)
-    # Spark cannot combine zero sketches, so one group exists even without input.
-    spare_group = observations.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("merge_group"))
-    sketches = (
-        companies.unionByName(spare_group, allowMissingColumns=True)
-        .groupBy("merge_group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("company"), tracked).alias("sketch"),
-            F.count("company").alias("named"),
-        )
+    per_group = companies.groupBy("merge_group").agg(
+        F.call_function("approx_top_k", F.col("company"), tracked, tracked).alias("counters"),
+        F.count("company").alias("named"),
     )
-    combined = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    # The sketch may rank null as an item, which takes one more place.
-    places = F.lit(math.ceil(1 / min_share) + 1)
-    top = sketches.agg(
-        F.call_function("approx_top_k_estimate", combined, places).alias("top"),
-        F.sum("named").alias("total_observations"),
+    sketches = materialize(per_group, "frequent-companies")
+    # The groups' counters are simply added: approx_top_k_combine fails as soon as a task has no rows.
+    totals = (
+        sketches.select(F.inline("counters").alias("company_slug", "count"))
+        .groupBy("company_slug")
+        .agg(F.sum("count").alias("observation_estimate"))
+        .withColumn("total_observations", sketches.agg(F.sum("named")).scalar())
     )
-    ranked = top.select(F.inline("top").alias("company_slug", "observation_estimate"), "total_observations")
     is_frequent = F.col("observation_estimate") >= min_share * F.col("total_observations")
-    return ranked.where(F.isnotnull("company_slug") & is_frequent)
+    return totals.where(F.isnotnull("company_slug") & is_frequent)
 
 
 def wait_percentiles(changes: DataFrame, jobs: DataFrame) -> DataFrame:

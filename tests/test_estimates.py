@@ -10,14 +10,16 @@ from hirefunnel.plans import estimates, history
 from hirefunnel.plans.history_sql import ANSWER_WAITS, STATUS_HISTORY
 from hirefunnel.plans.ingest_sql import UNION_SOURCES
 from hirefunnel.plans.sql_fragments import slug
-from tests.support import run_sql, tuples
+from tests.support import AS_IF_LARGE, configured, run_sql, tuples
 
 NAMED = f"SELECT {slug('company')} AS c, {slug('role')} AS r, date_found FROM ({UNION_SOURCES}) WHERE c <> ''"
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+def data_dir(request, spark):
+    """Partitions are not coalesced, so sketches are merged across tasks, some of which have no rows."""
+    with configured(spark, AS_IF_LARGE):
+        yield request.getfixturevalue(request.param)
 
 
 def assert_frequent_companies(reported: list[tuple], exact: dict[str, int]) -> None:
