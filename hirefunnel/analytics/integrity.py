@@ -76,6 +76,7 @@ def violation_summary(offenders: DataFrame) -> DataFrame:
 
 
 def jobs_without_application(jobs: DataFrame, applications: DataFrame) -> DataFrame:
+    """Jobs that no application of any status points to."""
     applied_for = applications.select(F.col("job_id").alias("id")).distinct()
     return jobs.join(applied_for, "id", "left_anti").select("id", "company", "role")
 

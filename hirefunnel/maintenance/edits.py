@@ -60,12 +60,12 @@ def append_entries(store: Tables, entries: DataFrame, as_of: datetime) -> None:
         assessed = materialize(assess_entries(entries, store["jobs"], as_of), "assessed-entries")
         is_added = F.col("outcome") == "added"
         added = numbered(assessed.where(is_added), ["entry_id"], "job_id", start=first_job_id)
-        added = added.withColumns({**unset_flags, **as_typed})
+        added = added.withColumns({**unset_flags, **as_typed, "application_id": application_id})
         update.append("jobs", conform(added.withColumn("id", F.col("job_id")), JOBS))
-        update.append("applications", conform(added.withColumn("id", application_id), APPLICATIONS))
+        update.append("applications", conform(added.withColumn("id", F.col("application_id")), APPLICATIONS))
         update.replace_all(
             {
-                ADDED_ENTRIES: assessed.where(is_added).select("entry_id", "external_key", "outcome"),
+                ADDED_ENTRIES: added.select("entry_id", "outcome", "application_id"),
                 REFUSED_ENTRIES: assessed.where(~is_added).select(*entries.columns, "external_key", "outcome"),
             }
         )

@@ -20,9 +20,9 @@ def append_applications(
     store = working_copy(inputs, output_dir, *STORE_TABLES)
     edits.append_entries(store, inputs["new_applications"], as_of)
 
-    jobs = store["jobs"].select("id", "external_key").withColumnRenamed("id", "job_id")
+    jobs = store["jobs"].withColumnRenamed("id", "job_id")
     applications = store["applications"].withColumnRenamed("id", "application_id")
-    added = store[edits.ADDED_ENTRIES].join(jobs, "external_key").join(applications, "job_id")
+    added = store[edits.ADDED_ENTRIES].join(applications, "application_id").join(jobs, "job_id")
     refused = store[edits.REFUSED_ENTRIES].select("entry_id", "external_key", "outcome")
     read_back = added.select(*refused.columns, "job_id", "application_id", "app_status")
     return read_back.unionByName(refused, allowMissingColumns=True)

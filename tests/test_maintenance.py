@@ -52,6 +52,16 @@ def test_appending_keeps_stored_rows_and_adds_nothing_the_second_time(spark, odd
         assert given[name].exceptAll(table).isEmpty()
 
 
+def test_an_orphan_that_points_at_the_next_job_id_is_not_taken_for_the_new_application(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        jobs=[{"id": 4, "external_key": "other"}],
+        applications=[{"id": 8, "job_id": 5, "app_status": "rejected"}],
+        new_applications=[{"entry_id": 1, "company": "Acme", "role": "Chef", "source": "s", "app_status": "Waiting"}],
+    )
+    assert tuples(store.append_applications(spark, data_dir)) == [(1, "acme::chef", "added", 5, 9, "Waiting")]
+
+
 def test_applying_changes_twice_alters_only_statuses(spark, odd_dir, tmp_path):
     for _ in range(2):
         assert_matches_sql(store.apply_status_changes(spark, odd_dir, str(tmp_path)), "apply_status_changes", odd_dir)

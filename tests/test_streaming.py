@@ -43,6 +43,8 @@ class Deliveries:
         self.data_dir = str(folder)
         self._rows = {name: Random(7).sample(tables[name], len(tables[name])) for name in streamed}
         add_file(folder, "jobs", tables["jobs"])
+        for name in streamed:
+            (folder / f"{name}.parquet").mkdir()
 
     def deliver(self, *parts: int) -> None:
         for part in parts:
@@ -90,6 +92,15 @@ def test_crashes_just_before_and_just_after_a_commit_lose_and_double_nothing(spa
     assert_matches_sql(run(), name, source.data_dir)
 
 
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_starting_before_the_first_file_has_arrived(spark, tmp_path, name):
+    source = Deliveries(tmp_path / "in", STREAMED_TABLES[name])
+    before = JOBS[name](spark, source.data_dir, str(tmp_path / "out"))
+    assert before.isEmpty() == (name != "stream_company_funnel")
+    source.deliver(0)
+    assert_matches_sql(JOBS[name](spark, source.data_dir, str(tmp_path / "out")), name, source.data_dir)
+
+
 def test_tables_without_their_checkpoint_are_not_continued(spark, odd_dir, tmp_path):
     with Tables(spark, tmp_path).update() as update:
         update.properties["last_batch"] = 3
