@@ -5,7 +5,7 @@ Stored text is compared exactly, so case and spacing matter and stray statuses s
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirefunnel.functions.dates import (
@@ -60,7 +60,7 @@ def _actioned(frame: DataFrame) -> DataFrame:
 def _largest_groups(frame: DataFrame, key: str, count: int, *figures: Column) -> DataFrame:
     """Ties go to the group that was tracked first."""
     groups = frame.groupBy(key).agg(_app_count(), *figures, F.min("job_id").alias("first_job_id"))
-    return top_ranked(groups, [F.desc("app_count"), "first_job_id"], count).drop("first_job_id")
+    return top_ranked(groups, [-F.col("app_count"), "first_job_id"], count).drop("first_job_id")
 
 
 def analysis_frame(frame: DataFrame) -> DataFrame:
@@ -229,10 +229,10 @@ def outreach_effect(applications: DataFrame) -> DataFrame:
         .otherwise("contacted")
     )
     submitted = applications.where(F.col("app_status").isin(*SUBMITTED_STATUSES))
-    three_groups = submitted.groupBy(outreach.alias("outreach")).agg(*response_counts("app_status"))
+    groups = submitted.groupBy(outreach.alias("outreach")).agg(*response_counts("app_status"))
     rate = F.col("positive") / F.col("submitted")
-    base_rate = F.max(F.when(F.col("outreach") == "none", rate)).over(Window.partitionBy())
-    return three_groups.select("*", response_rate(), F.try_divide(rate, base_rate).alias("lift"))
+    base_rate = groups.agg(F.max(F.when(F.col("outreach") == "none", rate))).scalar()
+    return groups.select("*", response_rate(), F.try_divide(rate, base_rate).alias("lift"))
 
 
 def funnel_summary(frame: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def monthly_cadence(jobs: DataFrame) -> DataFrame:
 
 def most_tracked(jobs: DataFrame, label: Column, count: int = 10) -> DataFrame:
     """The labels with most jobs. Ties go to the one that was tracked first."""
-    return top_ranked(jobs_per_label(jobs, label), [F.desc("job_count"), "first_job_id"], count)
+    return top_ranked(jobs_per_label(jobs, label), [-F.col("job_count"), "first_job_id"], count)
 
 
 def screen_pending_roles(jobs: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
@@ -97,14 +97,15 @@ def recommended_queue(screened_jobs: DataFrame) -> DataFrame:
 
 def recent_roles(jobs: DataFrame, count: int = 10) -> DataFrame:
     """The latest dated jobs, future dates included, with public fields only."""
-    return top_ranked(jobs.where(F.isnotnull("date_found")), [F.desc("date_found"), "id"], count).select(
-        "rank_no",
+    dated = jobs.where(F.isnotnull("date_found")).select(
+        "id",
         "date_found",
         "company",
         "role",
         public_location("location").alias("location"),
         status_or_unknown("normalized_status").alias("status"),
     )
+    return top_ranked(dated, [-F.unix_date("date_found"), "id"], count).drop("id")
 
 
 def overdue_followups(jobs: DataFrame, as_of: datetime, days: int = FOLLOW_UP_DAYS) -> DataFrame:
@@ -116,7 +117,7 @@ def overdue_followups(jobs: DataFrame, as_of: datetime, days: int = FOLLOW_UP_DA
 
 def needs_attention(jobs: DataFrame, as_of: datetime, count: int = 10) -> DataFrame:
     """The oldest of :func:`overdue_followups`."""
-    oldest = top_ranked(overdue_followups(jobs, as_of), [F.desc("age_days"), "job_id"], count)
+    oldest = top_ranked(overdue_followups(jobs, as_of), ["date_found", "job_id"], count)
     return oldest.select("rank_no", "company", "role", "age_days")
 
 

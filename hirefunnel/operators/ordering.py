@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -13,24 +14,26 @@ from hirefunnel.settings import HOT_GROUP_ROWS
 from hirefunnel.storage.scratch import materialize
 
 
-def top_ranked(rows: DataFrame, order: Sequence[Column | str], count: int, name: str = "rank_no") -> DataFrame:
-    """The first ``count`` rows in the order, numbered from 1. No task passes on more than that many."""
-    top = rows.orderBy(*order).limit(count)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
+def top_ranked(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows in ascending order, with ``rank_no`` from 1. No task passes on more than that many."""
+    top = rows.select(F.struct(*order).alias("key"), F.struct(*rows.columns).alias("row")).orderBy("key").limit(count)
+    listed = top.agg(F.sort_array(F.collect_list(F.struct("key", "row")))["row"].alias("rows"))
+    return listed.select(F.posexplode("rows")).select((F.col("pos") + 1).alias("rank_no"), "col.*")
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Add gapless numbers in a unique order.
 
-    Each slice of the sorted table counts for itself and is then shifted by the sizes of the slices
-    before it. The table of shifts has one row per shuffle partition, so it is safe to broadcast.
+    Each slice of the sorted table counts for itself and is then shifted by the sizes of the slices before
+    it. There is one size per shuffle partition, so they are safe to fetch and to broadcast.
     """
     sliced = _sorted_slices(rows, order)
     sizes = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
-    last_number = F.sum("size").over(Window.orderBy("_slice")) + (start - 1)
-    shifts = sizes.select("_slice", (last_number - F.col("last_place")).alias("_shift"))
-    number = F.col("_place") + F.col("_shift")
-    return sliced.join(F.broadcast(shifts), "_slice").select(number.alias(name), *rows.columns)
+    slices = sizes.toArrow().sort_by("_slice")
+    last_numbers = slices["size"].to_numpy().cumsum() + (start - 1)
+    shifts = pa.table({"_slice": slices["_slice"], "_shift": last_numbers - slices["last_place"].to_numpy()})
+    shifted = sliced.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_slice")
+    return shifted.select((F.col("_place") + F.col("_shift")).alias(name), *rows.columns)
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -11,19 +11,16 @@ from hirefunnel.functions.text import null_to_empty
 
 
 def chart_series(jobs: DataFrame) -> DataFrame:
-    """One row per bar. Bars are numbered after counting, so the windows see no more than a chart shows."""
-
-    def every_bar(counts: DataFrame, order: str) -> DataFrame:
-        return counts.withColumn("rank_no", F.row_number().over(Window.orderBy(order)))
-
+    """One row per bar. Bars are numbered after counting, so the window sees no more than a chart shows."""
     charts = {
-        "status": every_bar(openings.status_counts(jobs), "first_job_id"),
-        "month": every_bar(openings.monthly_cadence(jobs), "label"),
-        "company": openings.most_tracked(jobs, null_to_empty("company")),
-        "location": openings.most_tracked(jobs, public_location("location")),
+        "status": (openings.status_counts(jobs), F.col("first_job_id")),
+        "month": (openings.monthly_cadence(jobs), F.lit(0)),
+        "company": (openings.most_tracked(jobs, null_to_empty("company")), F.col("rank_no")),
+        "location": (openings.most_tracked(jobs, public_location("location")), F.col("rank_no")),
     }
     series = [
-        bars.select(F.lit(name).alias("chart"), F.col("rank_no").alias("bar_no"), "label", "job_count")
-        for name, bars in charts.items()
+        bars.select(F.lit(name).alias("chart"), precedence.alias("precedence"), "label", "job_count")
+        for name, (bars, precedence) in charts.items()
     ]
-    return reduce(DataFrame.unionByName, series)
+    bar_no = F.row_number().over(Window.partitionBy("chart").orderBy("precedence", "label"))
+    return reduce(DataFrame.unionByName, series).select("chart", bar_no.alias("bar_no"), "label", "job_count")

@@ -19,11 +19,8 @@ def _names_nothing() -> Column:
 
 def drop_reason() -> Column:
     """Why :func:`parse` leaves a raw row out; null for the rows it keeps."""
-    return (
-        F.when(is_header(), "header")
-        .when(is_blank(F.concat_ws("", *SHEET_CELLS)), "blank")
-        .when(_names_nothing(), "no_identity")
-    )
+    nameless = F.when(is_blank(F.concat_ws("", *SHEET_CELLS)), "blank").otherwise("no_identity")
+    return F.when(is_header(), "header").when(_names_nothing(), nameless)
 
 
 def parse(sheet_rows: DataFrame) -> DataFrame:

@@ -65,6 +65,7 @@ def test_top_lists_do_not_sort_the_table(spark, odd_dir, plan_of, name):
     plan = plan_of(JOBS[name](spark, odd_dir))
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan
+    assert "jd_url" not in plan
 
 
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, plan_of):

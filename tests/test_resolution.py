@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirefunnel.operators.resolution import resolve
+from hirefunnel.plans import merging
 from hirefunnel.settings import HOT_GROUP_ROWS
-from tests.support import configured
+from tests.support import AS_IF_LARGE, configured, tuples
 
 # Limits under which no company, the larger companies, or all of them count as hot.
 STRATEGIES = {"replay": 10**6, "mixed": 9, "spans": 0}
@@ -85,3 +86,13 @@ def test_filtering_the_result_does_not_hide_earlier_rows_from_the_rule(spark):
     rows = resolved(spark, [("Acme", "Analyst", "Seattle"), ("Acme", "Analyst", "Chicago")], "replay")
     later = rows.where(F.col("position") == 1)
     assert later.agg(F.min("entity_key")).first()[0] == "acme::analyst::seattle"
+
+
+@pytest.mark.parametrize("strategy", ["replay", "mixed"])
+def test_losing_every_shuffle_output_only_repeats_work(spark, odd_dir, strategy):
+    with configured(spark, {**AS_IF_LARGE, HOT_GROUP_ROWS.key: str(STRATEGIES[strategy])}):
+        records = merging.merge_sources(spark, odd_dir)
+        first = tuples(records)
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert tuples(records) == first
