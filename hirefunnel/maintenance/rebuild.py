@@ -29,13 +29,13 @@ def rebuild(
     records: DataFrame,
     as_of: datetime,
     side_tables: Mapping[str, DataFrame] | None = None,
-    on_written: Callable[[str], None] | None = None,
+    after_jobs: Callable[[], None] | None = None,
 ) -> None:
     """Replace jobs, applications and skills together. Ids count from 1 in order of first appearance.
 
     Every record gives one job and one application with the same id; no source lists skills.
-    ``side_tables`` are replaced in the same update. ``on_written`` is told the name of each table as it is
-    finished, before any becomes current.
+    ``side_tables`` are replaced in the same update. ``after_jobs`` is called once the jobs are written and
+    before the other tables are, which is where a recovery drill stops the run.
     """
     rows = numbered(with_job_columns(records, as_of), ["first_seen"], "id")
     as_application = {
@@ -44,14 +44,13 @@ def rebuild(
         "app_status": F.col("normalized_status"),
         "source_status": F.col("raw_status"),
     }
-    tables = {
-        "jobs": conform(rows, JOBS),
+    other_tables = {
         "applications": conform(rows.withColumns(as_application), APPLICATIONS),
         "skills": empty_table(store.spark, SKILLS),
         **(side_tables or {}),
     }
     with store.update() as update:
-        for name, table in tables.items():
-            update.replace(name, table)
-            if on_written:
-                on_written(name)
+        update.replace("jobs", conform(rows, JOBS))
+        if after_jobs:
+            after_jobs()
+        update.replace_all(other_tables)

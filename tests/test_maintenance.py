@@ -28,6 +28,15 @@ def test_a_late_file_undoes_an_earlier_entity_and_touches_nothing_else(spark, tm
     assert state["observations"].count() == 3
 
 
+def test_the_restart_drill_really_stops_between_the_two_tables(spark, tmp_path):
+    late = sheet({"company": "Dune"}, file_id=2, uploaded_at=moment("2026-08-02"))
+    data_dir = write_tables(tmp_path / "in", sheet_rows=sheet({"company": "Acme"}) + late)
+    seen = refresh.refresh_restart(spark, data_dir, str(tmp_path / "out"))
+    assert tuples(seen) == [(1, "unknown", 1, 1), (2, "unknown", 1, 1), (3, "unknown", 2, 2)]
+    written = sorted(sorted(table.name for table in run.iterdir()) for run in (tmp_path / "out/data").iterdir())
+    assert written == [["applications", "jobs", "skills"]] * 2 + [["jobs"]]
+
+
 def test_upserting_twice_changes_nothing(spark, odd_dir, tmp_path):
     refresh.upsert_jobs(spark, odd_dir, str(tmp_path))
     once = Tables(spark, tmp_path)["jobs"]

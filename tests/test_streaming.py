@@ -8,6 +8,7 @@ from time import monotonic, sleep
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hirefunnel import cli
 from hirefunnel.plans import streams
 from hirefunnel.schemas import SOURCE_TABLES
 from hirefunnel.storage.paths import SharedPath
@@ -101,6 +102,14 @@ def test_starting_before_the_first_file_has_arrived(spark, tmp_path, name):
     assert_matches_sql(JOBS[name](spark, source.data_dir, str(tmp_path / "out")), name, source.data_dir)
 
 
+def test_the_command_line_sets_the_batch_size(spark, tmp_path):
+    for change_id in range(3):
+        add_file(tmp_path, "status_changes", [change(change_id, "applied", "2026-03-01")])
+    output = tmp_path / "out"
+    cli.main(["stream_current_status", f"--data-dir={tmp_path}", f"--output-dir={output}", "--files-per-batch=1"])
+    assert Tables(spark, output).properties == {"last_batch": 2}
+
+
 def test_tables_without_their_checkpoint_are_not_continued(spark, odd_dir, tmp_path):
     with Tables(spark, tmp_path).update() as update:
         update.properties["last_batch"] = 3
