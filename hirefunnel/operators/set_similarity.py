@@ -3,9 +3,9 @@
 Two sets of known sizes reach the threshold only if they share a known number of words. Every set emits
 *signatures* of which any similar set must have one too, and sets meet in an equi-join on group and signature:
 
-* If neither set may have more than one word of its own, the signature is both sizes and the shared words:
-  the whole set, or the set with one word left out. Every pair that meets is then a result, so the work is
-  proportional to the output. At a threshold of 0.8 this covers all pairs of up to nine words.
+* If neither set may have more than two words of its own, the signature is both sizes and the shared words:
+  the set with its own words left out, in every possible way. Every pair that meets is then a result, so the
+  work is proportional to the output. At a threshold of 0.8 this covers all pairs of up to fourteen words.
 * For the other pairs a set emits its rarest words, one more than it may have of its own (the prefix filter
   of Chaudhuri, Ganti and Kaushik, 2006). Pairs that meet on such a word are verified.
 """
@@ -65,7 +65,7 @@ def _pairings(threshold: Fraction, *, by_subset: bool) -> Column:
         )
 
     pairings = F.transform(F.sequence(F.ceil(size * above / below), F.floor(size * below / above)), pairing)
-    return F.filter(pairings, lambda sizes: (sizes["larger"] - sizes["overlap"] <= 1) == by_subset)
+    return F.filter(pairings, lambda sizes: (sizes["larger"] - sizes["overlap"] <= 2) == by_subset)
 
 
 def _signed(rows: DataFrame, signature: Column, takes_side: Callable[[str], Column]) -> DataFrame:
@@ -75,10 +75,15 @@ def _signed(rows: DataFrame, signature: Column, takes_side: Callable[[str], Colu
 
 
 def _subset_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    one_left_out = F.transform("words", lambda word: F.array_remove("words", word))
-    subsets = F.when(F.col("size") == F.col("overlap"), F.array("words")).otherwise(one_left_out)
-    rows = sets.select("*", F.inline(_pairings(threshold, by_subset=True))).withColumn("shared", F.explode(subsets))
-    return _signed(rows, F.xxhash64("smaller", "larger", "shared"), lambda side: F.col(side) == F.col("size"))
+    own_words, nothing = F.col("size") - F.col("overlap"), F.array(F.lit(None))
+    later_words = F.filter("words", lambda word: word > F.col("first_out"))
+    rows = (
+        sets.select("*", F.inline(_pairings(threshold, by_subset=True)))
+        .withColumn("first_out", F.explode(F.when(own_words >= 1, F.col("words")).otherwise(nothing)))
+        .withColumn("second_out", F.explode(F.when(own_words == 2, later_words).otherwise(nothing)))
+    )
+    shared = F.array_except("words", F.array("first_out", "second_out"))
+    return _signed(rows, F.xxhash64("smaller", "larger", shared), lambda side: F.col(side) == F.col("size"))
 
 
 def _rare_word_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
