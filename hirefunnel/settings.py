@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-# Jobs never read the wall clock, so that a run can be repeated. This is the report time they use
+# Batch jobs never read the wall clock, so that a run can be repeated. This is the report time they use
 # when none is passed; the command line passes the current time.
 DEFAULT_AS_OF = datetime(2026, 9, 1, 2, tzinfo=UTC)
 
