@@ -17,11 +17,21 @@ _FURNITURE_WORDS = frozenset(
 )
 _CONTENT_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Letters after digits give away a generated name, in which words occur only by chance.
+_GENERATED_NAME = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*+")
+
+# Headings that introduce furniture, in English, German, French and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"[\d\W]*(?:(?:reader )?comments?|replies|responses|leave a (?:comment|reply)|related(?: articles| posts| stories)?"
+    r"|advertisement|kommentare|anzeige|commentaires|publicité|comentarios|publicidad)[\d\W]*",
+    re.IGNORECASE,
+)
 
 # Elements that divide a page into areas; and open elements that the start of another one ends.
 _CONTAINERS = frozenset("article body center div form main section td".split())
 _IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_HEADINGS = _SUBHEADINGS | {"h1"}
 
 
 @dataclass(slots=True)
@@ -31,7 +41,11 @@ class Line:
     text: str
     weight: int
     area: int
-    is_headline: bool
+    block: str
+
+    @property
+    def is_headline(self) -> bool:
+        return self.block == "h1"
 
 
 @dataclass(slots=True)
@@ -42,7 +56,7 @@ class _Element:
     in_article: bool
     first_line: int
     is_furniture: bool = False
-    is_anonymous: bool = False
+    is_named: bool = False
 
 
 def page_lines(html: str) -> list[Line]:
@@ -66,6 +80,7 @@ class _Reader:
         self.link_length = 0
         self.areas: dict[tuple, int] = {}
         self.furniture: list[tuple[str, int, int]] = []
+        self.lone_lines: list[tuple[Line, int, bool]] = []
 
     def add_text(self, text: str) -> None:
         self.pieces.append(text)
@@ -80,15 +95,15 @@ class _Reader:
         if name in VOID or written == "/" or written.endswith((" /", '"/', "'/")):
             return
         parent, given = self.stack[-1], attributes(written) if written else {}
-        is_furniture = _is_furniture(name, given, parent.in_article or self.open["main"] > 0)
+        is_comment = name == "article" and parent.in_article
+        is_furniture = is_comment or _is_furniture(name, given, parent.in_article or self.open["main"] > 0)
         if is_furniture:
             self._end_line()
         block, in_article = name if name in BLOCKS else parent.block, parent.in_article or name == "article"
-        element = _Element(name, block, parent.area, in_article, len(self.lines), is_furniture)
+        element = _Element(name, block, parent.area, in_article, len(self.lines), is_furniture, bool(given))
         if name in _CONTAINERS and not parent.in_article:
             look = given.get("class") or ("" if name == "section" else len(self.areas))
             element.area = self.areas.setdefault((parent.area, name, look), len(self.areas) + 1)
-            element.is_anonymous = name in ("div", "td") and not given and parent.name not in ("", "body")
         self.stack.append(element)
         self.open[name] += 1
 
@@ -104,6 +119,7 @@ class _Reader:
         self._end_line()
         while len(self.stack) > 1:
             self._close_innermost()
+        self._adopt_lone_lines()
         weights = [0, *accumulate(line.weight for line in self.lines)]
         headlines = [0, *accumulate(line.is_headline for line in self.lines)]
         nesting = [0] * len(weights)
@@ -116,22 +132,33 @@ class _Reader:
 
     def _close_innermost(self) -> str:
         element = self.stack[-1]
+        lines = self.lines[element.first_line : element.first_line + 2]
+        if element.name in _SUBHEADINGS and lines and _FURNITURE_HEADING.fullmatch(lines[0].text):
+            section = self.stack[-2]
+            section.is_furniture |= section.name in ("div", "section") and section.first_line == element.first_line
         if element.is_furniture:
             self._end_line()
             self.furniture.append((element.name, element.first_line, len(self.lines)))
         self.stack.pop()
         self.open[element.name] -= 1
-        # A bare container around a single line is just a paragraph of its parent.
-        if element.is_anonymous and len(self.lines) == element.first_line + 1:
-            self.lines[-1].area = self.stack[-1].area
+        if element.name in ("div", "td") and len(lines) == 1 and self.stack[-1].name not in ("", "html", "body"):
+            self.lone_lines.append((lines[0], self.stack[-1].area, element.is_named))
         return element.name
 
+    def _adopt_lone_lines(self) -> None:
+        """A container around one line is a paragraph of its parent, unless its name sets it apart from real ones."""
+        lone = {id(line) for line, *_ in self.lone_lines}
+        with_paragraphs = {line.area for line in self.lines if line.block == "p" and id(line) not in lone}
+        for line, parent_area, is_named in self.lone_lines:
+            if not is_named or with_paragraphs.isdisjoint((line.area, parent_area)):
+                line.area = parent_area
+
     def _end_line(self) -> None:
         if self.pieces and (text := collapse_space("".join(self.pieces))):
             element = self.stack[-1]
             is_links = 2 * self.link_length > len(text) and element.block not in _HEADINGS
             weight = 0 if is_links and not (element.in_article and element.block == "p") else len(text)
-            self.lines.append(Line(text, weight, element.area, self.open["h1"] > 0))
+            self.lines.append(Line(text, weight, element.area, element.block))
         self.pieces, self.link_length = [], 0
 
 
@@ -143,6 +170,7 @@ def _is_furniture(name: str, given: dict[str, str], in_content: bool) -> bool:
         return True
     if name in ("html", "body", "main"):
         return False
-    words = {word.lower() for key in ("class", "id", "role") for word in _NAME_WORD.findall(given.get(key, ""))}
+    names = _GENERATED_NAME.sub("", " ".join(given.get(key, "") for key in ("class", "id", "role")))
+    words = set(map(str.lower, _NAME_WORD.findall(names)))
     is_page_header = (name == "header" or "header" in words) and not in_content and words.isdisjoint(_CONTENT_WORDS)
     return is_page_header or not words.isdisjoint(_FURNITURE_WORDS)

@@ -11,20 +11,27 @@ BODY = f"<h1>Title</h1><p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
 ARTICLE = f"Title {ONE} Yes. {TWO}"
 
 PAGES = {
-    "semantic tags": f"""<html><head><title>{NOISE}</title><style>p {{ }}</style><script>a = "</p>{NOISE}"</script></head>
+    "semantic tags": f"""<html><head><title>{NOISE}</title><style>p {{ }}</style>
+        <script>a = "</p>{NOISE}"</script></head>
         <body><header><h1>Site</h1>{NOISE}</header><nav><ul>{MENU}</ul></nav><!-- <p>{NOISE}</p> -->
         <main><article>{BODY}<footer>{NOISE}</footer></article><aside><p>{NOISE}</p></aside></main>
         <form><p>{NOISE}<textarea>{NOISE}</textarea></form><footer><p>{NOISE}</p></footer>""",
     "named containers": f"""<div id=cookieNotice>{NOISE}</div><div class="content">{BODY}</div>
         <div class="side-bar"><p>{NOISE}</div><div id="comments">{f"<div><p>{NOISE}</p></div>" * 9}</div>""",
     "nameless containers": f"""<body><div><ul>{MENU}</ul></div><div>We use biscuits.</div><div><div>{BODY}</div>
-        <div><h3>More</h3><p>{NOISE}</p></div></div><div><div><b>Kim</b><p>{NOISE}</p></div></div><div>(c) 2026</div>""",
+        <div><h3>More</h3><p>{NOISE}</p></div></div><div><div><b>Kim</b><p>{NOISE}</p></div></div>
+        <div>(c) 2026</div>""",
     "layout table": f"<table><tr><td><ul>{MENU}</ul><td><h1>Title</h1>{ONE}<br>Yes.<br><br>{TWO}<td>Buy now</table>",
     "interruptions": f"""<div class=x><h1>Title</h1><p>{ONE}</p><div class="ad-slot">{NOISE}</div><ul>{MENU}</ul>
         <p>Yes.<p hidden>{NOISE}<p>{TWO}</div>""",
-    "headline apart": f"<div class=a><h1>Title</h1></div><div class=b><p>{ONE}<p>Yes.<p>{TWO}</div><div class=c>Bye</div>",
-    "twin sections": f"<div><div class=s><h1>Title</h1><p>{ONE}</div><div class=s>Yes.</div><div class=s>{TWO}</div></div>",
-    "bare paragraphs": f"<div id=x><h1>Title</h1><div>{ONE}</div><div>Yes.</div><div>{TWO}</div></div><div id=y>Bye</div>",
+    "headline apart": f"""<div class=a><h1>Title</h1></div><div class=b><p>{ONE}<p>Yes.<p>{TWO}</div>
+        <div class=c>Bye</div>""",
+    "twin sections": f"""<div><div class=s><h1>Title</h1><p>{ONE}</div><div class=s>Yes.</div>
+        <div class=s>{TWO}</div></div>""",
+    "bare paragraphs": f"""<div id=x><h1>Title</h1><div>{ONE}</div><div>Yes.</div><div>{TWO}</div></div>
+        <div id=y>Bye</div>""",
+    "generated names": f"<div class=f3ad9><h1>Title</h1><div class=k>{ONE}</div><div class=m>Yes.</div>{TWO}</div>Bye",
+    "inner comments": f"<article>{BODY}<div><h3>2 Comments</h3>{NOISE}</div><article>{NOISE}</article></article>",
     "misleading wrappers": f'<body class="has-sidebar"><form><div class="with-ads">{BODY}</div></form>',
 }
 

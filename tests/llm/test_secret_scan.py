@@ -16,7 +16,8 @@ BASE = {
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]+", 0, 32),
 }
-PIECES = ["token", "API_KEY", "Password", "=", ": ", '"', " ", "abc", "AKIA", "Z9Z9Z9", "0123456789abcdef", "🙂", "ſecret"]
+PIECES = ["token", "API_KEY", "Password", "=", ": ", '"', " ", "abc", "AKIA", "Z9Z9Z9", "0123456789abcdef"]
+PIECES += ["🙂", "ſecret"]
 FINDINGS = "before string, value string, after string, is_secret boolean"
 
 

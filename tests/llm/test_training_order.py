@@ -50,7 +50,8 @@ def test_shards_have_a_fixed_stride_and_reading_resumes_at_any_slot(spark, writt
 
     rest = b"".join(shards)[333 * layout.stride :]
     assert b"".join(run.tobytes() for _, run in layout.read(f"file:{folder}", start=333)) == rest
-    assert b"".join(row.tokens for row in read_training_order(spark, str(folder), 333).orderBy("slot").collect()) == rest
+    resumed = read_training_order(spark, str(folder), start=333).orderBy("slot").collect()
+    assert b"".join(row.tokens for row in resumed) == rest
 
 
 def test_a_second_run_gives_the_same_bytes_and_never_overwrites(spark, tokenizer, written, tmp_path):

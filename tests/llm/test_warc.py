@@ -47,7 +47,7 @@ def test_derivatives_are_linked_to_their_source_and_survive_being_written(spark,
         ("metadata", "<urn:test:long>"),
         ("conversion", "<urn:test:long>"),
     ]
-    assert [heads[0]["WARC-Concurrent-To"], heads[1]["WARC-Concurrent-To"]] == [h["WARC-Record-ID"] for h in heads[1::-1]]
+    assert [head["WARC-Concurrent-To"] for head in heads[:2]] == [head["WARC-Record-ID"] for head in heads[1::-1]]
     assert len({head["WARC-Record-ID"] for head in heads}) == 5 and "WARC-Concurrent-To" not in heads[2]
     assert [head["WARC-Block-Digest"] for head in heads] == [f"sha256:{hashlib.sha256(b).hexdigest()}" for b in blocks]
     assert heads[1]["WARC-Source-Payload-Digest"] == "sha1:AS2DECLARED"
