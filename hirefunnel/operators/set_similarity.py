@@ -1,24 +1,33 @@
 """An exact Jaccard self-join on word sets that never compares all pairs of a group.
 
-Two sets of known sizes reach the threshold only if they share a known number of words. Every set emits
-*signatures* of which any similar set must have one too, and sets meet in an equi-join on group and signature:
+Two sets of known sizes reach the threshold only if they differ in at most a known number of words. Every set emits
+*signatures* of which any similar set must have one too. Only ids meet on them; words are fetched for verification.
 
 * If neither set may have more than two words of its own, the signature is both sizes and the shared words:
   the set with its own words left out, in every possible way. Every pair that meets is then a result, so the
   work is proportional to the output. At a threshold of 0.8 this covers all pairs of up to fourteen words.
-* For the other pairs a set emits its rarest words, one more than it may have of its own (the prefix filter
-  of Chaudhuri, Ganti and Kaushik, 2006). Pairs that meet on such a word are verified.
+* For the other pairs, words are dealt by hash into sections of six parts. In some section the two sets differ in
+  at most four words, and so agree in at least two whole parts (Arasu, Ganti and Kaushik, 2006). They also share one
+  of their few rarest words (Chaudhuri, Ganti and Kaushik, 2006). A signature demands both, so that neither a small
+  vocabulary nor a long common phrase makes sets meet.
 """
 
-from collections.abc import Callable
 from fractions import Fraction
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirefunnel.operators.joins import lookup
+from hirefunnel.operators.pairs import meeting_pairs
 from hirefunnel.storage.scratch import materialize
 
+_PARTS, _MOST_DIFFERING_PARTS = range(6), 4
+
+# Sets that need more sections, from about 180 words on, meet on a rare word alone. That is as exact, and keeps the
+# number of signatures linear in the size of a set.
+_MOST_SECTIONS = 8
+
 
 def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs of a group with a similarity of at least the threshold.
@@ -26,33 +35,38 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ``sets`` has one row per ``group`` and ``item``, with its distinct ``words`` sorted. Sets without a group
     or without words match nothing. The result has ``group``, ``item_a`` before ``item_b``, and ``similarity``.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
-    stored = materialize(sets.select("group", "item", "words", F.size("words").alias("size")), "word-sets")
-    usable = stored.where(F.isnotnull("group") & (F.col("size") > 0))
-    signatures = _subset_signatures(usable, threshold).unionByName(_rare_word_signatures(usable, threshold))
-    signed = materialize(signatures, "signatures")
-
-    def side(name: str) -> DataFrame:
-        return signed.where(f"as_{name}").select("signature", "group", F.struct("size", "item", "words").alias(name))
-
     shared = F.size(F.array_intersect("smaller.words", "larger.words"))
     either = F.col("smaller.size") + F.col("larger.size") - shared
+    is_similar = shared * threshold.denominator >= either * threshold.numerator
     return (
-        side("smaller")
-        .join(side("larger"), ["signature", "group"])
-        .where(F.struct("smaller.size", "smaller.item") < F.struct("larger.size", "larger.item"))
-        .where(shared * threshold.denominator >= either * threshold.numerator)
+        candidate_pairs(sets, threshold)
+        .where((F.col("smaller.group") == F.col("larger.group")) & is_similar)
         .select(
-            "group",
+            "smaller.group",
             F.least("smaller.item", "larger.item").alias("item_a"),
             F.greatest("smaller.item", "larger.item").alias("item_b"),
             (shared / either).alias("similarity"),
         )
-        .distinct()
     )
 
 
+def candidate_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that meet on a signature, each pair once as ``smaller`` and ``larger``.
+
+    Signatures are hashes. A collision only adds a pair that verification removes.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
+    sized = sets.select("group", "item", "words", F.size("words").alias("size"))
+    stored = materialize(sized.withColumn("id", F.monotonically_increasing_id()), "word-sets")
+    usable = stored.where(F.isnotnull("group") & (F.col("size") > 0))
+    signed = _subset_signatures(usable, threshold).union(_section_signatures(usable, threshold))
+    pairs = meeting_pairs(signed).distinct()
+    for side, name in {"left": "smaller", "right": "larger"}.items():
+        pairs = lookup(pairs, usable.select(F.col("id").alias(side), F.struct(*sized.columns).alias(name)), side)
+    return pairs.where(F.struct("smaller.size", "smaller.item") < F.struct("larger.size", "larger.item"))
+
+
 def _pairings(threshold: Fraction, *, by_subset: bool) -> Column:
     """For each size that a similar set can have: both sizes, and the ``overlap`` that the two need."""
     above, below, size = threshold.numerator, threshold.denominator, F.col("size")
@@ -68,12 +82,6 @@ def _pairings(threshold: Fraction, *, by_subset: bool) -> Column:
     return F.filter(pairings, lambda sizes: (sizes["larger"] - sizes["overlap"] <= 2) == by_subset)
 
 
-def _signed(rows: DataFrame, signature: Column, takes_side: Callable[[str], Column]) -> DataFrame:
-    """Signatures are hashes. A collision only adds a pair that verification removes."""
-    sides = [takes_side(side).alias(f"as_{side}") for side in ("smaller", "larger")]
-    return rows.select("group", "item", "words", "size", signature.alias("signature"), *sides)
-
-
 def _subset_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     own_words, nothing = F.col("size") - F.col("overlap"), F.array(F.lit(None))
     later_words = F.filter("words", lambda word: word > F.col("first_out"))
@@ -82,26 +90,48 @@ def _subset_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("first_out", F.explode(F.when(own_words >= 1, F.col("words")).otherwise(nothing)))
         .withColumn("second_out", F.explode(F.when(own_words == 2, later_words).otherwise(nothing)))
     )
-    shared = F.array_except("words", F.array("first_out", "second_out"))
-    return _signed(rows, F.xxhash64("smaller", "larger", shared), lambda side: F.col(side) == F.col("size"))
+    signature = F.xxhash64("group", "smaller", "larger", F.array_except("words", F.array("first_out", "second_out")))
+    sides = [F.col(side) == F.col("size") for side in ("smaller", "larger")]
+    return rows.select("id", signature, *sides).toDF("id", "signature", "as_left", "as_right")
 
 
-def _rare_word_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _section_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     pairings = _pairings(threshold, by_subset=False)
-    words = sets.where(F.size(pairings) > 0).select("group", "item", "size", F.explode("words").alias("word"))
-    reordered = (
+    words = sets.where(F.size(pairings) > 0).select("id", "group", F.explode("words").alias("word"))
+    rarest_first = (
         lookup(words, words.groupBy("group", "word").count(), "group", "word")
-        .groupBy("group", "item", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words"))
+        .groupBy("id", "group")
+        .agg(F.sort_array(F.collect_list(F.struct("count", F.xxhash64("word").alias("word"))))["word"].alias("words"))
     )
 
-    def most_own_words(side: str) -> Column:
-        on_that_side = F.filter(pairings, lambda sizes: sizes[side] == F.col("size"))
-        return (F.col("size") - F.array_min(on_that_side["overlap"])).alias(side)
+    def part_hash(part: Column) -> Column:
+        wanted, count = F.col("section") * len(_PARTS) + part, F.col("sections") * len(_PARTS)
+        return F.xxhash64(F.filter("words", lambda word: F.pmod(word, count) == wanted))
 
-    ranked = (
-        reordered.select("*", most_own_words("smaller"), most_own_words("larger"))
-        .select("*", F.posexplode("words").alias("rarer_words", "word"))
-        .where(F.col("rarer_words") <= F.greatest("smaller", "larger"))
+    choices = [list(map(list, combinations(_PARTS, count))) for count in range(len(_PARTS) + 1)]
+    agreeing = F.transform("choice", lambda part: F.col("parts")[part])
+    signature = F.xxhash64("group", "sections", "section", "choice", "agreeing", "word")
+    return (
+        _divisions(sets, pairings)
+        .join(rarest_first, "id")
+        .withColumn("section", F.explode(F.sequence(F.lit(0), F.col("sections") - 1)))
+        .withColumn("parts", F.transform(F.lit(list(_PARTS)), part_hash))
+        .withColumn("choice", F.explode(F.get(F.lit(choices), "agreeing_parts")))
+        .withColumn("agreeing", F.xxhash64(agreeing))
+        .select("*", F.posexplode(F.slice("words", 1, F.greatest("own_left", "own_right") + 1)).alias("rarer", "word"))
+        .select("id", signature, *[F.col("rarer") <= F.col(own) for own in ("own_left", "own_right")])
+    )
+
+
+def _divisions(sets: DataFrame, pairings: Column) -> DataFrame:
+    """The ways in which a set is divided, and the most words that it may have of its own on either side of each."""
+    differences = F.col("smaller") + F.col("larger") - 2 * F.col("overlap")
+    sections = F.floor(differences / (_MOST_DIFFERING_PARTS + 1)) + 1
+    is_divided, own_words = sections <= _MOST_SECTIONS, (F.col("size") - F.col("overlap")).cast("int")
+    agreeing_parts = F.when(is_divided, len(_PARTS) - F.floor(differences / sections)).otherwise(0).cast("int")
+    return (
+        sets.select("id", "size", F.inline(pairings))
+        .groupBy("id", F.when(is_divided, sections).otherwise(1), agreeing_parts)
+        .agg(*[F.max(F.when(F.col(side) == F.col("size"), own_words)) for side in ("smaller", "larger")])
+        .toDF("id", "sections", "agreeing_parts", "own_left", "own_right")
     )
-    return _signed(ranked, F.xxhash64("word"), lambda side: F.col("rarer_words") <= F.col(side))

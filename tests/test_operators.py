@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
+from math import comb
 from random import Random
 from statistics import median
 
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from hirefunnel.operators.absorption import goal_chances
 from hirefunnel.operators.components import connected_components
 from hirefunnel.operators.ordering import OrderedGroups, has_hot_group, medians, numbered
-from hirefunnel.operators.set_similarity import similar_pairs
+from hirefunnel.operators.pairs import meeting_pairs
+from hirefunnel.operators.set_similarity import candidate_pairs, similar_pairs
 from hirefunnel.settings import DIRECT_CHAIN_TRANSITIONS, HOT_GROUP_ROWS, TASK_GRAPH_EDGES
 from tests.support import AS_IF_LARGE, assert_same_rows, configured, tuples
 
@@ -108,6 +110,24 @@ def test_similar_pairs_equal_comparing_all_pairs(spark, threshold):
     assert tuples(similar_pairs(rows, threshold)) == sorted(expected)
 
 
+@pytest.mark.parametrize(("phrase", "own", "vocabulary"), [(0, 20, 60), (18, 5, 3000)])
+def test_long_titles_of_one_company_meet_in_far_fewer_than_all_pairs(spark, phrase, own, vocabulary):
+    random = Random(6)
+    titles = [{*range(-phrase, 0), *random.sample(range(vocabulary), own)} for _ in range(2000)]
+    titles.append(titles[0] | {9001, 9002, 9003, 9004})
+    rows = [("g", str(number), sorted(map(str, words))) for number, words in enumerate(titles)]
+    sets = spark.createDataFrame(rows, "group string, item string, words array<string>")
+    candidates = tuples(candidate_pairs(sets, Fraction(4, 5)).select("smaller.item", "larger.item"))
+    assert ("0", "2000") in candidates and len(candidates) < comb(len(titles), 2) / 200
+
+
+def test_a_frequent_signature_is_cut_into_tiles_and_loses_no_pair(spark):
+    signed = spark.range(60).selectExpr("id", "greatest(id, 49) AS signature", "id < 30 AS as_left", "true AS as_right")
+    pairs = meeting_pairs(signed, tile_rows=7).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(pair[:2] for pair in pairs) == [(a, b) for a in range(30) for b in range(50) if a != b]
+    assert len({pair.task for pair in pairs}) > 4
+
+
 @pytest.mark.parametrize("direct_limit", [1000, 0])
 def test_goal_chances_follow_loops_and_stop_at_both_ends(spark, direct_limit):
     counts = {
