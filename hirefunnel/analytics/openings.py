@@ -77,11 +77,6 @@ def monthly_cadence(jobs: DataFrame) -> DataFrame:
     return jobs_per_label(jobs, month_label("date_found"))
 
 
-def most_tracked(jobs: DataFrame, label: Column, count: int = 10) -> DataFrame:
-    """The labels with most jobs. Ties go to the one that was tracked first."""
-    return top_ranked(jobs_per_label(jobs, label), [-F.col("job_count"), "first_job_id"], count)
-
-
 def screen_pending_roles(jobs: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
     """The screen's verdict on every job that is on the checklist."""
     verdict = screen.verdict("role", "location").alias("verdict")

@@ -3,7 +3,7 @@
 import inspect
 import json
 import logging
-from argparse import SUPPRESS, ArgumentParser
+from argparse import SUPPRESS, ArgumentParser, BooleanOptionalAction
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
@@ -23,6 +23,7 @@ _OPTIONS = {
     "output_dir": (str, "where to write; without it, nothing outlasts the run"),
     "as_of": (datetime.fromisoformat, "report time, UTC unless it has an offset (default: now)"),
     "cutoff": (datetime.fromisoformat, "upload time that ends the first load"),
+    "earlier_edition": (date.fromisoformat, "as a drill, first publish the openings found before this day"),
     "first_day": (date.fromisoformat, "first day to report"),
     "train_before": (date.fromisoformat, "first day that is held out from training"),
     "status": (str, "status that counts as waiting"),
@@ -50,7 +51,7 @@ def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
 
 
 def locate(spark: SparkSession, data_dir: str) -> Tables:
-    """Print where the current tables and exports of a location lie, and which folders are superseded."""
+    """Print where the current tables of a location lie, and which folders are superseded."""
     return Tables(spark, data_dir)
 
 
@@ -73,7 +74,10 @@ def _add_options(command: ArgumentParser, function: Callable) -> None:
     if "as_of" in parameters:
         command.set_defaults(as_of=datetime.now(UTC).replace(microsecond=0))
     if "withhold_private" in parameters:
-        command.add_argument("--withhold-private", action="store_true", help="leave out values that fail the audit")
+        explanation = f"leave out values that fail the audit (default: {parameters['withhold_private'].default})"
+        command.add_argument("--withhold-private", action=BooleanOptionalAction, default=SUPPRESS, help=explanation)
+    if "earlier_edition" in parameters:
+        command.set_defaults(earlier_edition=None)
     command.add_argument("--show", type=int, default=20, help="rows of the result to print (default: 20)")
     command.add_argument("--save", help="write the whole result to this new Parquet folder instead of printing")
     command.set_defaults(function=function)

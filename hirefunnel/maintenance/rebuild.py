@@ -11,6 +11,7 @@ from hirefunnel.functions.locations import remote_flag
 from hirefunnel.operators.ordering import numbered
 from hirefunnel.operators.resolution import with_match_keys
 from hirefunnel.schemas import APPLICATIONS, JOBS, SKILLS
+from hirefunnel.storage.scratch import materialize
 from hirefunnel.storage.tables import Tables, conform, empty_table
 
 
@@ -24,6 +25,11 @@ def with_job_columns(rows: DataFrame, as_of: datetime) -> DataFrame:
     return with_match_keys(rows).withColumns(derived).select(*rows.columns, *derived)
 
 
+def as_jobs(records: DataFrame, as_of: datetime) -> DataFrame:
+    """Merged records with all columns of a job but its id. The store's company and role are never null."""
+    return with_job_columns(records, as_of).fillna("", ["company", "role"])
+
+
 def rebuild(
     store: Tables,
     records: DataFrame,
@@ -37,7 +43,8 @@ def rebuild(
     ``side_tables`` are replaced in the same update. ``after_jobs`` is called once the jobs are written and
     before the other tables are, which is where a recovery drill stops the run.
     """
-    rows = numbered(with_job_columns(records, as_of), ["first_seen"], "id")
+    # A sort samples its input first, which would run the merge twice.
+    rows = numbered(materialize(as_jobs(records, as_of), "merged-records"), ["first_seen"], "id")
     as_application = {
         "job_id": F.col("id"),
         "date_applied": F.col("date_found"),

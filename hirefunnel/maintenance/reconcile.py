@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirefunnel.functions.funnel import status_or_unknown
-from hirefunnel.maintenance.rebuild import with_job_columns
+from hirefunnel.maintenance.rebuild import as_jobs
 from hirefunnel.operators.ordering import numbered
 from hirefunnel.operators.resolution import IDENTIFYING_FIELDS, with_match_keys
 from hirefunnel.operators.survivorship import merge_fields
@@ -51,7 +51,7 @@ def upsert(store: Tables, records: DataFrame, as_of: datetime) -> None:
     jobs = store["jobs"]
     values = [name for name in JOBS.names if name not in ("id", "external_key")]
     fresh = (
-        with_job_columns(records, as_of)
+        as_jobs(records, as_of)
         .groupBy("external_key")
         .agg(F.min_by(F.struct("first_seen", *values), "first_seen").alias("oldest"))
         .select("external_key", "oldest.*")

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from hirefunnel.analytics import applications as reports
 from hirefunnel.plans.locations import output_location, output_tables
+from hirefunnel.publishing.privacy import withhold_findings
 from hirefunnel.schemas import STORE_TABLES
 from hirefunnel.settings import DEFAULT_AS_OF
+from hirefunnel.storage.public import PublicFolder
 from hirefunnel.storage.scratch import materialize, scratch_scope
 from hirefunnel.storage.tables import Tables
 
@@ -142,17 +144,24 @@ def funnel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    withhold_private: bool = False,
 ) -> DataFrame:
     """Write the eight sections of the full analysis, and return what each covers.
 
     Jobs and applications are joined once for all of them. The outreach list names people and goes to
-    ``<output_dir>/private``; the other sections go to ``<output_dir>/public``.
+    ``<output_dir>/private``; the other sections go to ``<output_dir>/public``. With ``withhold_private``, every
+    value of a job that fails the privacy audit counts as empty.
     """
-    location = output_location(spark, output_dir)
-    public, private = Tables(spark, f"{location}/public"), Tables(spark, f"{location}/private")
-    with scratch_scope(), public.update() as publicly, private.update() as privately:
-        frame = materialize(analysis_frame(spark, data_dir).drop("week", "month"), "analysis-frame")
+    store, location = Tables(spark, data_dir), output_location(spark, output_dir)
+    public, private = PublicFolder(spark, f"{location}/public"), Tables(spark, f"{location}/private")
+    jobs, applications = store["jobs"], store["applications"]
+    with scratch_scope(), public.publication() as draft, private.update() as privately:
+        joined = reports.with_jobs(applications, withhold_findings(jobs, applications) if withhold_private else jobs)
+        frame = materialize(reports.analysis_frame(joined).drop("week", "month"), "analysis-frame")
         sections = {
             "status_share_actioned": reports.status_share_actioned(frame),
             "weekly_cadence": reports.weekly_cadence(frame),
@@ -162,9 +171,9 @@ def analysis_report(
             "stale_applications": reports.stale_applications(frame, as_of),
             "funnel_summary": reports.funnel_summary(frame),
         }
-        written = publicly.replace_all(sections)
-        written["outreach_list"] = privately.replace("outreach_list", reports.outreach_list(frame))
-    return _coverage(written)
+        draft.tables(sections)
+        outreach = privately.replace("outreach_list", reports.outreach_list(frame))
+    return _coverage({**{name: public.table(name) for name in sections}, "outreach_list": outreach})
 
 
 def insights_report(

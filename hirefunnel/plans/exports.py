@@ -1,29 +1,59 @@
-"""Jobs that publish the store without its private fields. Each export replaces its predecessor."""
+"""Jobs that publish the store without its private fields. Each report replaces its predecessor under a fixed name.
 
-from datetime import datetime
+With ``withhold_private``, every value that fails the privacy audit counts as empty.
+"""
+
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirefunnel.functions.screening import DEFAULT_SCREEN, Screen
-from hirefunnel.plans.locations import output_tables
-from hirefunnel.publishing import dashboard, privacy, site, summary
+from hirefunnel.plans.locations import public_folder
+from hirefunnel.publishing import dashboard, privacy, site
 from hirefunnel.settings import DEFAULT_AS_OF
 from hirefunnel.storage.scratch import scratch_scope
 from hirefunnel.storage.tables import Tables
 
+# Where the earlier edition of the site ends by default: the start of the last month before the report.
+DEFAULT_EARLIER_EDITION = date(2026, 8, 1)
 
-def _publisher(spark: SparkSession, data_dir: str, as_of: datetime, screen: Screen) -> site.Publisher:
-    tables = Tables(spark, data_dir)
-    return site.Publisher.of(tables, tables, as_of, screen)
+
+def publish_public_site(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    screen: Screen = DEFAULT_SCREEN,
+    earlier_edition: date | None = DEFAULT_EARLIER_EDITION,
+) -> DataFrame:
+    """Publish all five reports with private values withheld, and return every item that a visitor then finds.
+
+    With ``earlier_edition``, the openings found before that day are published first and then replaced, which shows
+    on real storage that nothing of an edition outlasts the next.
+    """
+    tables, public = Tables(spark, data_dir), public_folder(spark, output_dir)
+    with scratch_scope():
+        current = site.Publisher.of(tables, tables, as_of, screen, withhold_private=True)
+        earlier = [current.where(F.col("date_found") < earlier_edition)] if earlier_edition else []
+        for edition in [*earlier, current]:
+            with public.publication() as draft:
+                edition.write_daily_reports(draft)
+                edition.write_regions(draft)
+    return site.read_items(public)
 
 
 def export_queue_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, screen: Screen = DEFAULT_SCREEN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    screen: Screen = DEFAULT_SCREEN,
+    withhold_private: bool = False,
 ) -> DataFrame:
     """Write all recommended openings as CSV, sorted by company and role, and return them as read back."""
-    public = output_tables(spark, output_dir)
-    with public.update() as update:
-        site.write_queue(update, screen.apply(Tables(spark, data_dir)["jobs"]))
+    public = public_folder(spark, output_dir)
+    with scratch_scope(), public.publication() as draft:
+        site.write_queue(draft, site.public_jobs(Tables(spark, data_dir), screen, withhold_private))
     return site.read_queue(public)
 
 
@@ -33,11 +63,13 @@ def export_dashboard_json(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     screen: Screen = DEFAULT_SCREEN,
+    withhold_private: bool = False,
 ) -> DataFrame:
     """Write the dashboard as one JSON document, and return it as read back, with its metrics laid flat."""
-    with output_tables(spark, output_dir).update() as update:
-        document = _publisher(spark, data_dir, as_of, screen).write_dashboard(update)
-    return document.select(
+    tables, public = Tables(spark, data_dir), public_folder(spark, output_dir)
+    with scratch_scope(), public.publication() as draft:
+        site.Publisher.of(tables, tables, as_of, screen, withhold_private).write_dashboard(draft)
+    return site.read_dashboard(public).select(
         "refreshed_at",
         "headline",
         "primary_roles",
@@ -55,18 +87,24 @@ def export_daily_summary(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     screen: Screen = DEFAULT_SCREEN,
+    withhold_private: bool = False,
 ) -> DataFrame:
-    """Write the daily Markdown summary, and return its bullets."""
-    publisher, public = _publisher(spark, data_dir, as_of, screen), output_tables(spark, output_dir)
-    with public.update() as update:
-        publisher.write_summary(update, publisher.document())
-    return summary.as_bullets(public[site.SUMMARY_SECTIONS])
+    """Write the daily Markdown summary, and return its bullets as read back."""
+    tables, public = Tables(spark, data_dir), public_folder(spark, output_dir)
+    with scratch_scope(), public.publication() as draft:
+        publisher = site.Publisher.of(tables, tables, as_of, screen, withhold_private)
+        publisher.write_summary(draft, publisher.document())
+    return site.read_summary(public).drop("bullet_no")
 
 
-def export_chart_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_chart_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, withhold_private: bool = False
+) -> DataFrame:
     """Write and return the bars of the four charts: statuses, months, top companies and top locations."""
-    with output_tables(spark, output_dir).update() as update:
-        return site.write_charts(update, Tables(spark, data_dir)["jobs"])
+    public = public_folder(spark, output_dir)
+    with scratch_scope(), public.publication() as draft:
+        site.write_charts(draft, site.public_jobs(Tables(spark, data_dir), DEFAULT_SCREEN, withhold_private))
+    return public.table(site.CHARTS)
 
 
 def privacy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +120,7 @@ def publish_sanitized_roles(
 
     The audit runs to its end before the first public file is opened.
     """
-    store, public = Tables(spark, data_dir), output_tables(spark, output_dir)
-    with scratch_scope(), public.update() as update:
-        return update.replace("public_roles", privacy.sanitized_roles(store["jobs"], store["applications"], as_of))
+    store, public = Tables(spark, data_dir), public_folder(spark, output_dir)
+    with scratch_scope(), public.publication() as draft:
+        draft.table("public_roles", privacy.sanitized_roles(store["jobs"], store["applications"], as_of))
+    return public.table("public_roles")

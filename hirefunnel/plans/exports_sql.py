@@ -1,5 +1,6 @@
 """What the jobs of :mod:`hirefunnel.plans.exports` return, in DuckDB SQL."""
 
+from hirefunnel.plans.applications_sql import REGION_DISTRIBUTION
 from hirefunnel.plans.openings_sql import (
     FUNNEL_KPIS,
     IS_RECOMMENDED,
@@ -131,3 +132,42 @@ FROM jobs LEFT JOIN (
     SELECT job_id AS id, list(DISTINCT field_name) AS withheld FROM ({PRIVACY_AUDIT}) GROUP BY 1
 ) USING (id)
 """
+
+
+def _emptied(field: str) -> str:
+    return f"if(id IN (SELECT job_id FROM findings WHERE field_name = '{field}'), '', {field}) AS {field}"
+
+
+def _line(*values: str) -> str:
+    return " || ' | ' || ".join(f"coalesce({value}::VARCHAR, '')" for value in values)
+
+
+def _in_text_order(section: str, rows: str, *values: str) -> str:
+    lines = f"SELECT {_line(*values)} AS line FROM ({rows})"
+    return f"SELECT '{section}', row_number() OVER (ORDER BY line), line FROM ({lines})"
+
+
+_SITE_ITEMS = f"""
+SELECT 'queue' AS section, queue_no AS "position", {_line("company", "role", "location", "jd_url")} AS line
+FROM ({EXPORT_QUEUE_CSV})
+UNION ALL
+SELECT 'summary', row_number() OVER (ORDER BY list_position([
+    'Positioning', 'Snapshot', 'Status Breakdown', 'Recent Activity', 'Recommended Opportunity Queue', 'Needs Attention'
+], section), "position"), line
+FROM ({EXPORT_DAILY_SUMMARY})
+UNION ALL SELECT 'top_companies', bar_no, {_line("label", "job_count")} FROM ({_COMPANY_BARS})
+UNION ALL
+SELECT 'recent_roles', rank_no, {_line("date_found", "company", "role", "location", "status")} FROM ({RECENT_ROLES})
+UNION ALL {_in_text_order("charts", EXPORT_CHART_SERIES, "chart", "bar_no", "label", "job_count")}
+UNION ALL {_in_text_order("regions", REGION_DISTRIBUTION, "region", "app_count")}
+"""
+
+# The single reports, run over jobs that were screened as stored and then lost their private values.
+PUBLISH_PUBLIC_SITE = f"""
+WITH findings AS MATERIALIZED ({PRIVACY_AUDIT}),
+withheld AS MATERIALIZED (
+    SELECT * REPLACE ({", ".join(map(_emptied, ("company", "role", "location", "jd_url")))})
+    FROM (SELECT *, {IS_RECOMMENDED} AS recommended FROM jobs)
+)
+FROM (WITH jobs AS (FROM withheld) {_SITE_ITEMS.replace(IS_RECOMMENDED, "recommended")})
+"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from hirefunnel.storage.public import PublicFolder
 from hirefunnel.storage.scratch import scratch_path
 from hirefunnel.storage.tables import Tables
 
@@ -14,6 +15,10 @@ def output_tables(spark: SparkSession, output_dir: str | None) -> Tables:
     return Tables(spark, output_location(spark, output_dir))
 
 
+def public_folder(spark: SparkSession, output_dir: str | None) -> PublicFolder:
+    return PublicFolder(spark, output_location(spark, output_dir))
+
+
 def working_copy(origin: Tables, output_dir: str | None, *names: str) -> Tables:
     """The store to edit. Tables that it does not have yet start out as the origin's, without being copied."""
     store = output_tables(origin.spark, output_dir)

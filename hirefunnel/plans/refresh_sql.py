@@ -9,7 +9,8 @@ SELECT o.* FROM ({UNION_SOURCES}) o JOIN ({SOURCE_LINES}) USING (source, file_id
 """
 
 REBUILD_STORE = f"""
-SELECT id, {exact_key()} AS external_key, date_found, company, role, location, {REMOTE} AS remote, jd_url, source,
+SELECT id, {exact_key()} AS external_key, date_found, coalesce(company, '') AS company,
+    coalesce(role, '') AS role, location, {REMOTE} AS remote, jd_url, source,
     source_detail, score, report_path, pdf_ready, in_pipeline, raw_status, normalized_status, {NOW} AS updated_at,
     id AS application_id, date_found AS date_applied, normalized_status AS app_status, raw_status AS source_status,
     linkedin_contact, linkedin_status, oa_status, interview_status, notes, excel_present, career_ops_present

@@ -1,26 +1,38 @@
 """The data behind the four public charts. Drawing them is left to whatever shows the dashboard."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirefunnel.analytics import openings
+from hirefunnel.functions.dates import month_label
+from hirefunnel.functions.funnel import is_actioned
 from hirefunnel.functions.privacy import public_location
 from hirefunnel.functions.text import null_to_empty
 
+_TOP_LISTS, _TOP_BARS = ("company", "location"), 10
+
 
 def chart_series(jobs: DataFrame) -> DataFrame:
-    """One row per bar. Bars are numbered after counting, so the window sees no more than a chart shows."""
-    charts = {
-        "status": (openings.status_counts(jobs), F.col("first_job_id")),
-        "month": (openings.monthly_cadence(jobs), F.lit(0)),
-        "company": (openings.most_tracked(jobs, null_to_empty("company")), F.col("rank_no")),
-        "location": (openings.most_tracked(jobs, public_location("location")), F.col("rank_no")),
+    """One row per bar, from a single pass over the jobs.
+
+    Top lists are cut in every task before they are shuffled, so no window sees more than a chart shows.
+    """
+    labels = {
+        "status": F.when(is_actioned("normalized_status"), F.col("normalized_status")),
+        "month": month_label("date_found"),
+        "company": null_to_empty("company"),
+        "location": public_location("location"),
     }
-    series = [
-        bars.select(F.lit(name).alias("chart"), precedence.alias("precedence"), "label", "job_count")
-        for name, (bars, precedence) in charts.items()
-    ]
-    bar_no = F.row_number().over(Window.partitionBy("chart").orderBy("precedence", "label"))
-    return reduce(DataFrame.unionByName, series).select("chart", bar_no.alias("bar_no"), "label", "job_count")
+    mentions = jobs.select("id", *[label.alias(name) for name, label in labels.items()])
+    counts = (
+        mentions.unpivot("id", list(labels), "chart", "label")
+        .where(F.isnotnull("label"))
+        .groupBy("chart", "label")
+        .agg(F.count("*").alias("job_count"), F.min("id").alias("first_job_id"))
+    )
+    chart = F.col("chart")
+    # In a chart that shows all its labels, each is alone in its ranking.
+    rivals = Window.partitionBy(chart, F.when(~chart.isin(*_TOP_LISTS), F.col("label")))
+    ranked = counts.withColumn("rank", F.row_number().over(rivals.orderBy(F.desc("job_count"), "first_job_id")))
+    precedence = F.when(chart == "status", F.col("first_job_id")).otherwise(F.col("rank"))
+    bar_no = F.row_number().over(Window.partitionBy(chart).orderBy(precedence, "label"))
+    return ranked.where(F.col("rank") <= _TOP_BARS).select(chart, bar_no.alias("bar_no"), "label", "job_count")

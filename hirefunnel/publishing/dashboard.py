@@ -2,35 +2,53 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirefunnel.analytics import openings
 from hirefunnel.functions.dates import iso_timestamp
 from hirefunnel.functions.text import null_to_empty
 
+_DOCUMENT = """
+    refreshed_at string, headline string, primary_roles array<string>, secondary_roles array<string>,
+    metrics struct<
+        tracked_roles: bigint, active_roles: bigint, response_rate_pct: double, linkedin_sent: bigint,
+        pending_pipeline: bigint, recommended_pipeline: bigint, avg_evaluated_score: double
+    >,
+    status_counts map<string, bigint>,
+    top_companies array<struct<company: string, count: bigint>>,
+    recent_roles array<struct<date_found: string, company: string, role: string, location: string, status: string>>
+"""
+
 
 def as_list(rows: DataFrame, order: str, item: Column) -> Column:
     """The rows of an already reduced result as one array value, in order."""
     return rows.agg(F.sort_array(F.collect_list(F.struct(order, item.alias("item"))))["item"]).scalar()
 
 
-def dashboard(jobs: DataFrame, applications: DataFrame, profiles: DataFrame, as_of: datetime) -> DataFrame:
-    """The document as a single row. The jobs must have been screened; ``profiles`` may be empty."""
+def dashboard(
+    jobs: DataFrame, applications: DataFrame, profiles: DataFrame, series: DataFrame, as_of: datetime
+) -> DataFrame:
+    """The document as a single row, from screened jobs and their chart series. ``profiles`` may be empty."""
+
+    def bars(chart: str) -> Column:
+        bar = F.struct(F.col("label").alias(chart), F.col("job_count").alias("count")).alias("bar")
+        in_order = F.sort_array(F.collect_list(F.when(F.col("chart") == chart, F.struct("bar_no", bar))))
+        return in_order["bar"].alias(chart)
+
     metrics = openings.funnel_kpis(jobs, applications)
     profile = profiles.agg(F.max_by(F.struct("headline", "primary_roles", "secondary_roles"), "profile_id")).scalar()
-    statuses = as_list(openings.status_counts(jobs), "first_job_id", F.struct("label", "job_count"))
-    company = F.struct(F.col("label").alias("company"), F.col("job_count").alias("count"))
+    counts = series.agg(F.struct(bars("status"), bars("company"))).scalar()
     recent = openings.recent_roles(jobs)
     role = F.struct(*[null_to_empty(F.col(name).cast("string")).alias(name) for name in recent.columns[1:]])
-    return metrics.withColumn("profile", profile).select(
+    return metrics.withColumns({"profile": profile, "counts": counts}).select(
         F.lit(iso_timestamp(as_of)).alias("refreshed_at"),
         null_to_empty("profile.headline").alias("headline"),
         F.coalesce("profile.primary_roles", F.array()).alias("primary_roles"),
         F.coalesce("profile.secondary_roles", F.array()).alias("secondary_roles"),
         F.struct(*metrics.columns).alias("metrics"),
-        F.map_from_entries(statuses).alias("status_counts"),
-        as_list(openings.most_tracked(jobs, null_to_empty("company")), "rank_no", company).alias("top_companies"),
+        F.map_from_entries("counts.status").alias("status_counts"),
+        F.col("counts.company").alias("top_companies"),
         as_list(recent, "rank_no", role).alias("recent_roles"),
     )
 
@@ -40,6 +58,10 @@ def as_json(document: DataFrame) -> DataFrame:
     return document.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false", "pretty": "true"}))
 
 
+def read_json(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.json(path, schema=_DOCUMENT, multiLine=True, mode="FAILFAST")
+
+
 def sorted_status_counts() -> Column:
     """The document's status object as a list of ``status`` and ``count``, in status order."""
     return F.sort_array(F.map_entries("status_counts")).cast("array<struct<status:string,count:bigint>>")

@@ -40,13 +40,13 @@ def audit(jobs: DataFrame, applications: DataFrame) -> DataFrame:
 
 
 def withhold_findings(jobs: DataFrame, applications: DataFrame) -> DataFrame:
-    """The jobs with null for every value that fails the audit, and their number as ``withheld_count``.
+    """The jobs with '' for every value that fails the audit, and their number as ``withheld_count``.
 
     The audit runs to its end here, so before anything that is made from the result can be written.
     """
     flagged = audit(jobs, applications).groupBy("job_id").agg(F.collect_set("field_name")).toDF("id", "withheld")
     withheld = F.coalesce("withheld", F.array())
-    shown = {field: F.when(~F.array_contains(withheld, field), F.col(field)) for field in PUBLIC_TEXT_FIELDS}
+    shown = {name: F.when(F.array_contains(withheld, name), "").otherwise(F.col(name)) for name in PUBLIC_TEXT_FIELDS}
     checked = jobs.join(materialize(flagged, "privacy-findings"), "id", "left")
     return checked.withColumns({**shown, "withheld_count": F.size(withheld)}).drop("withheld")
 

@@ -1,32 +1,37 @@
-"""Writing the public exports. Those written in one update replace the previous ones together."""
+"""The public reports: their fixed names, and writing and reading them."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from hirefunnel.analytics import openings
+from hirefunnel.analytics import applications, openings
 from hirefunnel.concurrency import run_together
 from hirefunnel.functions.screening import Screen
+from hirefunnel.operators.ordering import numbered
 from hirefunnel.publishing import charts, dashboard, privacy, summary
 from hirefunnel.schemas import SEARCH_PROFILES
-from hirefunnel.storage.exports import read_sorted_csv, write_document, write_sorted_csv
-from hirefunnel.storage.tables import Tables, Update, empty_table
+from hirefunnel.storage.exports import read_sorted_csv
+from hirefunnel.storage.public import Draft, PublicFolder
+from hirefunnel.storage.tables import Tables, empty_table
 
-QUEUE = "queue_csv"
-DASHBOARD = "dashboard"
-SUMMARY = "summary"
-SUMMARY_SECTIONS = "summary_sections"
-CHART_SERIES = "chart_series"
+QUEUE = "top_pipeline.csv"
+DASHBOARD = "public_dashboard.json"
+SUMMARY = "daily_summary.md"
+CHARTS = "charts"
+REGIONS = "regions"
+DAILY_REPORTS = (QUEUE, DASHBOARD, SUMMARY, CHARTS)
 
 _QUEUE_COLUMNS = ("company", "role", "location", "jd_url")
 
 
 @dataclass(frozen=True)
 class Publisher:
-    """The exports of one state of the store."""
+    """The reports of one state of the store. The jobs have been screened."""
 
     jobs: DataFrame
     applications: DataFrame
@@ -34,54 +39,85 @@ class Publisher:
     as_of: datetime
 
     @classmethod
-    def of(cls, store: Tables, inputs: Tables, as_of: datetime, screen: Screen) -> Publisher:
-        """Screen the stored jobs, and take the profile from ``inputs`` if there is one."""
+    def of(cls, store: Tables, inputs: Tables, as_of: datetime, screen: Screen, withhold_private: bool) -> Publisher:
+        """Take the profile from ``inputs`` if there is one."""
         has_profile = "search_profiles" in inputs
         profiles = inputs["search_profiles"] if has_profile else empty_table(store.spark, SEARCH_PROFILES)
-        return cls(screen.apply(store["jobs"]), store["applications"], profiles, as_of)
+        return cls(public_jobs(store, screen, withhold_private), store["applications"], profiles, as_of)
 
-    def withholding_private_values(self) -> Publisher:
-        """Also leave out what fails the privacy audit. The headline figures and the queue's length stay the same."""
-        return replace(self, jobs=privacy.withhold_findings(self.jobs, self.applications))
+    def where(self, condition: Column) -> Publisher:
+        return replace(self, jobs=self.jobs.where(condition))
 
-    def document(self) -> DataFrame:
-        """The dashboard as one nested row."""
-        return dashboard.dashboard(self.jobs, self.applications, self.profiles, self.as_of)
+    def document(self, series: DataFrame | None = None) -> DataFrame:
+        """The dashboard as one nested row. Chart series that are already counted are not counted again."""
+        series = charts.chart_series(self.jobs) if series is None else series
+        return dashboard.dashboard(self.jobs, self.applications, self.profiles, series, self.as_of)
 
-    def write_dashboard(self, update: Update) -> DataFrame:
-        """Returns the document as read back from its JSON file."""
-        document, folder = self.document(), update.export_folder(DASHBOARD)
-        write_document(dashboard.as_json(document), folder, "dashboard.json")
-        return self.jobs.sparkSession.read.json(folder, schema=document.schema, multiLine=True, mode="FAILFAST")
+    def write_dashboard(self, draft: Draft, series: DataFrame | None = None) -> DataFrame:
+        """Returns the document as read back from its draft."""
+        staged = draft.document(DASHBOARD, dashboard.as_json(self.document(series)))
+        return dashboard.read_json(self.jobs.sparkSession, staged)
 
-    def write_summary(self, update: Update, document: DataFrame) -> None:
-        """Write the Markdown report, and its sections as a table."""
-        report = summary.summary(document, self.jobs, self.as_of)
-        written = update.replace(SUMMARY_SECTIONS, report)
-        write_document(summary.as_markdown(written), update.export_folder(SUMMARY), "summary.md")
+    def write_summary(self, draft: Draft, document: DataFrame) -> None:
+        draft.document(SUMMARY, summary.as_markdown(summary.summary(document, self.jobs, self.as_of)))
 
-    def write_all(self, update: Update) -> None:
-        """Write the four exports side by side."""
-        exports = [
-            lambda: write_queue(update, self.jobs),
-            lambda: self.write_summary(update, self.write_dashboard(update)),
-            lambda: write_charts(update, self.jobs),
-        ]
-        run_together(self.jobs.sparkSession, exports)
+    def write_regions(self, draft: Draft) -> None:
+        draft.table(REGIONS, applications.region_distribution(applications.with_jobs(self.applications, self.jobs)))
 
+    def write_daily_reports(self, draft: Draft) -> None:
+        """The queue, and beside it the charts, from them the dashboard, and from that the summary."""
 
-def write_charts(update: Update, jobs: DataFrame) -> DataFrame:
-    """Returns the series as written."""
-    return update.replace(CHART_SERIES, charts.chart_series(jobs))
+        def write_figures() -> None:
+            self.write_summary(draft, self.write_dashboard(draft, write_charts(draft, self.jobs)))
 
+        run_together(self.jobs.sparkSession, [lambda: write_queue(draft, self.jobs), write_figures])
 
-def write_queue(update: Update, screened_jobs: DataFrame) -> None:
+
+def public_jobs(store: Tables, screen: Screen, withhold_private: bool) -> DataFrame:
+    """The screened jobs. The screen sees values as stored, so withholding changes nothing that is recommended."""
+    screened = screen.apply(store["jobs"])
+    return privacy.withhold_findings(screened, store["applications"]) if withhold_private else screened
+
+
+def write_charts(draft: Draft, jobs: DataFrame) -> DataFrame:
+    """Returns the series as drafted."""
+    return draft.table(CHARTS, charts.chart_series(jobs))
+
+
+def write_queue(draft: Draft, screened_jobs: DataFrame) -> None:
     """Write every recommended opening as CSV, sorted by company and role."""
-    queue = openings.recommended_queue(screened_jobs)
-    write_sorted_csv(queue, _QUEUE_COLUMNS, openings.QUEUE_ORDER, update.export_folder(QUEUE))
+    draft.sorted_csv(QUEUE, openings.recommended_queue(screened_jobs), _QUEUE_COLUMNS, openings.QUEUE_ORDER)
 
 
-def read_queue(public: Tables) -> DataFrame:
+def read_queue(public: PublicFolder) -> DataFrame:
     """The published queue with ``queue_no``, each record's place in the written order."""
-    (folder,) = public.paths(QUEUE)
-    return read_sorted_csv(public.spark, folder, _QUEUE_COLUMNS, "queue_no")
+    return read_sorted_csv(public.spark, public.path(QUEUE), _QUEUE_COLUMNS, "queue_no")
+
+
+def read_summary(public: PublicFolder) -> DataFrame:
+    return summary.read_bullets(public.spark, public.path(SUMMARY))
+
+
+def read_dashboard(public: PublicFolder) -> DataFrame:
+    return dashboard.read_json(public.spark, public.path(DASHBOARD))
+
+
+def read_items(public: PublicFolder) -> DataFrame:
+    """Everything that the five reports list, as ``section``, ``position`` and the item's values in one ``line``."""
+
+    def lines(rows: DataFrame) -> DataFrame:
+        return rows.select(rows[0].cast("long").alias("position"), summary.piped(*rows.columns[1:]).alias("line"))
+
+    def entries(name: str) -> DataFrame:
+        return lines(read_dashboard(public).select(F.posexplode(name)).select(F.col("pos") + 1, "col.*"))
+
+    def in_text_order(rows: DataFrame) -> DataFrame:
+        return numbered(rows.select(summary.piped(*rows.columns).alias("line")), ["line"], "position")
+
+    sections = {
+        "queue": lines(read_queue(public)),
+        "summary": lines(read_summary(public).select("bullet_no", "line")),
+        **{name: entries(name) for name in ("top_companies", "recent_roles")},
+        **{name: in_text_order(public.table(name)) for name in (CHARTS, REGIONS)},
+    }
+    return reduce(DataFrame.union, [rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items()])

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirefunnel.analytics import openings
@@ -12,6 +12,9 @@ from hirefunnel.publishing.dashboard import as_list, sorted_status_counts
 
 _QUEUE_PREVIEW = 15
 
+# A line break within a value is indented, so that it continues its bullet and cannot start another or a heading.
+_CONTINUED = "\n  "
+
 
 def _labelled(values: dict[str, Column]) -> Column:
     return F.array(*[F.concat(F.lit(f"{label}: "), value.cast("string")) for label, value in values.items()])
@@ -21,8 +24,8 @@ def _or_not_set(text: Column) -> Column:
     return F.coalesce(empty_to_null(text), F.lit("Not set"))
 
 
-def _piped(*parts: Column | str) -> Column:
-    return F.concat_ws(" | ", *[null_to_empty(as_column(part)) for part in parts])
+def piped(*parts: Column | str) -> Column:
+    return F.concat_ws(" | ", *[null_to_empty(as_column(part).cast("string")) for part in parts])
 
 
 def _or_message(bullets: str, message: str) -> Column:
@@ -34,8 +37,8 @@ def summary(document: DataFrame, jobs: DataFrame, as_of: datetime) -> DataFrame:
     queue = top_ranked(openings.recommended_queue(jobs), openings.QUEUE_ORDER, _QUEUE_PREVIEW)
     silence = F.format_string("%d days with no response", "age_days")
     lists = {
-        "queue": as_list(queue, "rank_no", F.concat_ws(" | ", _piped("company", "role"), empty_to_null("jd_url"))),
-        "overdue": as_list(openings.needs_attention(jobs, as_of), "rank_no", _piped("company", "role", silence)),
+        "queue": as_list(queue, "rank_no", F.concat_ws(" | ", piped("company", "role"), empty_to_null("jd_url"))),
+        "overdue": as_list(openings.needs_attention(jobs, as_of), "rank_no", piped("company", "role", silence)),
     }
     metrics, score = F.col("metrics"), F.col("metrics.avg_evaluated_score")
     score_text = F.regexp_replace(F.format_string("%.2f", score), r"0\z", "")
@@ -64,7 +67,7 @@ def summary(document: DataFrame, jobs: DataFrame, as_of: datetime) -> DataFrame:
         ),
         "Recent Activity": F.transform(
             "recent_roles",
-            lambda job: F.concat_ws(": ", job["date_found"], _piped(job["company"], job["role"], job["status"])),
+            lambda job: F.concat_ws(": ", job["date_found"], piped(job["company"], job["role"], job["status"])),
         ),
         "Recommended Opportunity Queue": _or_message("queue", "No recommended pipeline items right now."),
         "Needs Attention": _or_message("overdue", "No overdue follow-ups in the public snapshot."),
@@ -73,19 +76,32 @@ def summary(document: DataFrame, jobs: DataFrame, as_of: datetime) -> DataFrame:
     return document.withColumns(lists).select("refreshed_at", F.array(*in_order).alias("sections"))
 
 
-def as_bullets(report: DataFrame) -> DataFrame:
-    """One row per bullet of :func:`summary`, numbered from 1 within its section."""
-    bullets = report.select(F.inline("sections")).select("section", F.posexplode("lines").alias("place", "line"))
-    return bullets.select("section", (F.col("place") + 1).alias("position"), "line")
+def read_bullets(spark: SparkSession, path: str) -> DataFrame:
+    """The bullets of a written summary, with their ``position`` in their section and ``bullet_no`` in the whole."""
+    text = spark.read.text(path, wholetext=True)
+    sections = text.select(F.posexplode(F.split("value", r"\n\n## |\n\z")).alias("section_no", "body"))
+    items = sections.withColumn("items", F.split("body", r"\n- "))
+    heading = F.btrim(F.col("items")[0], F.lit("\n")).alias("section")
+    bullets = items.select("section_no", heading, F.posexplode("items"))
+    listed = bullets.where("pos > 0").agg(F.sort_array(F.collect_list(F.struct("*"))).alias("bullets"))
+    return listed.select(F.posexplode("bullets").alias("place", "bullet")).select(
+        "bullet.section",
+        F.col("bullet.pos").alias("position"),
+        F.replace("bullet.col", F.lit(_CONTINUED), F.lit("\n")).alias("line"),
+        (F.col("place") + 1).alias("bullet_no"),
+    )
 
 
 def as_markdown(report: DataFrame) -> DataFrame:
     """The result of :func:`summary` as the text of one Markdown document."""
     blank = F.lit("")
 
+    def bullet(line: Column) -> Column:
+        return F.concat(F.lit("- "), F.replace(line, F.lit("\n"), F.lit(_CONTINUED)))
+
     def section_lines(section: Column) -> Column:
         heading = F.array(blank, F.concat(F.lit("## "), section["section"]), blank)
-        return F.concat(heading, F.transform(section["lines"], lambda line: F.concat(F.lit("- "), line)))
+        return F.concat(heading, F.transform(section["lines"], bullet))
 
     head = F.array(F.lit("# Daily Job Search Summary"), blank, F.format_string("_Last refreshed: %s_", "refreshed_at"))
     return report.select(F.array_join(F.concat(head, F.flatten(F.transform("sections", section_lines))), "\n"))

@@ -35,3 +35,6 @@ TASK_GRAPH_EDGES = Limit("spark.hirefunnel.taskGraphEdges", 1_000_000)
 
 # A chain is reduced by joins until at most this many kinds of move remain, to be solved as one linear system.
 DIRECT_CHAIN_TRANSITIONS = Limit("spark.hirefunnel.directChainTransitions", 4_000)
+
+# New tables of incremental state are divided into this many partitions, of which an update reads those it touches.
+STATE_BUCKETS = Limit("spark.hirefunnel.stateBuckets", 16)

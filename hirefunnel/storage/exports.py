@@ -1,5 +1,6 @@
-"""Text formats for readers outside Spark: sorted CSV and single documents."""
+"""Sorted CSV for readers outside Spark."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +11,16 @@ from hirefunnel.operators.ordering import numbered
 from hirefunnel.storage.paths import SharedPath
 
 _CRLF = "\r\n"
+_PART_NAME = re.compile(r"part-(?P<task>\d+)-.*-c(?P<piece>\d+)\.")
 
 # monotonically_increasing_id keeps a row's place within its partition in the lower 33 bits.
 _PLACE_IN_PARTITION = 2**33 - 1
 
 
-def write_document(text: DataFrame, folder: str, file_name: str) -> None:
-    """Write a one-row, one-column result as a single UTF-8 file of that name in a new folder."""
-    text.coalesce(1).write.text(folder)
-    written = SharedPath(text.sparkSession, folder)
-    (part,) = [name for name in written.names() if name.startswith("part-")]
-    (written / part).rename(written / file_name)
+def part_files(folder: SharedPath) -> list[SharedPath]:
+    """The files that one write left in a folder, in the order of their rows."""
+    parts = filter(None, map(_PART_NAME.match, folder.names()))
+    return [folder / part.string for part in sorted(parts, key=lambda part: (int(part["task"]), int(part["piece"])))]
 
 
 def write_sorted_csv(
@@ -45,14 +45,13 @@ def write_sorted_csv(
 
 
 def read_sorted_csv(spark: SparkSession, folder: str, columns: Sequence[str], number: str) -> DataFrame:
-    """The records of :func:`write_sorted_csv`, unaltered and numbered from 1. Empty fields are null."""
+    """The records of published CSV parts, unaltered and numbered from 1. Empty fields are null."""
     file_name = F.col("_metadata.file_name")
     records = spark.read.text(folder, wholetext=True).select(
         F.regexp_extract(file_name, r"\Apart-(\d+)", 1).cast("int").alias("part"),
-        F.regexp_extract(file_name, r"c(\d+)\.txt", 1).cast("int").alias("piece"),
         F.posexplode(_split_outside_quotes(F.col("value"), _CRLF)).alias("place", "record"),
     )
-    in_order = numbered(records.where(F.col("place") > 0), ["part", "piece", "place"], number)
+    in_order = numbered(records.where(F.col("place") > 0), ["part", "place"], number)
     split = in_order.withColumn("fields", _split_outside_quotes(F.concat("record", F.lit(",")), ","))
     return split.select(number, *[_unquoted(F.get("fields", i)).alias(name) for i, name in enumerate(columns)])
 

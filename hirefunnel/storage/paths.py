@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from copy import copy
 from uuid import uuid4
 
@@ -12,7 +13,7 @@ class SharedPath:
     """A file or folder on storage that the whole cluster sees. Meant for small metadata only."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark, self._new_path = spark, spark._jvm.org.apache.hadoop.fs.Path
         path = self._new_path(str(location))
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(path)
@@ -32,7 +33,21 @@ class SharedPath:
         return self._fs.getFileStatus(self._path).isDirectory()
 
     def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
+        """The bytes of the file, or of all files in the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def shares_file_system(self, other: SharedPath) -> bool:
+        return self._fs.getUri().equals(other._fs.getUri())
+
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """Path, size and modification time in milliseconds of the file, or of every file below the folder."""
+        waiting = [self._path]
+        while waiting:
+            for entry in self._fs.listStatus(waiting.pop()):
+                if entry.isDirectory():
+                    waiting.append(entry.getPath())
+                else:
+                    yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
 
     def names(self) -> list[str]:
         """Sorted names of the folder's entries; none if it does not exist."""
@@ -58,9 +73,26 @@ class SharedPath:
         if self.exists() or not self._fs.rename(staged, self._path):
             raise FileExistsError(str(self))
 
-    def rename(self, target: SharedPath) -> None:
-        if target.exists() or not self._fs.rename(self._path, target._path):
-            raise OSError(f"Cannot rename {self} to {target}")
+    def copy(self, target: SharedPath) -> SharedPath:
+        """Copy a small file to a new path, and return that."""
+        tools = self._spark._jvm.org.apache.hadoop.fs.FileUtil
+        tools.copy(self._fs, self._path, target._fs, target._path, False, False, self._fs.getConf())
+        return target
+
+    def replace(self, target: SharedPath) -> None:
+        """Let this file take the place of another, in one step where the file system can."""
+        self._fs.mkdirs(target._path.getParent())
+        if self._fs.getUri().getScheme() == "file":
+            # The raw file system renames over an existing file, and brings no checksum file along.
+            local = self._spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(self._fs.getConf()).getRaw()
+            if local.isDirectory(target._path) or not local.rename(self._path, target._path):
+                raise OSError(f"Cannot move {self} to {target}")
+        else:
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(self._path, target._path, options)
 
 
 class TemporaryFolder:

@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,9 @@ from hirefunnel.concurrency import run_together
 from hirefunnel.schemas import DECLARED
 from hirefunnel.storage.paths import SharedPath
 
+# A table whose last column has this name is partitioned by it.
+BUCKET = "state_bucket"
+
 _ROW_GROUP_BYTES = 128 * 2**20
 _BYTES_WORTH_A_TASK = 400 * 2**10
 
@@ -43,7 +46,11 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class ConcurrentUpdateError(RuntimeError):
-    """Another writer committed first, so this update did not take effect."""
+    """Another writer committed first, so this update did not take effect.
+
+    This is a safety net and not a lock. A commit checks for the next version and then renames its own into place, so
+    where renaming overwrites or is not atomic, as on local disks and object stores, two writers can both succeed.
+    """
 
 
 class Tables:
@@ -61,8 +68,17 @@ class Tables:
         return name in self._entries or (self.root / f"{name}.parquet").exists()
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(self._entry(name)["schema"])
-        return self.spark.read.schema(schema).parquet(*self.paths(name))
+        return self.read(name)
+
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._entry(name)["schema"])
+
+    def read(self, name: str, skip: int = 0) -> DataFrame:
+        """The table, without the rows of its first ``skip`` writes."""
+        schema, paths = self.schema(name), self.paths(name)[skip:]
+        reader = self.spark.read.schema(schema)
+        # Spark finds partitions only under one folder at a time.
+        return reduce(DataFrame.union, map(reader.parquet, paths)) if BUCKET in schema.names else reader.parquet(*paths)
 
     def spread(self, name: str) -> DataFrame:
         """The table, for callers that do much work per row.
@@ -78,7 +94,7 @@ class Tables:
         return rows.repartition(tasks, *rows.columns[:2]) if tasks > 1 else rows
 
     def paths(self, name: str) -> list[str]:
-        """Where the current files of a table or export lie."""
+        """Where the current files of a table lie."""
         return [path if ":" in path else f"{self.root}/{path}" for path in self._entry(name)["paths"]]
 
     def written(self) -> dict[str, list[str]]:
@@ -152,21 +168,20 @@ class Update:
         writes = [partial(self.replace, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, run_together(self.base.spark, writes)))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows without rewriting the stored ones. Returns the added rows as written."""
-        return self._write(name, rows, self.base._entry(name)) if name in self.base else self.replace(name, rows)
+    def append(self, name: str, rows: DataFrame, keep: int | None = None) -> DataFrame:
+        """Add rows to the stored ones, or to those of the first ``keep`` writes. Returns the added rows as written."""
+        if name not in self.base:
+            return self.replace(name, rows)
+        entry = self.base._entry(name)
+        return self._write(name, rows, {**entry, "paths": entry["paths"][:keep]})
 
     def adopt(self, origin: Tables, name: str) -> None:
         """Take over a table from another location by pointing at its files, which stay untouched."""
         self.entries[name] = {**origin._entry(name), "paths": origin.paths(name)}
 
-    def export_folder(self, name: str) -> str:
-        """A new folder for files in another format, which will replace the export of that name."""
-        self.entries[name] = {"paths": [f"{self._folder}/{name}"]}
-        return f"{self.base.root}/{self._folder}/{name}"
-
     def _write(self, name: str, rows: DataFrame, entry: dict) -> DataFrame:
         folder = f"{self._folder}/{name}"
-        rows.write.parquet(f"{self.base.root}/{folder}")
+        writer = rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET) if BUCKET in rows.columns else rows.write
+        writer.parquet(f"{self.base.root}/{folder}")
         self.entries[name] = {**entry, "paths": [*entry["paths"], folder]}
         return self.base.spark.read.schema(rows.schema).parquet(f"{self.base.root}/{folder}")

@@ -101,6 +101,22 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in in_utc)), key=_sort_key)
 
 
+def files_read(rows: DataFrame, under: str) -> int:
+    """Compute the rows, and count the files that Spark opened for that in locations with this in their path."""
+
+    def count(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name == "FileSourceScanExec":
+            is_wanted = under in node.relation().location().rootPaths().head().toString()
+            return node.metrics().apply("numFiles").value() * is_wanted
+        if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
+            return count(node.executedPlan() if name == "AdaptiveSparkPlanExec" else node.plan())
+        return sum(count(node.children().apply(place)) for place in range(node.children().size()))
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
 def _sort_key(row: tuple) -> list:
     return [(value is not None, repr(value) if isinstance(value, list | float) else value) for value in row]
 

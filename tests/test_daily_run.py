@@ -12,6 +12,7 @@ from hirefunnel.plans import applications, ingest, openings, refresh
 from hirefunnel.plans.refresh_sql import REBUILD_STORE
 from hirefunnel.publishing import site
 from hirefunnel.schemas import APPLICATIONS, JOBS, SKILLS, SOURCE_TABLES
+from hirefunnel.storage.public import PublicFolder
 from hirefunnel.storage.tables import Tables
 from tests.support import UPLOADED, assert_same_rows, markdown, moment, run_sql, sheet, tuples, write_tables
 from tests.workbook_files import text_rows, workbook
@@ -87,8 +88,8 @@ _Last refreshed: 2026-04-01T00:00:00+00:00_
 """
 
 
-def published(output: Path, pattern: str) -> str:
-    return max((output / "public").rglob(pattern)).read_bytes().decode("utf-8")
+def published(output: Path, name: str) -> str:
+    return (output / "public" / name).read_bytes().decode("utf-8")
 
 
 @pytest.fixture(scope="module")
@@ -126,8 +127,8 @@ def test_store_holds_the_merged_records(spark, output):
 
 
 def test_summary_and_queue_are_written_exactly(output):
-    assert published(output, "summary.md") == SUMMARY
-    assert published(output, "queue_csv/part-*").split("\r\n") == [
+    assert published(output, "daily_summary.md") == SUMMARY
+    assert published(output, "top_pipeline.csv/part-00000.csv").split("\r\n") == [
         "company,role,location,jd_url",
         "Dune,Product Analyst,San Jose,https://x.example/2",
         "",
@@ -135,7 +136,7 @@ def test_summary_and_queue_are_written_exactly(output):
 
 
 def test_dashboard_is_one_nested_document(output):
-    document = json.loads(published(output, "dashboard.json"))
+    document = json.loads(published(output, "public_dashboard.json"))
     recent = document.pop("recent_roles")
     assert document == {
         "refreshed_at": "2026-04-01T00:00:00+00:00",
@@ -194,13 +195,13 @@ def test_workbooks_come_between_sheets_and_tracker_and_a_rerun_replaces_everythi
     jobs = refresh.refresh_snapshot(spark, full, str(tmp_path / "out"))
     assert tuples(jobs.select("id", "company")) == [(1, "From sheet"), (2, "From workbook"), (3, "From tracker")]
     assert "Merged 3 roles." in caplog.text
-    assert Tables(spark, tmp_path / "out/public").paths(site.QUEUE)[0] in caplog.text
+    assert str(tmp_path / "out/public" / site.QUEUE) in caplog.text
 
     bare = write_tables(tmp_path / "bare", without=["workbooks", "search_profiles"])
     assert refresh.refresh_snapshot(spark, bare, str(tmp_path / "out")).isEmpty()
-    document = json.loads(published(tmp_path / "out", "dashboard.json"))
+    document = json.loads(published(tmp_path / "out", "public_dashboard.json"))
     assert (document["headline"], document["metrics"]["avg_evaluated_score"]) == ("", None)
-    assert "- No recommended pipeline items right now.\n" in published(tmp_path / "out", "summary.md")
+    assert "- No recommended pipeline items right now.\n" in published(tmp_path / "out", "daily_summary.md")
 
 
 def test_daily_run_on_the_sample_equals_a_rebuild_with_workbooks_as_last_sheets(spark, sample_dir, tmp_path):
@@ -212,11 +213,13 @@ def test_daily_run_on_the_sample_equals_a_rebuild_with_workbooks_as_last_sheets(
     stored = jobs.drop("recommended")
     statement = f"SELECT {', '.join(stored.columns)} FROM ({REBUILD_STORE})"
     assert_same_rows(stored, run_sql(write_tables(tmp_path / "in", **sources), statement))
-    assert json.loads(published(tmp_path / "out", "dashboard.json"))["metrics"]["tracked_roles"] == jobs.count()
-    assert site.read_queue(Tables(spark, tmp_path / "out/public")).count() == jobs.where("recommended").count()
+    document = json.loads(published(tmp_path / "out", "public_dashboard.json"))
+    assert document["metrics"]["tracked_roles"] == jobs.count()
+    queue = site.read_queue(PublicFolder(spark, tmp_path / "out/public"))
+    assert queue.count() == jobs.where("recommended").count()
 
 
-def test_private_values_can_be_withheld_without_changing_what_is_recommended(spark, tmp_path):
+def test_private_values_are_withheld_without_changing_what_is_recommended(spark, tmp_path):
     # The addresses are made up for the test.
     places = {"Acme": "Remote, ask pat@example.com", "Dune": "London, ask sam@example.com"}
     data_dir = write_tables(
@@ -224,8 +227,8 @@ def test_private_values_can_be_withheld_without_changing_what_is_recommended(spa
         sheet_rows=sheet(*[{"company": name, "role": "Data Analyst", "location": at} for name, at in places.items()]),
         checklist_lines=markdown(*[f"- [ ] link | {name} | Data Analyst" for name in places]),
     )
-    cli.main(["refresh_snapshot", f"--data-dir={data_dir}", f"--output-dir={tmp_path}", "--withhold-private"])
-    assert published(tmp_path, "queue_csv/part-*").splitlines()[1:] == ["Acme,Data Analyst,,link"]
+    cli.main(["refresh_snapshot", f"--data-dir={data_dir}", f"--output-dir={tmp_path}"])
+    assert published(tmp_path, "top_pipeline.csv/part-00000.csv").splitlines()[1:] == ["Acme,Data Analyst,,link"]
     assert dict(tuples(Tables(spark, tmp_path / "store")["jobs"].select("company", "location"))) == places
 
 

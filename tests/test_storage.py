@@ -10,11 +10,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from hirefunnel.storage.exports import read_sorted_csv, write_sorted_csv
+from hirefunnel.settings import STATE_BUCKETS
+from hirefunnel.storage.exports import part_files, read_sorted_csv, write_sorted_csv
 from hirefunnel.storage.keyed import KeyedTable
+from hirefunnel.storage.paths import SharedPath
 from hirefunnel.storage.scratch import checkpoint_root, materialize, scratch_scope
 from hirefunnel.storage.tables import ConcurrentUpdateError, Tables
-from tests.support import AS_IF_LARGE, configured, tuples, write_tables
+from tests.support import AS_IF_LARGE, configured, files_read, tuples, write_tables
 
 
 def test_tables_change_together_or_not_at_all(spark, tmp_path):
@@ -96,6 +98,20 @@ def test_keyed_table_upserts_removes_and_folds_its_layers(spark, tmp_path):
     assert dict(tuples(table.read(tables).drop("part"))) == {0: 9, 1: 1, 3: 3, 5: 4, 6: 4, 8: 4}
 
 
+def test_a_bucketed_table_reads_few_files_and_folds_small_layers_without_rewriting_the_rest(spark, tmp_path):
+    table, tables = KeyedTable("t", ("id",), max_layers=3, bucket_by="id"), Tables(spark, tmp_path)
+    with configured(spark, {STATE_BUCKETS.key: "20"}), tables.update() as update:
+        table.upsert(update, spark.range(50_000).withColumn("v", F.lit(0)))
+    (first_layer,) = tables.paths("t")
+    for step in range(1, 6):
+        with tables.update() as update:
+            table.upsert(update, spark.range(1).withColumn("v", F.lit(step)), removed=spark.range(step, step + 1))
+        assert len(tables.paths("t")) <= 3 and tables.paths("t")[0] == first_layer
+
+    assert tuples(table.read(tables, spark.range(7))) == [(0, 5), (6, 0)]
+    assert files_read(table.read(tables, spark.range(1)), under="/t") <= 3 < 20 < len(tables["t"].inputFiles())
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark):
     def file_of(rows) -> Path:
         return Path(urlparse(rows.inputFiles()[0]).path)
@@ -133,7 +149,9 @@ def test_csv_is_sorted_across_files_and_keeps_every_character(spark, tmp_path):
         written += in_file
     assert written == [[value or "" for value in record] for record in records]
 
-    read_back = read_sorted_csv(spark, str(tmp_path / "csv"), ["a", "b"], "number")
+    for number, part in enumerate(part_files(SharedPath(spark, tmp_path / "csv"))):
+        part.replace(SharedPath(spark, tmp_path / f"published/part-{number}.csv"))
+    read_back = read_sorted_csv(spark, str(tmp_path / "published"), ["a", "b"], "number")
     assert tuples(read_back) == [(number, *record) for number, record in enumerate(records, start=1)]
 
 
