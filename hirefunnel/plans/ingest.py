@@ -3,33 +3,30 @@
 The jobs that read only workbooks, trackers or checklists also take a folder of such files as ``data_dir``.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirefunnel.analytics import source_quality
 from hirefunnel.plans.locations import output_tables
-from hirefunnel.sources import checklist, folders, sheets, tracker, workbooks
+from hirefunnel.sources import checklist, sheets, tracker, workbooks
+from hirefunnel.sources.folders import SOURCE_FILES, SourceFiles
 from hirefunnel.sources.observations import OBSERVATION_FIELDS, Sources, read_observations
 from hirefunnel.storage.scratch import materialize
 from hirefunnel.storage.tables import Tables
 
 
-def _table_or_files(
-    spark: SparkSession, data_dir: str, name: str, read_files: Callable[[SparkSession, str], DataFrame]
-) -> DataFrame:
+def _table_or_files(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The rows, and as a side table the listing of the files if they were read from files."""
     tables = Tables(spark, data_dir)
     if name in tables:
-        return tables.spread(name)
-    rows = read_files(spark, data_dir)
-    if rows.isEmpty():
+        return tables.spread(name), {}
+    if not tables.root.exists() or not (files := SourceFiles(spark, name, data_dir)).ids:
         raise FileNotFoundError(f"{data_dir} holds neither the table {name} nor files to make it from.")
-    return rows
+    return files.rows(), {SOURCE_FILES: files.listing()}
 
 
 def _markdown_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return _table_or_files(spark, data_dir, name, folders.read_markdown_files)
+    return _table_or_files(spark, data_dir, name)[0]
 
 
 def ingest_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +37,13 @@ def ingest_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The first tab of every XLSX file as clean sheet rows.
 
-    A damaged file does not stop the job. It is listed in the table ``unreadable_workbooks``.
+    A damaged or empty file does not stop the job. It is listed in the table ``unreadable_workbooks``. For a folder,
+    ``source_files`` gives the path of each file id, and names the files that were passed over.
     """
-    files = _table_or_files(spark, data_dir, "workbooks", folders.read_workbook_files)
+    files, side_tables = _table_or_files(spark, data_dir, "workbooks")
     decoded = materialize(workbooks.decode(files), "workbook-rows")
     with output_tables(spark, output_dir).update() as update:
-        update.replace("unreadable_workbooks", workbooks.unreadable(decoded))
+        update.replace_all({"unreadable_workbooks": workbooks.unreadable(decoded), **side_tables})
     return sheets.parse(decoded)
 
 

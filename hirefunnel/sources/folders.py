@@ -1,51 +1,127 @@
 """Source tables from folders of the original files.
 
-Files are numbered from 1 in the order of their paths, which thereby becomes the processing order.
+Files are numbered in the order of their paths, which thereby becomes the processing order. Every file is accounted
+for: one that is not read is listed with the reason, and logged.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirefunnel.operators.joins import lookup
-from hirefunnel.operators.ordering import numbered
 from hirefunnel.schemas import MARKDOWN_LINES, SEARCH_PROFILES, SHEET_ROWS, WORKBOOKS
 from hirefunnel.storage.paths import SharedPath
 from hirefunnel.storage.scratch import materialize
 from hirefunnel.storage.tables import Tables, empty_table
 
+log = logging.getLogger(__name__)
+
+SOURCE_FILES = "source_files"
+
+_EXTENSIONS = {"workbooks": (".xlsx",), "tracker_lines": (".md", ".markdown"), "checklist_lines": (".md", ".markdown")}
+_EMPTY, _HIDDEN, _FOREIGN = "empty", "hidden name", "other extension"
 
-def read_markdown_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a UTF-8 Markdown file, or of all in a folder, as ``tracker_lines`` or ``checklist_lines``.
+# Imported files are numbered this far apart, so that a later one can be put between them.
+_ID_SPACING = 2**20
 
-    A large file is read in several splits, like any text. Each split numbers its own lines, and the
-    line counts of the splits before it are then added.
+
+class SourceFiles:
+    """The files that one table is made from: a single file, whatever its extension, or all below a folder.
+
+    The listing is held in memory, as Spark's own listing of its input is.
     """
-    text = spark.read.text(path, pathGlobFilter="*.{md,markdown}", recursiveFileLookup=True)
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.col("_metadata.file_modification_time").alias("uploaded_at"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line_text"),
-        ),
-        "markdown-lines",
-    )
-    splits = lines.groupBy("path", "split").agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
-    last_line_no = F.sum("size").over(Window.partitionBy("path").orderBy("split"))
-    shifts = splits.select("path", "split", (last_line_no - F.col("last_place")).alias("shift"))
-    located = lookup(lines, shifts.join(_file_ids(lines), "path"), "path", "split", how="inner")
-    return located.withColumn("line_no", (F.col("place") + F.col("shift")).cast("int")).select(MARKDOWN_LINES.names)
-
-
-def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """An XLSX file, or all in a folder, as ``workbooks``. Spark passes over files of zero bytes."""
-    files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-    return (
-        files.join(_file_ids(files), "path")
-        .withColumnsRenamed({"modificationTime": "uploaded_at", "content": "file_bytes"})
-        .select(WORKBOOKS.names)
-    )
+
+    def __init__(self, spark: SparkSession, table: str, path: str, known_ids: Mapping[str, int] | None = None):
+        """Files are numbered from 1, unless they are to keep the ``known_ids`` of an earlier import."""
+        self.spark, self.table, self._root = spark, table, SharedPath(spark, path)
+        self._extensions = _EXTENSIONS[table] if self._root.is_folder() else ("",)
+        self._files, root = sorted(self._root.files()), str(self._root)
+        self._problems = {path: self._problem(path, size, root) for path, size, _ in self._files}
+        if self._problems.get(root) == _HIDDEN:
+            raise ValueError(f"Spark cannot read {root}, because its name starts with '_' or '.'.")
+
+        own = [path for path, problem in self._problems.items() if problem in (None, _EMPTY)]
+        self.ids = dict(zip(own, range(1, len(own) + 1) if known_ids is None else _lasting_ids(own, known_ids)))
+        for path, problem in self._problems.items():
+            if problem:
+                log.warning("No %s were read from %s: %s.", table, path, problem)
+
+    def listing(self) -> DataFrame:
+        """Every file, with its ``file_id`` if it counts as a source, and the ``problem`` if it gives no rows."""
+        paths = list(self._problems)
+        columns = {
+            "table_name": pa.array([self.table] * len(paths), pa.string()),
+            "path": pa.array(paths, pa.string()),
+            "file_id": pa.array(map(self.ids.get, paths), pa.int64()),
+            "uploaded_at": pa.array([modified for *_, modified in self._files], pa.timestamp("ms", "UTC")),
+            "problem": pa.array(self._problems.values(), pa.string()),
+        }
+        return self.spark.createDataFrame(pa.table(columns))
+
+    def rows(self) -> DataFrame:
+        return self._workbooks() if self.table == "workbooks" else self._markdown_lines()
+
+    def _problem(self, path: str, size: int, root: str) -> str | None:
+        below_root = path.removeprefix(root) or path[path.rindex("/") :]
+        if not path.lower().endswith(self._extensions):
+            return _FOREIGN
+        return _HIDDEN if "/_" in below_root or "/." in below_root else None if size else _EMPTY
+
+    def _load(self, file_format: str) -> DataFrame:
+        any_case = ("".join(f"[{letter}{letter.upper()}]" for letter in extension) for extension in self._extensions)
+        reader = self.spark.read.format(file_format)
+        return reader.load(str(self._root), pathGlobFilter="*{" + ",".join(any_case) + "}", recursiveFileLookup=True)
+
+    def _workbooks(self) -> DataFrame:
+        """Spark passes over files of zero bytes, so they are added from the listing, to be reported as unreadable."""
+        contents = self._load("binaryFile").select(_listed_path(), F.col("content").alias("file_bytes"))
+        empty = self.listing().where(F.col("problem") == _EMPTY).withColumn("file_bytes", F.lit(b""))
+        read = contents.join(self.listing().where(F.isnull("problem")), "path")
+        return read.unionByName(empty).select(WORKBOOKS.names)
+
+    def _markdown_lines(self) -> DataFrame:
+        """A large file is read in splits. Each numbers its own lines, and the counts of those before it are added."""
+        lines = materialize(
+            self._load("text").select(
+                _listed_path(),
+                F.col("_metadata.file_block_start").alias("split"),
+                F.monotonically_increasing_id().alias("place"),
+                F.col("value").alias("line_text"),
+            ),
+            "markdown-lines",
+        )
+        splits = lines.groupBy("path", "split").agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
+        last_line_no = F.sum("size").over(Window.partitionBy("path").orderBy("split"))
+        shifts = splits.select("path", "split", (last_line_no - F.col("last_place")).alias("shift"))
+        known = shifts.join(self.listing().where(F.isnull("problem")), "path")
+        located = lookup(lines, known, "path", "split", how="inner")
+        return located.withColumn("line_no", (F.col("place") + F.col("shift")).cast("int")).select(MARKDOWN_LINES.names)
+
+
+def _listed_path() -> Column:
+    """The path of a row's file as a listing spells it, without the escapes of a URL."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path")
+
+
+def _lasting_ids(paths: Sequence[str], known: Mapping[str, int]) -> list[int]:
+    """Ascending ids under which known paths keep theirs. Only if a gap is used up are all paths numbered anew."""
+    ids = [0]
+    for is_known, run in groupby(paths, known.__contains__):
+        run = list(run)
+        if is_known:
+            ids += map(known.get, run)
+            continue
+        after = len(ids) - 1 + len(run)
+        step = (known[paths[after]] - ids[-1]) // (len(run) + 1) if after < len(paths) else _ID_SPACING
+        if step < 1:
+            return _lasting_ids(paths, {})
+        ids += range(ids[-1] + step, ids[-1] + step * len(run) + 1, step)
+    return ids[1:]
 
 
 def read_profile_file(spark: SparkSession, path: str) -> DataFrame:
@@ -61,28 +137,31 @@ def read_profile_file(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([row], SEARCH_PROFILES)
 
 
-def _file_ids(rows: DataFrame) -> DataFrame:
-    return numbered(rows.select("path").distinct(), ["path"], "file_id")
-
-
 def import_files(
     spark: SparkSession, data_dir: str, workbooks: str, trackers: str, checklists: str, profile: str | None = None
 ) -> Tables:
     """Make the files the source tables at ``data_dir``, where every job can then read them.
 
     Each path is one file or a folder. A missing one stops the import before any table is written, except
-    for the profile, which is optional.
+    for the profile, which is optional. The table ``source_files`` lists every file, read or not. A file keeps its
+    id from one import to the next, so that an incremental load does not take it for changed.
     """
-    if missing := [path for path in (workbooks, trackers, checklists) if not SharedPath(spark, path).exists()]:
+    paths = {"workbooks": workbooks, "tracker_lines": trackers, "checklist_lines": checklists}
+    if missing := [path for path in paths.values() if not SharedPath(spark, path).exists()]:
         raise FileNotFoundError(f"Missing sources: {', '.join(missing)}")
+    tables = Tables(spark, data_dir)
+    earlier = tables[SOURCE_FILES].where(F.isnotnull("file_id")).collect() if SOURCE_FILES in tables else []
+    sources = [
+        SourceFiles(spark, table, path, {file.path: file.file_id for file in earlier if file.table_name == table})
+        for table, path in paths.items()
+    ]
+
     has_profile = profile is not None and SharedPath(spark, profile).exists()
     imported = {
-        "workbooks": read_workbook_files(spark, workbooks),
-        "tracker_lines": read_markdown_files(spark, trackers),
-        "checklist_lines": read_markdown_files(spark, checklists),
+        **{files.table: files.rows() for files in sources},
+        SOURCE_FILES: reduce(DataFrame.union, [files.listing() for files in sources]),
         "search_profiles": read_profile_file(spark, profile) if has_profile else empty_table(spark, SEARCH_PROFILES),
     }
-    tables = Tables(spark, data_dir)
     if "sheet_rows" not in tables:
         imported["sheet_rows"] = empty_table(spark, SHEET_ROWS)
     with tables.update() as update:

@@ -2,6 +2,8 @@
 
 import json
 from datetime import date
+from io import BytesIO
+from zipfile import is_zipfile
 
 import pytest
 
@@ -63,7 +65,10 @@ def test_every_sample_workbook_is_read_or_listed(spark, sample_dir):
     files = Tables(spark, sample_dir)["workbooks"]
     decoded = workbooks.decode(files)
     read = sheets.parse(decoded).select("file_id").distinct()
-    assert tuples(read.union(workbooks.unreadable(decoded).select("file_id"))) == tuples(files.select("file_id"))
+    unreadable = workbooks.unreadable(decoded).select("file_id")
+    assert tuples(read.union(unreadable)) == tuples(files.select("file_id"))
+    not_archives = [(file.file_id,) for file in files.collect() if not is_zipfile(BytesIO(file.file_bytes))]
+    assert tuples(unreadable) == sorted(not_archives) and len(not_archives) <= files.count() / 10
 
 
 def test_tracker_line_becomes_a_typed_row(spark):
@@ -101,10 +106,10 @@ def test_quarantine_keeps_the_raw_content_of_dropped_lines(spark, tmp_path):
 def test_markdown_folder_keeps_file_and_line_order_across_splits(spark, tmp_path):
     long_file = [f"- [ ] https://x.example/{n} | Café {n} | 分析" if n % 7 else "" for n in range(1, 600)]
     (tmp_path / "b.md").write_bytes("\r\n".join(long_file).encode())
-    (tmp_path / "a file.md").write_bytes("\ufeff- [ ] u | c | r\n\nlast".encode())
+    (tmp_path / "a file+1%.MD").write_bytes("\ufeff- [ ] u | c | r\n\nlast".encode())
     (tmp_path / "notes.txt").write_text("- [ ] not | a | source")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
-        lines = folders.read_markdown_files(spark, str(tmp_path))
+        lines = folders.SourceFiles(spark, "checklist_lines", str(tmp_path)).rows()
     expected = markdown("- [ ] u | c | r", "", "last") + markdown(*long_file, file_id=2)
     assert_same_rows(lines.drop("uploaded_at"), table(spark, "checklist_lines", expected).drop("uploaded_at"))
     items = tuples(ingest.ingest_checklist(spark, str(tmp_path)))
@@ -118,3 +123,45 @@ def test_workbook_folder_is_numbered_by_path(spark, tmp_path):
     assert tuples(rows.select("file_id", "company")) == [(1, "a"), (2, "b")]
     with pytest.raises(FileNotFoundError, match="tracker_lines"):
         ingest.split_tracker_lines(spark, str(tmp_path))
+
+
+def test_every_file_of_a_folder_is_read_or_listed(spark, tmp_path, caplog):
+    (tmp_path / "in").mkdir()
+    book = workbook(text_rows(["Date", "Company"], [None, "Acme"]))
+    for name, content in {"B.XLSX": book, "_c.xlsx": book, "d.xls": book, "e.xlsx": b""}.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    rows = ingest.ingest_workbooks(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    side = Tables(spark, tmp_path / "out")
+
+    assert tuples(rows.select("file_id", "company")) == [(1, "Acme")]
+    assert tuples(side["unreadable_workbooks"].select("file_id")) == [(2,)]
+    assert tuples(side["source_files"].selectExpr("substring_index(path, '/', -1)", "file_id", "problem")) == [
+        ("B.XLSX", 1, None),
+        ("_c.xlsx", None, "hidden name"),
+        ("d.xls", None, "other extension"),
+        ("e.xlsx", 2, "empty"),
+    ]
+    assert "_c.xlsx: hidden name" in caplog.text
+
+
+def test_a_folder_of_only_empty_workbooks_gives_no_rows(spark, tmp_path):
+    (tmp_path / "a.xlsx").touch()
+    assert ingest.ingest_workbooks(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_file_given_by_name_is_read_or_refused_but_never_passed_over(spark, tmp_path):
+    for name in ("list.txt", "_list.md"):
+        (tmp_path / name).write_text("- [ ] u | c | r")
+    assert tuples(ingest.ingest_checklist(spark, str(tmp_path / "list.txt"))) == [(1, 1, "u", "c", "r")]
+    with pytest.raises(ValueError, match="cannot read"):
+        ingest.ingest_checklist(spark, str(tmp_path / "_list.md"))
+
+
+def test_files_keep_their_ids_and_their_order_as_others_arrive(spark, tmp_path):
+    ids, renumberings = {}, 0
+    for name in ["z", "a", *[f"m{99 - number}" for number in range(30)], "zz"]:
+        (tmp_path / f"{name}.md").write_text("text")
+        earlier, ids = ids, folders.SourceFiles(spark, "tracker_lines", str(tmp_path), ids).ids
+        renumberings += not earlier.items() <= ids.items()
+        assert [ids[path] for path in sorted(ids)] == sorted(set(ids.values()))
+    assert renumberings == 1
