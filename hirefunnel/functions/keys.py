@@ -21,3 +21,8 @@ def match_prefix(company_slug: Column | str, role_slug: Column | str) -> Column:
 def key_block(key: Column | str) -> Column:
     """The first part of a key, normally the company. Keys of different blocks never match."""
     return F.substring_index(key, SEPARATOR, 1)
+
+
+def key_shelf(key: Column | str) -> Column:
+    """The block with the first letter of the next part. A title's prefix matches only keys of its own shelf."""
+    return F.left(key, F.length(key_block(key)) + len(SEPARATOR) + 1)

@@ -2,7 +2,8 @@
 
 An edit of any age can split or join past spells, so a job's whole history is needed. Keeping it as
 per-job state would put a busy job into one task. It is kept as a table instead, and each micro-batch
-works out the alerts of the jobs it concerns with the batch operators.
+works out the alerts of the jobs it concerns with the batch operators. A second table files the moments of
+applying by day, so that a tick of the clock reads only the days whose wait is running out.
 """
 
 from collections.abc import Callable
@@ -12,15 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirefunnel.analytics.history import spells
-from hirefunnel.functions.dates import MICROS_PER_DAY, in_utc, instant
+from hirefunnel.functions.dates import MICROS_PER_DAY, in_utc, instant, utc_day
 from hirefunnel.settings import FOLLOW_UP_DAYS
 from hirefunnel.storage.keyed import KeyedTable
 from hirefunnel.storage.scratch import materialize
 from hirefunnel.storage.tables import Update, empty_table
 from hirefunnel.streaming.runner import CATCH_UP, LiveTables, Pace
 
-ALERTS = KeyedTable("overdue_alerts", ("job_id", "applied_at"))
-_SEEN_CHANGES = KeyedTable("seen_changes", ("change_id",))
+ALERTS = KeyedTable("overdue_alerts", ("job_id", "applied_at"), bucket_by="job_id")
+_SEEN_CHANGES = KeyedTable("seen_changes", ("job_id", "change_id"), bucket_by="job_id")
+_APPLIED_DAYS = KeyedTable("applied_days", ("day", "job_id", "changed_at"), bucket_by="day")
 
 
 def alerts_at(changes: DataFrame, now: datetime) -> DataFrame:
@@ -41,7 +43,10 @@ def overdue_alerts(
 
     def take_in(update: Update, batch: DataFrame) -> None:
         arrived = materialize(batch.distinct(), "arrived-changes", live.tables.spark)
+        applied = arrived.where((F.col("new_status") == "applied") & F.isnotnull("changed_at"))
         _SEEN_CHANGES.upsert(update, arrived)
+        dated = applied.select(utc_day("changed_at").alias("day"), "job_id", "changed_at")
+        _APPLIED_DAYS.upsert(update, dated.distinct())
         _reassess(update, arrived, in_utc(clock()))
 
     def let_time_pass() -> None:
@@ -59,9 +64,8 @@ def _reassess(update: Update, arrived: DataFrame, now: datetime) -> None:
     if _SEEN_CHANGES.name in tables:
         moments = (datetime.fromisoformat(tables.properties["clock"]), now)
         since, until = (instant(moment - timedelta(days=FOLLOW_UP_DAYS)) for moment in sorted(moments))
-        ran_out = tables[_SEEN_CHANGES.name].where(
-            (F.col("new_status") == "applied") & F.col("changed_at").between(since, until)
-        )
+        days = tables.spark.range(1).select(F.explode(F.sequence(utc_day(since), utc_day(until))).alias("day"))
+        ran_out = _APPLIED_DAYS.read(tables, days).where(F.col("changed_at").between(since, until))
         concerned = materialize(concerned.union(ran_out.select("job_id")).distinct(), "concerned-jobs")
         history = materialize(arrived.unionByName(_SEEN_CHANGES.read(tables, concerned)), "job-histories")
     ALERTS.replace_matching(update, concerned, alerts_at(history, now))

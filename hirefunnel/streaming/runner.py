@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hirefunnel.schemas import DECLARED
 from hirefunnel.storage.keyed import KeyedTable
-from hirefunnel.storage.paths import SharedPath
 from hirefunnel.storage.scratch import scratch_scope
 from hirefunnel.storage.tables import Tables, Update, empty_table
 
@@ -42,7 +41,14 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace = CATCH_UP) -> DataFrame:
     """``<data_dir>/<name>.parquet``, one file or a folder that files are added to, as a stream."""
-    table = SharedPath(spark, f"{data_dir}/{name}.parquet")
+    tables = Tables(spark, data_dir)
+    tables.require(name)
+    if name in tables.written():
+        raise ValueError(
+            f"{name} at {tables.root} is replaced as a whole by each import, so no stream can follow it. "
+            f"Run refresh_incremental after each import, or deliver new files into a folder {name}.parquet."
+        )
+    table = tables.root / f"{name}.parquet"
     # The file source accepts only a folder or a pattern, so a single file is named by a pattern.
     path = str(table) if table.is_folder() else f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(DECLARED[name]).option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
@@ -116,9 +122,15 @@ class LiveTables:
         writer = stream.writeStream.outputMode("update").foreachBatch(commit)
         run(self.tables.spark, writer, str(self.tables.root), pace, on_tick)
 
-    def mirror(self, aggregate: DataFrame, table: KeyedTable, pace: Pace) -> DataFrame:
-        """Keep a table equal to a streaming aggregate, and return it."""
-        self.follow(aggregate, table.upsert, pace)
+    def mirror(
+        self,
+        aggregate: DataFrame,
+        table: KeyedTable,
+        pace: Pace,
+        wanted: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> DataFrame:
+        """Keep a table equal to the ``wanted`` rows of a streaming aggregate, and return it."""
+        self.follow(aggregate, lambda update, batch: table.upsert(update, wanted(batch)), pace)
         if table.name not in self.tables:
             return empty_table(self.tables.spark, aggregate.schema)
         return table.read(self.tables)

@@ -10,10 +10,11 @@ from hirefunnel.sources import checklist
 from hirefunnel.sources.observations import Sources
 from hirefunnel.storage.keyed import KeyedTable
 from hirefunnel.storage.scratch import materialize
-from hirefunnel.storage.tables import Update, empty_table
+from hirefunnel.storage.tables import empty_table
 from hirefunnel.streaming.runner import CATCH_UP, LiveTables, Pace, run
 
 NEW_OPPORTUNITIES = KeyedTable("new_opportunities", ("jd_url",))
+_STORED_LINKS = KeyedTable("stored_links", ("jd_url",), bucket_by="jd_url")
 
 
 def ingest(streams: Sources, location: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -32,14 +33,10 @@ def merged_records(streams: Sources, location: str, pace: Pace = CATCH_UP) -> Da
     observations = streams.observations()
     spark = observations.sparkSession
     live = LiveTables(spark, location)
-
-    def take_in(update: Update, batch: DataFrame) -> None:
-        incremental.absorb(update, materialize(batch, "arrived-observations", spark))
-
-    live.follow(observations, take_in, pace)
+    live.follow(observations, incremental.absorb, pace)
     if incremental.RECORDS.name not in live.tables:
         with live.update() as update:
-            take_in(update, empty_table(spark, observations.schema))
+            incremental.absorb(update, empty_table(spark, observations.schema))
     return incremental.records(live.tables)
 
 
@@ -48,16 +45,23 @@ def new_opportunities(
 ) -> DataFrame:
     """Keep one row per recommended link that no stored job has, and return the table.
 
-    Sightings are counted before they meet the jobs, so a link that is listed very often joins as one row.
+    Sightings are counted before they meet the jobs, so a link that is listed very often joins as one row. The links
+    of the jobs are stored once per run, and each micro-batch reads only the buckets that its own links fall into.
     """
+    live = LiveTables(jobs.sparkSession, location)
+    with live.update() as update:
+        _STORED_LINKS.replace(update, jobs.where(is_link("jd_url")).select("jd_url").distinct())
+
+    def not_stored(batch: DataFrame) -> DataFrame:
+        sighted = materialize(batch, "sighted-links", jobs.sparkSession)
+        return sighted.join(_STORED_LINKS.read(live.tables, sighted.select("jd_url")), "jd_url", "left_anti")
+
     recommended = screen.verdict("role", F.lit("")) == RECOMMENDED
     items = checklist.parse(checklist_lines, "uploaded_at").where(is_link("jd_url") & recommended)
-    stored_links = jobs.where(is_link("jd_url")).select("jd_url").distinct()
     earliest = F.min(F.struct(F.col("uploaded_at").alias("first_seen"), "file_id", "line_no", "company", "role"))
     feed = (
         items.groupBy("jd_url")
         .agg(earliest.alias("first"), F.count("*").alias("sighting_count"))
-        .join(stored_links, "jd_url", "left_anti")
         .select("jd_url", "first.company", "first.role", "first.first_seen", "sighting_count")
     )
-    return LiveTables(jobs.sparkSession, location).mirror(feed, NEW_OPPORTUNITIES, pace)
+    return live.mirror(feed, NEW_OPPORTUNITIES, pace, not_stored)

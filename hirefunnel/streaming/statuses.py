@@ -19,8 +19,8 @@ from hirefunnel.vocabulary import ACTIVE_STATUSES, POSITIVE_STATUSES, SUBMITTED_
 
 CURRENT_STATUS = KeyedTable("current_status", ("job_id",))
 WEEKLY_ACTIVITY = KeyedTable("weekly_activity", ("week_start", "status"))
-COMPANY_FUNNEL = KeyedTable("company_funnel", ("company",))
-_LIVE_JOBS = KeyedTable("live_jobs", ("job_id",))
+COMPANY_FUNNEL = KeyedTable("company_funnel", ("company",), bucket_by="company")
+_LIVE_JOBS = KeyedTable("live_jobs", ("job_id",), bucket_by="job_id")
 
 _STAGES = {"active_roles": ACTIVE_STATUSES, "submitted": SUBMITTED_STATUSES, "positive": POSITIVE_STATUSES}
 _COUNTS = ("tracked_roles", *_STAGES)
