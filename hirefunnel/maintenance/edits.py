@@ -53,7 +53,7 @@ def append_entries(store: Tables, entries: DataFrame, as_of: datetime) -> None:
     """
     first_job_id, first_application_id = next_id(store["jobs"]), next_id(store["applications"])
     unset_flags = dict.fromkeys(("pdf_ready", "in_pipeline", "excel_present", "career_ops_present"), F.lit(0))
-    as_typed = dict.fromkeys(("raw_status", "source_status"), F.col("app_status"))
+    as_typed = dict.fromkeys(("raw_status", "normalized_status", "source_status"), F.col("app_status"))
     application_id = F.col("job_id") + (first_application_id - first_job_id)
 
     with scratch_scope(), store.update() as update:
@@ -80,10 +80,13 @@ def unmatched_changes(changes: DataFrame, applications: DataFrame) -> DataFrame:
 def apply_changes(store: Tables, changes: DataFrame) -> None:
     """Set every application to the status of its job's latest edit, exactly as it was written.
 
-    ``winning_changes`` records which edit that was, and ``unmatched_changes`` those without a target.
+    ``winning_changes`` records which edit that was, and ``unmatched_changes`` those without a target. The winners
+    of earlier deliveries compete again, so an older edit that is delivered later changes nothing.
     """
-    applications = store["applications"]
-    latest = usable_changes(changes).groupBy("job_id").agg(latest_change()).select("job_id", "latest.*")
+    applications, competing = store["applications"], usable_changes(changes)
+    if WINNING_CHANGES in store:
+        competing = competing.unionByName(store[WINNING_CHANGES], allowMissingColumns=True)
+    latest = competing.groupBy("job_id").agg(latest_change()).select("job_id", "latest.*")
     with store.update() as update:
         winners = update.replace(WINNING_CHANGES, latest)
         status = F.coalesce("status", "app_status")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hirefunnel.analytics import integrity
-from hirefunnel.maintenance import edits
+from hirefunnel.maintenance import edits, repair
 from hirefunnel.plans.locations import output_tables, working_copy
 from hirefunnel.schemas import STORE_TABLES
 from hirefunnel.settings import DEFAULT_AS_OF
@@ -31,7 +31,7 @@ def append_applications(
 def apply_status_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every application the status of its job's latest edit, and show which edit that was."""
     inputs = Tables(spark, data_dir)
-    store = working_copy(inputs, output_dir, *STORE_TABLES)
+    store = working_copy(inputs, output_dir, *STORE_TABLES, edits.WINNING_CHANGES)
     edits.apply_changes(store, inputs["status_changes"])
     edited = store["applications"].join(store[edits.WINNING_CHANGES], "job_id", "left")
     return edited.select("id", "job_id", "date_applied", "app_status", "source_status", "change_id")
@@ -55,6 +55,14 @@ def constraint_violations(spark: SparkSession, data_dir: str, output_dir: str |
         return integrity.violation_summary(update.replace("violations", offenders))
 
 
+def repair_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fold jobs that share a key, move their applications and skills, set orphans aside, and show each row's fate."""
+    store = working_copy(Tables(spark, data_dir), output_dir, *STORE_TABLES)
+    before = Tables(spark, str(store.root))
+    repair.repair(store)
+    return repair.outcomes(before, store)
+
+
 def jobs_without_application(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored jobs that no application points to. A rebuild leaves none."""
     tables = Tables(spark, data_dir)

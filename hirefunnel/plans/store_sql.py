@@ -67,6 +67,16 @@ CONSTRAINT_VIOLATIONS = "UNION ALL".join(
     ]
 )
 
+REPAIR_STORE = """
+WITH targets AS (SELECT id AS job_id, min(id) OVER (PARTITION BY external_key) AS kept_id FROM jobs)
+SELECT 'jobs' AS table_name, job_id AS id, if(job_id = kept_id, 'kept', 'merged') AS outcome, kept_id AS job_id
+FROM targets
+UNION ALL
+SELECT name, id, CASE WHEN kept_id IS NULL THEN 'orphan' WHEN kept_id = job_id THEN 'kept' ELSE 'moved' END, kept_id
+FROM (SELECT 'applications' AS name, id, job_id FROM applications UNION ALL SELECT 'skills', id, job_id FROM skills)
+LEFT JOIN targets USING (job_id)
+"""
+
 JOBS_WITHOUT_APPLICATION = """
 SELECT id, company, role FROM jobs WHERE NOT EXISTS (FROM applications WHERE job_id = jobs.id)
 """

@@ -1,14 +1,16 @@
 """Reruns, side tables and edge cases of the jobs that change the store or write reports."""
 
+import pytest
+
 from hirefunnel.analytics import applications as reports
 from hirefunnel.analytics import integrity
 from hirefunnel.maintenance import edits, incremental
 from hirefunnel.plans import applications, exports, openings, refresh, store
 from hirefunnel.publishing import privacy
-from hirefunnel.schemas import APPLICATIONS, JOBS
+from hirefunnel.schemas import APPLICATIONS, JOBS, STORE_TABLES
 from hirefunnel.sources.observations import Sources
 from hirefunnel.storage.tables import Tables
-from tests.support import assert_matches_sql, assert_same_rows, moment, sheet, tuples, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, moment, run_sql, sheet, tuples, write_tables
 
 
 def test_a_late_file_undoes_an_earlier_entity_and_touches_nothing_else(spark, tmp_path):
@@ -25,7 +27,7 @@ def test_a_late_file_undoes_an_earlier_entity_and_touches_nothing_else(spark, tm
     before = incremental.records(state).drop("first_seen")
     incremental.load(state, Sources.of(Tables(spark, data_dir)))
     assert_same_rows(incremental.records(state).drop("first_seen"), before)
-    assert state["observations"].count() == 3
+    assert incremental.OBSERVATIONS.read(state).count() == 3
 
 
 def test_the_restart_drill_really_stops_between_the_two_tables(spark, tmp_path):
@@ -82,6 +84,37 @@ def test_applying_changes_twice_alters_only_statuses(spark, odd_dir, tmp_path):
     assert_matches_sql(unmatched, "unmatched_status_changes", odd_dir)
 
 
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_two_deliveries_of_changes_in_either_order_equal_one(spark, odd_dir, tmp_path, order):
+    given = {name: run_sql(odd_dir, f"FROM {name}").to_pylist() for name in ("applications", "status_changes")}
+    for half in order:
+        delivery = write_tables(tmp_path / str(half), **given | {"status_changes": given["status_changes"][half::2]})
+        result = store.apply_status_changes(spark, delivery, str(tmp_path / "out"))
+    assert_matches_sql(result, "apply_status_changes", odd_dir)
+
+
+def test_an_appended_application_counts_in_the_headline_figures(spark, tmp_path):
+    entry = {"entry_id": 1, "company": "Acme", "role": "Chef", "source": "s", "app_status": "applied"}
+    store.append_applications(spark, write_tables(tmp_path / "in", new_applications=[entry]), str(tmp_path / "out"))
+    figures = openings.funnel_kpis(spark, str(tmp_path / "out")).first()
+    assert (figures.tracked_roles, figures.active_roles) == (1, 1)
+
+
+def test_a_repair_leaves_no_shared_key_or_orphan_and_a_second_one_changes_nothing(spark, odd_dir, tmp_path):
+    outcomes = store.repair_store(spark, odd_dir, str(tmp_path)).select("outcome").distinct()
+    assert tuples(outcomes) == [("kept",), ("merged",), ("moved",), ("orphan",)]
+    checks = store.constraint_violations(spark, str(tmp_path)).where("rule_name IN ('unique', 'foreign_key')")
+    assert tuples(checks.select("bad_rows")) == [(0,)] * 3
+
+    given, once = Tables(spark, odd_dir), Tables(spark, tmp_path)
+    assert tuples(store.repair_store(spark, odd_dir, str(tmp_path)).select("outcome").distinct()) == [("kept",)]
+    twice = Tables(spark, tmp_path)
+    for name in STORE_TABLES:
+        assert_same_rows(twice[name], once[name])
+        every_row = twice[name].union(twice[f"{name}_set_aside"].select(given[name].columns))
+        assert_same_rows(every_row.drop("job_id"), given[name].drop("job_id"))
+
+
 def test_constraints_catch_null_and_shared_ids(spark, tmp_path):
     job = {"external_key": "k", "company": "Acme", "role": "Analyst", "source": "s", "updated_at": moment("2026-01-01")}
     data_dir = write_tables(
@@ -103,14 +136,14 @@ def test_constraints_catch_null_and_shared_ids(spark, tmp_path):
 def test_report_sections_hold_exactly_the_rows_of_their_jobs(spark, odd_dir, tmp_path):
     applications.analysis_report(spark, odd_dir, str(tmp_path / "analysis"))
     applications.insights_report(spark, odd_dir, str(tmp_path / "insights"))
-    folders = ("analysis/public", "analysis/private", "insights")
-    public, private, insights = (Tables(spark, tmp_path / folder) for folder in folders)
+    public = {path.name: spark.read.parquet(str(path)) for path in (tmp_path / "analysis/public").iterdir()}
+    private, insights = (Tables(spark, tmp_path / folder) for folder in ("analysis/private", "insights"))
     assert list(private.written()) == ["outreach_list"]
-    assert (len(public.written()), len(insights.written())) == (7, 7)
-    assert not [name for name in public.written() if "linkedin_contact" in public[name].columns]
-    for tables in (public, private, insights):
-        for name in tables.written():
-            assert_matches_sql(tables[name], name, odd_dir)
+    assert (len(public), len(insights.written())) == (7, 7)
+    assert not [name for name, rows in public.items() if "linkedin_contact" in rows.columns]
+    others = {name: tables[name] for tables in (private, insights) for name in tables.written()}
+    for name, rows in (public | others).items():
+        assert_matches_sql(rows, name, odd_dir)
     assert spark.sql("SELECT count(*) FROM jobs").first()[0] == Tables(spark, odd_dir)["jobs"].count()
 
 
