@@ -12,7 +12,7 @@ Keys of different companies never interact, so the work is divided into *blocks*
   decisions for them with aggregations and joins.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Iterator, Tuple
@@ -92,20 +92,23 @@ def resolve_by_replay(keyed: DataFrame) -> DataFrame:
     """
 
     def replay(batches: Iterator[Tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        open_block, sorted_keys = None, []
+        open_block, known_keys, sorted_keys = None, set(), []
         for columns in batches:
-            entities, decisions = [], []
-            for block, key, prefix in zip(*(column.to_pylist() for column in columns)):
+            blocks, entities, prefixes = (column.to_numpy(zero_copy_only=False).tolist() for column in columns)
+            decisions = ["exact"] * len(entities)
+            for row, (block, key, prefix) in enumerate(zip(blocks, entities, prefixes)):
                 if block != open_block:
-                    open_block, sorted_keys = block, []
-                slot, start = bisect_left(sorted_keys, key), bisect_left(sorted_keys, prefix)
-                under_prefix = sum(known.startswith(prefix) for known in sorted_keys[start : start + 2])
-                is_known = sorted_keys[slot : slot + 1] == [key]
-                decision = "exact" if is_known else ("new", "prefix", "ambiguous")[under_prefix]
-                entities.append(sorted_keys[start] if decision == "prefix" else key)
-                decisions.append(decision)
-                if decision in ("new", "ambiguous"):
-                    sorted_keys.insert(slot, key)
+                    open_block, known_keys, sorted_keys = block, set(), []
+                if key in known_keys:
+                    continue
+                start = bisect_left(sorted_keys, prefix)
+                under_prefix = [known for known in sorted_keys[start : start + 2] if known.startswith(prefix)]
+                decisions[row] = ("new", "prefix", "ambiguous")[len(under_prefix)]
+                if len(under_prefix) == 1:
+                    entities[row] = under_prefix[0]
+                else:
+                    known_keys.add(key)
+                    insort(sorted_keys, key)
             outcome = [pa.array(values, pa.string()) for values in (entities, decisions)]
             yield pa.StructArray.from_arrays(outcome, ["entity_key", "decision"])
 
