@@ -28,19 +28,28 @@ def identity(hashed: Column | str = "text_hash") -> Column:
     return F.struct("doc_id", hashed).alias("identity")
 
 
+def corpus_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join wide rows to a narrow table that grows with the corpus.
+
+    The table is hashed partition by partition, so it is never broadcast and the wide rows are never sorted.
+    """
+    return lookup(rows, table.hint("shuffle_hash"), key, how=how)
+
+
 def apply_decisions(docs: DataFrame, report: DataFrame, copies: Column) -> DataFrame:
     """Every document, with all its columns, as many times as an operator's report says.
 
-    ``copies`` is an aggregate over the report's rows for one document. Only the documents that do not simply
-    stay are joined to the corpus, so if Spark measures them to be few, no text is shuffled.
+    ``copies`` is an aggregate over the report's rows for one document. The join's table holds only the
+    documents that do not simply stay.
     """
     totals = report.groupBy(identity()).agg(F.count("*").alias("deliveries"), copies.cast("long").alias("copies"))
     changes = materialize(totals.where((F.col("deliveries") != 1) | (F.col("copies") != 1)), "decisions")
     rows = docs.select(identity(text_hash()), F.struct("*").alias("row"))
 
-    decided = lookup(rows, changes, "identity").fillna(1, ["deliveries", "copies"]).where(F.col("deliveries") == 1)
+    decided = corpus_lookup(rows, changes, "identity").fillna(1, ["deliveries", "copies"]).where("deliveries = 1")
     repeated = changes.where((F.col("deliveries") > 1) & (F.col("copies") > 0))
     if not repeated.isEmpty():
-        decided = decided.unionByName(lookup(rows, repeated, "identity", how="inner").dropDuplicates(["identity"]))
+        once = corpus_lookup(rows, repeated, "identity", how="inner").dropDuplicates(["identity"])
+        decided = decided.unionByName(once)
     staying = decided.where(F.col("copies") > 0)
     return staying.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirefunnel.llm.batches import replace_column
-from hirefunnel.llm.documents import apply_decisions, identity, text_hash, whole_text
+from hirefunnel.llm.documents import apply_decisions, corpus_lookup, identity, text_hash, whole_text
 from hirefunnel.llm.minhash import SKETCH, MinHash
 from hirefunnel.llm.tiles import LinkTest, components_within
 from hirefunnel.operators.components import relabel
@@ -65,13 +65,14 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     entries = sets.select(F.explode("buckets").alias("group"), "node")
     buckets = entries.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
     shared = buckets.where("size > 1").groupBy("size", "members").agg(F.min("group").alias("group")).select("group")
-    members = lookup(entries, materialize(shared, "shared-buckets"), "group", how="left_semi")
-    return materialize(lookup(members, sets.select("node", F.col("signature").alias("payload")), "node"), "buckets")
+    members = corpus_lookup(entries, materialize(shared, "shared-buckets"), "group", how="left_semi")
+    signatures = sets.select("node", F.col("signature").alias("payload"))
+    return materialize(corpus_lookup(members, signatures, "node"), "buckets")
 
 
 def _with_texts(neighbours: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = neighbours.join(sets, "node").select(F.col("component").alias("group"), "node", "identity")
-    fetched = lookup(texts, materialize(wanted, "neighbours"), "identity", how="inner")
+    fetched = corpus_lookup(texts, materialize(wanted, "neighbours"), "identity", how="inner")
     once = fetched.select("group", "node", F.col("text").cast("binary").alias("payload")).distinct()
     return materialize(once, "neighbour-texts")
 
