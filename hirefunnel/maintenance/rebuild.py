@@ -51,13 +51,14 @@ def rebuild(
         "app_status": F.col("normalized_status"),
         "source_status": F.col("raw_status"),
     }
-    other_tables = {
+    tables = {
+        "jobs": conform(rows, JOBS),
         "applications": conform(rows.withColumns(as_application), APPLICATIONS),
         "skills": empty_table(store.spark, SKILLS),
         **(side_tables or {}),
     }
     with store.update() as update:
-        update.replace("jobs", conform(rows, JOBS))
         if after_jobs:
+            update.replace("jobs", tables.pop("jobs"))
             after_jobs()
-        update.replace_all(other_tables)
+        update.replace_all(tables)

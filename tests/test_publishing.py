@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirefunnel.plans import exports
 from hirefunnel.storage.public import PublicFolder
-from tests.support import JOBS, moment, tuples, write_tables
+from tests.support import JOBS, configured, moment, tuples, write_tables
 
 # The address is made up for the test.
 ADDRESS = "pat@example.com"
@@ -83,3 +83,13 @@ def test_a_failed_publication_leaves_the_previous_one_untouched(spark, tmp_path)
         draft.document("note.txt", spark.range(1).select(F.lit("second")))
         draft.table("numbers", spark.range(5).where(F.raise_error("the write fails").isNull()))
     assert contents(tmp_path) == {"note.txt": "first\n"}
+
+
+def test_a_folder_on_another_file_system_is_drafted_beside_itself(spark, tmp_path):
+    with configured(spark, {"fs.viewfs.mounttable.site.link./www": tmp_path.as_uri()}):
+        public = PublicFolder(spark, "viewfs://site/www/public")
+        for text in ("first", "second"):
+            with public.publication() as draft:
+                draft.document("note.txt", spark.range(1).select(F.lit(text)))
+    assert [path.name for path in tmp_path.iterdir()] == ["public"]
+    assert (tmp_path / "public/note.txt").read_text() == "second\n"
