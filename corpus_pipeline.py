@@ -50,12 +50,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to shared storage and read again."""
-    docs = read_table(spark, sf_dir)
-    for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with scratch_scope():
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+    """Apply the stages to the folder's ``documents``. Each result is written to shared storage and read again.
+
+    A stage's working tables are removed when it ends, and all results but the last when the run does.
+    """
+    docs, last_path = read_table(spark, sf_dir), scratch_path(spark, "corpus")
+    with scratch_scope():
+        paths = [*(scratch_path(spark, name) for name, _ in STAGES[:-1]), last_path]
+        for (_, stage), path in zip(STAGES, paths):
+            with scratch_scope():
+                result = stage(spark, docs, sf_dir)
+                result.write.parquet(path)
+            docs = spark.read.schema(result.schema).parquet(path)
     return docs
