@@ -33,10 +33,19 @@ class _Stretch:
     def area(self) -> int:
         return self.lines[0].area
 
+    @property
+    def article(self) -> int:
+        return self.lines[0].article
+
     @property
     def has_headline(self) -> bool:
         return any(line.is_headline for line in self.lines)
 
+    @property
+    def is_titled(self) -> bool:
+        """Whether it has a body as well as a headline."""
+        return self.has_headline and len(self.lines) > 1
+
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every row's ``html``; see :func:`main_text`.
@@ -56,8 +65,9 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     """The article's blocks in page order, with references decoded and white space collapsed, joined by spaces.
 
     A stretch surges if ``window`` lines of it reach ``surge`` characters, or if nothing on the page is denser. The
-    article is the heaviest surging stretch, with a bonus for the headline; the first wins a tie. Stretches
-    in the same area continue it, as after an advert or a list of links, and so does what surges between them.
+    article is the heaviest surging stretch, with a bonus for the headline; the first wins a tie. However long, what
+    trails a declared article without a headline is discussion of it. Stretches in the same area continue the article,
+    as after an advert or a list of links, and so does what surges between them.
     """
     stretches = list(_stretches(page_lines(html), window))
     if not stretches:
@@ -73,7 +83,7 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
 
 
 def _stretches(lines: list[Line], window: int) -> Iterator[_Stretch]:
-    gap = [Line("", 0, -1, False)] * window
+    gap = [Line("", 0, -1)] * window
     page = [line for _, area in groupby(lines, lambda line: line.area) for line in (*area, *gap)]
     totals = [0, *accumulate(line.weight for line in page)]
     sums = [later - earlier for earlier, later in zip(totals, totals[window:])]
@@ -87,11 +97,23 @@ def _stretches(lines: list[Line], window: int) -> Iterator[_Stretch]:
 
 
 def _article(stretches: list[_Stretch], level: int) -> _Stretch:
-    def claim(place: int) -> tuple[bool, int]:
+    declared_at = _declared_at(stretches, level)
+
+    def claim(place: int) -> tuple[bool, bool, int]:
         stretch = stretches[place]
-        has_body_and_headline = stretch.has_headline and len(stretch.lines) > 1
         follows_headline = place > 0 and stretches[place - 1].lines[-1].is_headline
-        boost = _WITH_HEADLINE if has_body_and_headline else _AFTER_HEADLINE if follows_headline else 1
-        return stretch.peak >= level or has_body_and_headline, boost * sum(line.weight for line in stretch.lines)
+        boost = _WITH_HEADLINE if stretch.is_titled else _AFTER_HEADLINE if follows_headline else 1
+        trails = place > declared_at and boost == 1 and not stretch.article
+        weight = sum(line.weight for line in stretch.lines)
+        return not trails, stretch.peak >= level or stretch.is_titled, boost * weight
 
     return stretches[max(range(len(stretches)), key=claim)]
+
+
+def _declared_at(stretches: list[_Stretch], level: int) -> int:
+    """Where an ``article`` element has the headline, or surges as the only one; past the end if none does."""
+    is_only = len({stretch.article for stretch in stretches if stretch.article}) == 1
+    for place, stretch in enumerate(stretches):
+        if stretch.article and (stretch.is_titled or (is_only and stretch.peak >= level)):
+            return place
+    return len(stretches)

@@ -1,32 +1,12 @@
 """A web page stripped of its markup: one line per block of text, however the source was wrapped."""
 
-import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import accumulate
 
+from hirefunnel.llm.furniture import introduces_comments, introduces_furniture, is_anchor, is_furniture, is_layout
 from hirefunnel.llm.markup import BLOCKS, VOID, attributes, collapse_space, tags
 
-# Tags, and words in a class, id or role, by which a page marks what is not its content.
-_FURNITURE_TAGS = frozenset("aside button canvas dialog footer form menu nav object select svg template video".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr "
-    "masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "reply search share sharing side sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_CONTENT_WORDS = frozenset("article entry post story".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Letters after digits give away a generated name, in which words occur only by chance.
-_GENERATED_NAME = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*+")
-
-# Headings that introduce furniture, in English, German, French and Spanish.
-_FURNITURE_HEADING = re.compile(
-    r"[\d\W]*(?:(?:reader )?comments?|replies|responses|leave a (?:comment|reply)|related(?: articles| posts| stories)?"
-    r"|advertisement|kommentare|anzeige|commentaires|publicité|comentarios|publicidad)[\d\W]*",
-    re.IGNORECASE,
-)
-
 # Elements that divide a page into areas; and open elements that the start of another one ends.
 _CONTAINERS = frozenset("article body center div form main section td".split())
 _IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
@@ -36,12 +16,16 @@ _HEADINGS = _SUBHEADINGS | {"h1"}
 
 @dataclass(slots=True)
 class Line:
-    """``weight`` is the length, or 0 for a line of links. Lines of one ``area`` lie in the same or twin containers."""
+    """``weight`` is the length, or 0 for a line of links. Lines of one ``area`` lie in the same or twin containers.
+
+    ``article`` tells apart the elements that the page declares to be articles, and is 0 outside them.
+    """
 
     text: str
     weight: int
     area: int
-    block: str
+    block: str = ""
+    article: int = 0
 
     @property
     def is_headline(self) -> bool:
@@ -50,13 +34,26 @@ class Line:
 
 @dataclass(slots=True)
 class _Element:
-    name: str
-    block: str
-    area: int
-    in_article: bool
-    first_line: int
+    """An open element. ``comments_from`` is the line of a heading in it under which reader comments run."""
+
+    name: str = ""
+    given: dict[str, str] = field(default_factory=dict)
+    block: str = ""
+    area: int = 0
+    article: int = 0
+    first_line: int = 0
+    first_landmark: int = 0
     is_furniture: bool = False
-    is_named: bool = False
+    comments_from: int | None = None
+
+
+@dataclass(slots=True)
+class _Furniture:
+    """A range of lines. ``may_wrap`` says that it shows signs of lying around the article instead of beside it."""
+
+    first: int
+    end: int
+    may_wrap: bool = False
 
 
 def page_lines(html: str) -> list[Line]:
@@ -75,16 +72,19 @@ def page_lines(html: str) -> list[Line]:
 class _Reader:
     def __init__(self):
         self.lines: list[Line] = []
-        self.stack, self.open = [_Element("", "", 0, False, 0)], Counter()
+        self.stack, self.open = [_Element()], Counter()
         self.pieces: list[str] = []
-        self.link_length = 0
+        self.in_link, self.link_length = False, 0
         self.areas: dict[tuple, int] = {}
-        self.furniture: list[tuple[str, int, int]] = []
+        # The line at which each ``main`` or ``article`` element starts.
+        self.landmarks: list[int] = []
+        self.last_headline = self.last_prose = self.last_in_main = -1
+        self.furniture: list[_Furniture] = []
         self.lone_lines: list[tuple[Line, int, bool]] = []
 
     def add_text(self, text: str) -> None:
         self.pieces.append(text)
-        if self.open["a"]:
+        if self.in_link:
             self.link_length += len(collapse_space(text))
 
     def start(self, name: str, written: str) -> None:
@@ -94,16 +94,24 @@ class _Reader:
                 self.end(self.stack[-1].block)
         if name in VOID or written == "/" or written.endswith((" /", '"/', "'/")):
             return
-        parent, given = self.stack[-1], attributes(written) if written else {}
-        is_comment = name == "article" and parent.in_article
-        is_furniture = is_comment or _is_furniture(name, given, parent.in_article or self.open["main"] > 0)
-        if is_furniture:
+        parent, given = self.stack[-1], self._telling_attributes(name, written)
+        if name == "a":
+            self.in_link = "href" in given
+        elif name in _HEADINGS and parent.comments_from is not None and name <= self.lines[parent.comments_from].block:
+            self._end_comments(parent)
+
+        is_reply = name == "article" and parent.article > 0 and self.last_prose >= self.landmarks[parent.article - 1]
+        is_marked = is_reply or is_furniture(name, given, parent.article > 0 or self.open["main"] > 0)
+        if is_marked:
             self._end_line()
-        block, in_article = name if name in BLOCKS else parent.block, parent.in_article or name == "article"
-        element = _Element(name, block, parent.area, in_article, len(self.lines), is_furniture, bool(given))
-        if name in _CONTAINERS and not parent.in_article:
+        block, first_line = name if name in BLOCKS else parent.block, len(self.lines)
+        element = _Element(name, given, block, parent.area, parent.article, first_line, len(self.landmarks), is_marked)
+        if name in _CONTAINERS and not parent.article:
             look = given.get("class") or ("" if name == "section" else len(self.areas))
             element.area = self.areas.setdefault((parent.area, name, look), len(self.areas) + 1)
+            if name in ("article", "main"):
+                self.landmarks.append(first_line)
+                element.article = len(self.landmarks) if name == "article" else 0
         self.stack.append(element)
         self.open[name] += 1
 
@@ -111,40 +119,85 @@ class _Reader:
         if name in BLOCKS:
             self._end_line()
         if self.open[name]:
-            while self._close_innermost() != name:
+            while self._close_innermost(name) != name:
                 pass
 
     def finish(self) -> list[Line]:
-        """Drop the furniture. A wrapper that is named like furniture, but holds the headline and the bulk, is none."""
+        """Drop the furniture. What may wrap the article, and holds the bulk of the remaining text, is none."""
         self._end_line()
         while len(self.stack) > 1:
-            self._close_innermost()
+            self._close_innermost("")
+        self._end_comments(self.stack[0])
         self._adopt_lone_lines()
-        weights = [0, *accumulate(line.weight for line in self.lines)]
-        headlines = [0, *accumulate(line.is_headline for line in self.lines)]
-        nesting = [0] * len(weights)
-        for name, first, end in self.furniture:
-            holds_article = headlines[end] > headlines[first] and 2 * (weights[end] - weights[first]) > weights[-1]
-            if not (name in _CONTAINERS and holds_article):
-                nesting[first] += 1
-                nesting[end] -= 1
-        return [line for line, depth in zip(self.lines, accumulate(nesting)) if not depth]
-
-    def _close_innermost(self) -> str:
-        element = self.stack[-1]
-        lines = self.lines[element.first_line : element.first_line + 2]
-        if element.name in _SUBHEADINGS and lines and _FURNITURE_HEADING.fullmatch(lines[0].text):
-            section = self.stack[-2]
-            section.is_furniture |= section.name in ("div", "section") and section.first_line == element.first_line
+        is_free = self._outside([part for part in self.furniture if not part.may_wrap])
+        totals = [0, *accumulate(line.weight * free for line, free in zip(self.lines, is_free))]
+        dropped = [part for part in self.furniture if 2 * (totals[part.end] - totals[part.first]) <= totals[-1]]
+        return [line for line, free in zip(self.lines, self._outside(dropped)) if free]
+
+    def _outside(self, parts: list[_Furniture]) -> list[bool]:
+        nesting = [0] * (len(self.lines) + 1)
+        for part in parts:
+            nesting[part.first] += 1
+            nesting[part.end] -= 1
+        return [not depth for depth in accumulate(nesting)]
+
+    def _telling_attributes(self, name: str, written: str) -> dict[str, str]:
+        """The id of a heading only repeats its words, and classes within code only colour it."""
+        if not written:
+            return {}
+        given = attributes(written)
+        if name in _HEADINGS:
+            given.pop("id", None)
+        elif name == "span" and (self.open["pre"] or self.open["code"]):
+            given.pop("class", None)
+        return given
+
+    def _close_innermost(self, end_tag: str) -> str:
+        element, parent = self.stack[-1], self.stack[-2]
         if element.is_furniture:
             self._end_line()
-            self.furniture.append((element.name, element.first_line, len(self.lines)))
+            self.furniture.append(self._as_furniture(element, end_tag))
+        self._end_comments(element)
+        lines = self.lines[element.first_line : element.first_line + 2]
+        if element.name in _SUBHEADINGS and lines:
+            self._read_heading(element.first_line, parent)
+        elif element.name in ("div", "td") and len(lines) == 1 and parent.name not in ("", "html", "body"):
+            self.lone_lines.append((lines[0], parent.area, element.name == "div" and bool(element.given)))
+        elif element.name == "a":
+            self.in_link = False
         self.stack.pop()
         self.open[element.name] -= 1
-        if element.name in ("div", "td") and len(lines) == 1 and self.stack[-1].name not in ("", "html", "body"):
-            self.lone_lines.append((lines[0], self.stack[-1].area, element.is_named))
         return element.name
 
+    def _as_furniture(self, element: _Element, end_tag: str) -> _Furniture:
+        first, has_landmark = element.first_line, len(self.landmarks) > element.first_landmark
+        if has_landmark and element.name in ("header", "nav") and end_tag != element.name:
+            # It was left open by mistake, and ends where the content starts.
+            return _Furniture(first, self.landmarks[element.first_landmark])
+        holds_main = self.last_in_main >= first and not self.open["main"]
+        has_content = holds_main or self.last_headline >= first or (has_landmark and element.name == "form")
+        may_wrap = element.name in _CONTAINERS and (has_content or is_layout(element.given))
+        return _Furniture(first, len(self.lines), may_wrap)
+
+    def _read_heading(self, place: int, section: _Element) -> None:
+        """A heading speaks for the section that it opens. Elsewhere only one over comments speaks for what follows."""
+        text = self.lines[place].text
+        opens_section = section.name in ("div", "section") and section.first_line == place
+        if not introduces_furniture(text):
+            if opens_section and section.name == "section" and section.is_furniture:
+                section.is_furniture = not is_anchor(section.given, text)
+        elif opens_section:
+            section.is_furniture = True
+        elif introduces_comments(text) and section.comments_from is None and self.last_prose >= section.first_line:
+            section.comments_from = place
+        else:
+            self.furniture.append(_Furniture(place, place + 1))
+
+    def _end_comments(self, element: _Element) -> None:
+        if element.comments_from is not None:
+            self.furniture.append(_Furniture(element.comments_from, len(self.lines)))
+            element.comments_from = None
+
     def _adopt_lone_lines(self) -> None:
         """A container around one line is a paragraph of its parent, unless its name sets it apart from real ones."""
         lone = {id(line) for line, *_ in self.lone_lines}
@@ -155,22 +208,14 @@ class _Reader:
 
     def _end_line(self) -> None:
         if self.pieces and (text := collapse_space("".join(self.pieces))):
-            element = self.stack[-1]
+            element, place = self.stack[-1], len(self.lines)
             is_links = 2 * self.link_length > len(text) and element.block not in _HEADINGS
-            weight = 0 if is_links and not (element.in_article and element.block == "p") else len(text)
-            self.lines.append(Line(text, weight, element.area, element.block))
+            weight = 0 if is_links and not (element.article and element.block == "p") else len(text)
+            self.lines.append(Line(text, weight, element.area, element.block, element.article))
+            if element.block == "h1" and not introduces_furniture(text):
+                self.last_headline = place
+            elif weight and element.block not in _HEADINGS:
+                self.last_prose = place
+            if self.open["main"]:
+                self.last_in_main = place
         self.pieces, self.link_length = [], 0
-
-
-def _is_furniture(name: str, given: dict[str, str], in_content: bool) -> bool:
-    if name in _FURNITURE_TAGS or not given:
-        return name in _FURNITURE_TAGS or (name == "header" and not in_content)
-    style = given.get("style", "").replace(" ", "")
-    if "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in style:
-        return True
-    if name in ("html", "body", "main"):
-        return False
-    names = _GENERATED_NAME.sub("", " ".join(given.get(key, "") for key in ("class", "id", "role")))
-    words = set(map(str.lower, _NAME_WORD.findall(names)))
-    is_page_header = (name == "header" or "header" in words) and not in_content and words.isdisjoint(_CONTENT_WORDS)
-    return is_page_header or not words.isdisjoint(_FURNITURE_WORDS)

@@ -1,14 +1,20 @@
 """The pages here are made up for the test."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from hirefunnel.llm.main_text import extract_main_text, main_text
 from tests.llm.corpus import ordered, prose
 
 ONE, TWO, THREE, NOISE = (" ".join(prose(seed, 40).split()) for seed in range(4))
 MENU = "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(8))
-BODY = f"<h1>Title</h1><p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
+PARAGRAPHS = f"<p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
+BODY = f"<h1>Title</h1>{PARAGRAPHS}"
+THREAD = f"<p>{NOISE}</p>" * 40
 ARTICLE = f"Title {ONE} Yes. {TWO}"
+TAGS = "a article div form h1 h2 h3 header li main nav p pre section span td".split()
+SOUP = [form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", "<{} id=ad href=x>", "Comments", " words ")]
 
 PAGES = {
     "semantic tags": f"""<html><head><title>{NOISE}</title><style>p {{ }}</style>
@@ -33,6 +39,32 @@ PAGES = {
     "generated names": f"<div class=f3ad9><h1>Title</h1><div class=k>{ONE}</div><div class=m>Yes.</div>{TWO}</div>Bye",
     "inner comments": f"<article>{BODY}<div><h3>2 Comments</h3>{NOISE}</div><article>{NOISE}</article></article>",
     "misleading wrappers": f'<body class="has-sidebar"><form><div class="with-ads">{BODY}</div></form>',
+    "topics as classes": f'<article class="tag-social category-search"><h2>Title</h2>{PARAGRAPHS}</article>',
+    "state as a class": f'<div class="page has-sidebar"><div><h2>Title</h2>{PARAGRAPHS}</div><aside>{NOISE}</div>',
+    "wrapper named for its columns": f"""<div class="content-sidebar-wrap"><div><h2>Title</h2>{PARAGRAPHS}</div>
+        <div class=sidebar>{THREAD}</div></div>""",
+    "wrapper shorter than the comments": f"""<div class=menu-open><main><h2>Title</h2>{PARAGRAPHS}</main></div>
+        <section class=comments>{THREAD}</section>""",
+    "long comments within main": f"<main><div><h2>Title</h2>{PARAGRAPHS}</div><div id=comments>{THREAD}</div></main>",
+    "comments with a headline": f"<div>{BODY}</div><div id=comments><h1>Comments</h1>{THREAD}</div>",
+    "form around the page": f"<form><ul>{MENU}</ul><article><h2>Title</h2>{PARAGRAPHS}</article></form>",
+    "comments under a heading": f"<div>{BODY}<h2>Comments</h2><h3>Kim</h3>{THREAD}</div>",
+    "comments between sections": f"<h1>Title</h1><p>{ONE}<h2>3 Responses</h2>{THREAD}<h2>Yes.</h2><p>{TWO}",
+    "comment count above the text": f"<article><h1>Title</h1><h4>12 comments</h4>{PARAGRAPHS}</article>",
+    "advert label": f"<article><h1>Title</h1><p>{ONE}<h6>Advertisement</h6><p>Yes.<p>{TWO}</article>",
+    "long nameless comments": f"<article>{BODY}</article><div>{THREAD}</div>",
+    "the same without a headline": f"<article><h2>Title</h2>{PARAGRAPHS}</article><div>{THREAD}</div>",
+    "names run together": f"<div>{BODY}<div class=commentlist>{THREAD}</div><p class=sharebar>{NOISE}</div>",
+    "teasers first": f"{f'<article><p>{NOISE}</article>' * 3}<div><h2>Title</h2>{PARAGRAPHS}</div>",
+    "one teaser first": f"<article><p>{NOISE}</article><div>{BODY}</div>",
+    "anchor on a heading": f'<article><h1>Title</h1><p>{ONE}<h2 id="social-life">Yes.</h2><p>{TWO}</article>',
+    "coloured code": f'<h1>Title</h1><p>{ONE}<pre><span class="token comment">Yes.</span></pre><p>{TWO}',
+    "table with named cells": f"<div><h1>Title</h1><p>{ONE}<table><tr><td class=n>Yes.</table><p>{TWO}</div>",
+    "menu left open": f"<body><nav><ul>{MENU}</ul>{NOISE}<article>{BODY}</article><footer>{NOISE}</body>",
+    "header left open": f"<header>{NOISE}<main>{BODY}</main>",
+    "teaser within a menu": f"<nav><article>{THREAD}</article></nav><div>{BODY}</div>",
+    "links left open": f"<a href=x>Top<a href=y>End</a><a name=start><div>{BODY}</div>",
+    "article within an article": f"<article><h1>Title</h1><article>{PARAGRAPHS}</article></article>",
 }
 
 
@@ -41,6 +73,14 @@ def test_only_the_article_is_kept(layout):
     assert main_text(PAGES[layout]) == ARTICLE
 
 
+def test_an_id_that_spells_out_its_heading_marks_no_furniture():
+    def page(anchor: str, heading: str) -> str:
+        return f"<article>{BODY}<section id={anchor}><h2>{heading}</h2><p>{THREE}</section></article>"
+
+    assert main_text(page("side-effects", "Side effects")) == f"{ARTICLE} Side effects {THREE}"
+    assert main_text(page("newsletter", "Newsletter")) == main_text(page("sidebar", "About us")) == ARTICLE
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -57,6 +97,13 @@ def test_markup_references_and_white_space(html, text):
     assert main_text(html) == text
 
 
+@given(st.lists(st.sampled_from(SOUP), max_size=40).map("".join))
+@settings(max_examples=500, deadline=None, database=None)
+def test_any_tag_soup_gives_plain_text(html):
+    text = main_text(html)
+    assert "<" not in text and text == " ".join(text.split())
+
+
 def test_odd_rows_and_very_long_pages(spark):
     long_page = "<div>" * 20_000 + "<article>" + f"<p><b>{THREE}<br>" * 5_000 + "<" * 50_000
     long_text = " ".join([THREE] * 5_000 + ["<" * 50_000])
