@@ -6,7 +6,7 @@ its close neighbours, so all cuts of a slice are found by array comparisons inst
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 
 from hirefunnel.llm.batches import from_offsets, offsets_and_bytes
 
@@ -18,19 +18,29 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
 def character_classes() -> np.ndarray:
-    """The pattern's class of every code point, by the Unicode version of the installed ``regex``."""
+    """The pattern's class of every code point.
+
+    Each Unicode version adds letters and digits, and every regex engine has its own version. So the classes are read
+    from the engine that the rank files are meant for. With single bytes as its only tokens, it merges nothing and
+    returns just the bytes that a pattern matches. It never sees a document.
+    """
     classes = np.full(0x110000, _OTHER, np.uint8)
-    everything = "".join(map(chr, range(len(classes))))
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
-        for run in regex.finditer(pattern, everything):
-            classes[run.start() : run.end()] = kind
+    everything = np.arange(len(classes), dtype="<u4").tobytes().decode("utf-32-le", errors="ignore")
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
+        matcher = tiktoken.Encoding("classes", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        classes[_code_points(bytes(matcher.encode_ordinary(everything)))] = kind
     return classes
 
 
+def _code_points(utf8: bytes) -> np.ndarray:
+    return np.frombuffer(utf8.decode().encode("utf-32-le"), "<u4")
+
+
 def split(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The UTF-8 pre-tokens of all texts in order, and the offsets of the texts among them."""
     offsets, data = offsets_and_bytes(texts.cast(pa.large_string()))
-    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    points = _code_points(data.tobytes())
     places = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
     is_border = np.zeros(len(places), bool)
     is_border[np.searchsorted(places, offsets)] = True

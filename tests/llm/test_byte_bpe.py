@@ -1,3 +1,6 @@
+import unicodedata
+
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -21,7 +24,7 @@ def test_cuts_equal_those_of_the_pattern(texts):
     assert found == [[match.encode() for match in regex.findall(pre_tokens.SPLIT_PATTERN, text)] for text in texts]
 
 
-@given(AWKWARD | st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])), min_size=1))
+@given(AWKWARD | st.lists(st.text(st.characters(exclude_categories=["Cs"])), min_size=1))
 @settings(max_examples=200, deadline=None, database=None)
 def test_ids_equal_an_independent_encoder_and_decode_to_the_text(tokenizer, expected_ids, texts):
     ids = tokenizer.encode(pa.array(texts))
@@ -29,6 +32,13 @@ def test_ids_equal_an_independent_encoder_and_decode_to_the_text(tokenizer, expe
     assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_characters_of_any_unicode_version_are_cut_as_by_the_independent_encoder(tokenizer, expected_ids):
+    """A contraction is a token of its own after a letter or digit, but not after any other character."""
+    recent = [chr(point) for point in range(0x40000) if unicodedata.category(chr(point)) == "Cn"]
+    text = "'s ".join(recent)
+    assert np.array_equal(tokenizer.encode(pa.array([text])).values, expected_ids(text))
+
+
 def test_the_lowest_rank_merges_first_and_whole_tokens_need_no_merge():
     tiny = ByteBpe([*BYTES, b"bc", b"ab", b"aa", b"xyz"])
     assert tiny.encode(pa.array(["abc", "aaa", "xyz"])).to_pylist() == [[97, 256], [258, 97], [259]]
