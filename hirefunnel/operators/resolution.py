@@ -38,7 +38,8 @@ _KEY_COLUMNS = ("position", "block", "exact_key", "match_prefix")
 class Resolution:
     """Observations with ``entity_key`` and ``decision``, in two parts that share no entity.
 
-    The blocks in ``ordinary`` are of bounded size. ``hot`` holds the others, if there are any.
+    The blocks in ``ordinary`` are of bounded size. Their rows also have ``turn``, a plain number that orders a block
+    as ``position`` does. ``hot`` holds the other blocks, if there are any.
     """
 
     ordinary: DataFrame
@@ -46,7 +47,8 @@ class Resolution:
 
     @property
     def rows(self) -> DataFrame:
-        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+        ordinary = self.ordinary.drop("turn")
+        return ordinary if self.hot is None else ordinary.unionByName(self.hot)
 
 
 def with_match_keys(observations: DataFrame) -> DataFrame:
@@ -78,13 +80,18 @@ def resolve_keyed(keyed: DataFrame) -> Resolution:
     oversized = sizes.where(F.col("count") > HOT_GROUP_ROWS.of(keyed.sparkSession)).select("block")
     hot_blocks = materialize(oversized, "hot-blocks")
     if hot_blocks.isEmpty():
-        return Resolution(resolve_by_replay(keyed), None)
+        return Resolution(_with_turns(resolve_by_replay(keyed)), None)
     return Resolution(
-        resolve_by_replay(lookup(keyed, hot_blocks, "block", how="left_anti")),
+        _with_turns(resolve_by_replay(lookup(keyed, hot_blocks, "block", how="left_anti"))),
         resolve_by_spans(materialize(lookup(keyed, hot_blocks, "block", how="left_semi"), "hot-observations")),
     )
 
 
+def _with_turns(replayed: DataFrame) -> DataFrame:
+    """A replayed block lies sorted in one task, which numbers it alike however often it is run."""
+    return replayed.withColumn("turn", F.monotonically_increasing_id())
+
+
 def resolve_by_replay(keyed: DataFrame) -> DataFrame:
     """Resolve blocks of bounded size by walking through each in order.
 
