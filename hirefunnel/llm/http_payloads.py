@@ -15,13 +15,19 @@ CONTENT = (
 )
 
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
-_CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
+_CHUNK_SIZE = re.compile(rb"\s*+([0-9a-fA-F]++)[ \t]*+(?:;[^\n]*+|\r)?\n")
+_CUT_OFF_SIZE = re.compile(rb"\s*+[0-9a-fA-F]*+\s*+")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _DESCRIBING = re.compile(r"^(content-type|content-encoding|transfer-encoding):(.*)", re.IGNORECASE | re.MULTILINE)
 
 # Browsers look this far into a page for its character set. A body that inflates beyond the limit is an attack.
 _SNIFFED_BYTES, _INFLATED_LIMIT = 1024, 2**27
 
+# Byte order marks, which overrule any declaration; and declared character sets that browsers read as a wider one.
+_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+_WIDER = {"ascii": "cp1252", "iso8859-1": "cp1252", "gb2312": "gb18030", "shift_jis": "cp932", "euc_kr": "cp949"}
+_GZIP_MAGIC = b"\x1f\x8b"
+
 
 def read_response(block: bytes) -> dict:
     """The fields of ``CONTENT``. If there is no ``text``, ``problem`` says why."""
@@ -62,28 +68,36 @@ def _unchunked(body: bytes) -> bytes:
         place = min(size.end() + int(size[1], 16), len(body))
         chunks.append(body[size.end() : place])
         if not chunks[-1]:
-            break
-    return b"".join(chunks) if chunks else body
+            return b"".join(chunks)
+    return b"".join(chunks) if chunks and _CUT_OFF_SIZE.fullmatch(body, place) else body
 
 
 def _inflated(body: bytes, coding: str) -> bytes:
+    """All members of a compressed body, as far as they were stored. One that was stored inflated stays as it is."""
     if coding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unsupported content encoding {coding}")
-    is_wrapped = coding != "deflate" or body.startswith(b"\x78")
-    inflater = zlib.decompressobj(32 + zlib.MAX_WBITS if is_wrapped else -zlib.MAX_WBITS)
-    inflated = inflater.decompress(body, _INFLATED_LIMIT)
-    if inflater.unconsumed_tail:
-        raise ValueError("inflates beyond the limit")
-    return inflated
+    if coding != "deflate" and not body.startswith(_GZIP_MAGIC):
+        return body
+    is_wrapped, inflated = body.startswith((_GZIP_MAGIC, b"\x78")), bytearray()
+    while True:
+        inflater = zlib.decompressobj(32 + zlib.MAX_WBITS if is_wrapped else -zlib.MAX_WBITS)
+        inflated += inflater.decompress(body, _INFLATED_LIMIT + 1 - len(inflated))
+        if len(inflated) > _INFLATED_LIMIT:
+            raise ValueError("inflates beyond the limit")
+        if not (body := inflater.unused_data).startswith(_GZIP_MAGIC):
+            return bytes(inflated)
 
 
 def _decoded(body: bytes, declarations: str) -> str:
-    if not body.startswith(codecs.BOM_UTF8):
-        for charset in _CHARSET.findall(declarations):
-            # Encoding again turns away the codecs that can produce lone surrogates.
-            with suppress(LookupError, UnicodeError):
-                return body.decode(charset, "replace").encode().decode()
-    return body.decode("utf-8-sig", "replace")
+    for mark, charset in _MARKS.items():
+        if body.startswith(mark):
+            return body.decode(charset, "replace")
+    for label in _CHARSET.findall(declarations):
+        # Encoding again turns away the codecs that can produce lone surrogates.
+        with suppress(LookupError, UnicodeError):
+            charset = codecs.lookup(label).name
+            return body.decode(_WIDER.get(charset, charset), "replace").encode().decode()
+    return body.decode(errors="replace")
 
 
 def _read_page(html: str) -> dict:

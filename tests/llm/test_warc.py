@@ -11,6 +11,7 @@ from hirefunnel.llm.warc import read_warc, write_warc
 from hirefunnel.llm.warc_derivatives import derive_records
 
 PAGE = '<title>A &amp; B</title><script>x()</script><h1>Café</h1><p>One\n <a href="/a?b=1&amp;c">two</a></p>'
+PLAIN = "Content-Type: text/plain"
 RECORDS = "headers array<struct<name: string, value: string>>, block binary, text string"
 
 
@@ -93,8 +94,28 @@ def test_odd_records(spark, tmp_path):
         response("<meta charset=windows-1252>café".encode("cp1252"), "content-type: text/html; charset=nonsense"),
         response(b"3\r\ncaf\r\n2;x\r\n\xc3\xa9\r\n0\r\n\r\n", "Content-Type: text/html", "Transfer-Encoding: chunked"),
         response(gzip.compress("café".encode(), mtime=0), "Content-Type: text/html", "Content-Encoding: gzip"),
+        response(b"".join(map(gzip.compress, [b"ca", "fé".encode()])), PLAIN, "Content-Encoding: gzip"),
+        response("café".encode(), PLAIN, "Content-Encoding: gzip", "Transfer-Encoding: chunked"),
+        response(b"3\r\ncaf\r\n2\r\n\xc3\xa9\r\n1f", PLAIN, "Transfer-Encoding: chunked"),
+        response("café".encode("utf-16"), "Content-Type: text/plain; charset=utf-8"),
         "HTTP/1.0 200 OK\n\n<p>café".encode(),
     ],
+    ids=lambda block: f"{len(block)} bytes",
 )
 def test_bodies_are_decoded(block):
     assert read_response(block)["text"] == "café"
+
+
+@pytest.mark.parametrize("text", ["Dear reader,\nhello", "1\r\nThe first chapter"])
+def test_a_body_that_only_claims_to_be_chunked_stays_whole(text):
+    assert read_response(response(text.encode(), PLAIN, "Transfer-Encoding: chunked"))["text"] == text
+
+
+def test_latin_1_is_read_as_browsers_read_it():
+    assert read_response(response("“5 €”".encode("cp1252"), f"{PLAIN}; charset=ISO-8859-1"))["text"] == "“5 €”"
+
+
+def test_members_count_together_towards_the_limit(monkeypatch):
+    monkeypatch.setattr("hirefunnel.llm.http_payloads._INFLATED_LIMIT", 100)
+    content = read_response(response(gzip.compress(b"x" * 100) * 2, PLAIN, "Content-Encoding: gzip"))
+    assert content["problem"] == "inflates beyond the limit"
