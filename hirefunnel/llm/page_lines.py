@@ -78,7 +78,7 @@ class _Reader:
         self.areas: dict[tuple, int] = {}
         # The line at which each ``main`` or ``article`` element starts.
         self.landmarks: list[int] = []
-        self.last_headline = self.last_prose = self.last_in_main = -1
+        self.last_headline = self.last_prose = self.last_links = self.last_in_main = -1
         self.furniture: list[_Furniture] = []
         self.lone_lines: list[tuple[Line, int, bool]] = []
 
@@ -175,7 +175,9 @@ class _Reader:
             # It was left open by mistake, and ends where the content starts.
             return _Furniture(first, self.landmarks[element.first_landmark])
         holds_main = self.last_in_main >= first and not self.open["main"]
-        has_content = holds_main or self.last_headline >= first or (has_landmark and element.name == "form")
+        # Some frameworks put one form around the whole page, its menus included.
+        is_page_form = element.name == "form" and (has_landmark or (first == 0 and self.last_links >= 0))
+        has_content = holds_main or self.last_headline >= first or is_page_form
         may_wrap = element.name in _CONTAINERS and (has_content or is_layout(element.given))
         return _Furniture(first, len(self.lines), may_wrap)
 
@@ -216,6 +218,8 @@ class _Reader:
                 self.last_headline = place
             elif weight and element.block not in _HEADINGS:
                 self.last_prose = place
+            elif not weight:
+                self.last_links = place
             if self.open["main"]:
                 self.last_in_main = place
         self.pieces, self.link_length = [], 0

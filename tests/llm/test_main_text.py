@@ -48,6 +48,9 @@ PAGES = {
     "long comments within main": f"<main><div><h2>Title</h2>{PARAGRAPHS}</div><div id=comments>{THREAD}</div></main>",
     "comments with a headline": f"<div>{BODY}</div><div id=comments><h1>Comments</h1>{THREAD}</div>",
     "form around the page": f"<form><ul>{MENU}</ul><article><h2>Title</h2>{PARAGRAPHS}</article></form>",
+    "the same without landmarks": f"""<form><ul>{MENU}</ul><div><h2>Title</h2>{PARAGRAPHS}</div>
+        <div id=footer>{NOISE}</div></form>""",
+    "form with a link above the page": f"<form><p>{NOISE}<p><a href=x>Help</a></form><h2>Title</h2>{PARAGRAPHS}",
     "comments under a heading": f"<div>{BODY}<h2>Comments</h2><h3>Kim</h3>{THREAD}</div>",
     "comments between sections": f"<h1>Title</h1><p>{ONE}<h2>3 Responses</h2>{THREAD}<h2>Yes.</h2><p>{TWO}",
     "comment count above the text": f"<article><h1>Title</h1><h4>12 comments</h4>{PARAGRAPHS}</article>",
@@ -91,6 +94,7 @@ def test_an_id_that_spells_out_its_heading_marks_no_furniture():
         ("no markup", "no markup"),
         ("<div id=a>same</div><div id=b>size</div>", "same"),
         (f"<nav>{NOISE}</nav><ul>{MENU}</ul>", ""),
+        (f"<form><p>{NOISE}<input></form>", ""),
     ],
 )
 def test_markup_references_and_white_space(html, text):
