@@ -17,7 +17,7 @@ from hirefunnel.llm.personal_data import find_personal_data
 from hirefunnel.llm.personal_data_rules import KINDS
 from hirefunnel.llm.quality import judge_quality
 from hirefunnel.llm.secret_scan import RULES, find_secrets, train_secret_model
-from hirefunnel.llm.training_order import read_training_order, write_training_order
+from hirefunnel.llm.training_order import file_order, read_training_order, write_training_order
 from hirefunnel.llm.warc import digest, header, read_warc, write_warc
 from hirefunnel.llm.warc_derivatives import derive_records
 from hirefunnel.storage.scratch import scratch_path
@@ -75,7 +75,8 @@ def training_shards(
 ) -> DataFrame:
     """Write the corpus as token shards in training order, and list every sequence as it is read back."""
     folder = output_dir or scratch_path(spark, "shards")
-    layout = write_training_order(read_table(spark, data_dir), ByteBpe.from_file(vocabulary), folder, key)
+    docs, tokenizer = read_table(spark, data_dir), ByteBpe.from_file(vocabulary)
+    layout = write_training_order(docs, tokenizer, folder, key, split_order=file_order(docs))
     return read_training_order(spark, folder).select(
         *("slot", "shard"),
         (F.col("slot") % layout.shard_sequences * layout.stride).alias("byte_offset"),

@@ -1,26 +1,29 @@
 """Token shards in training order, so that a trainer reads straight through and can resume anywhere.
 
-Texts are tokenized once and packed into sequences of one length. A keyed permutation gives each sequence its slot,
-and each range of slots is written as one file of fixed-stride records::
+Texts are tokenized once and laid end to end, and that stream is cut into sequences of one length. A keyed permutation
+gives each sequence its slot, and each range of slots is written as one file of fixed-stride records::
 
     <folder>/shard-000000.bin    little-endian token ids; slot s lies at (s mod shard_sequences) * stride
+    <folder>/documents/          Parquet: where each document starts in the stream, and its number of tokens
     <folder>/_layout.json        written last, so a folder that has it is complete
 
 The slot is all the state that a reader needs, and the permutation tells which sequence it holds.
 """
 
 import json
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hirefunnel.llm.batches import SLICE_BYTES, as_list, share, slices
+from hirefunnel.llm.batches import SLICE_BYTES, as_list, from_offsets, offsets_and_bytes, share, slices
 from hirefunnel.llm.byte_bpe import ByteBpe
 from hirefunnel.llm.documents import whole_text
 from hirefunnel.llm.feistel import Permutation
@@ -41,9 +44,17 @@ class Layout:
     pad_id: int
     key: str
 
+    @classmethod
+    def of(cls, folder: SharedPath) -> "Layout":
+        return cls(**json.loads((folder / "_layout.json").read_text()))
+
+    @property
+    def token_bytes(self) -> int:
+        return np.dtype(self.dtype).itemsize
+
     @property
     def stride(self) -> int:
-        return self.sequence_length * np.dtype(self.dtype).itemsize
+        return self.sequence_length * self.token_bytes
 
     @property
     def shards(self) -> int:
@@ -67,35 +78,71 @@ class Layout:
                     start += count
 
 
+def file_order(docs: DataFrame) -> list[Column]:
+    """Ranks the splits of a scan as their rows are stored: by file, then by place in the file."""
+    metadata = docs.metadataColumn("_metadata")
+    return [metadata["file_path"], metadata["file_block_start"]]
+
+
 def write_training_order(
-    docs: DataFrame, tokenizer: ByteBpe, folder: str, key: str, sequence_length: int = 2048, shard_sequences: int = 4096
+    docs: DataFrame,
+    tokenizer: ByteBpe,
+    folder: str,
+    key: str,
+    sequence_length: int = 2048,
+    shard_sequences: int = 4096,
+    split_order: Sequence[Column] = (),
 ) -> Layout:
-    """Write the ``text`` of all rows into a new folder, shuffled by the key.
+    """Write the ``text`` of all rows into a new folder, shuffled by the key, with an index by ``doc_id``.
 
     Every text is followed by the end id, the first id after the vocabulary, and runs on into the next sequence if
-    it is too long. The last sequence of each input partition is filled up with the pad id, which comes next. Null
-    and empty texts add nothing, repeated rows are written again, other columns are ignored, and no rows give a
-    layout without shards. The same input, partitioned alike, and the same key give the same bytes.
+    it is too long. Only the stream's last sequence is filled up, with the pad id, which comes next. Null and empty
+    texts add nothing, repeated rows are written again, null ids are indexed as such, other columns are ignored, and
+    no rows give a layout without shards.
+
+    The stream follows the input partition by partition, unless ``split_order`` gives columns that are constant within
+    a split and rank it. With :func:`file_order`, the same files and key give the same bytes on any cluster.
     """
     target = unused_folder(docs.sparkSession, folder)
     end_id, pad_id = tokenizer.size, tokenizer.size + 1
     shape = Layout(0, sequence_length, shard_sequences, "<u2" if pad_id < 2**16 else "<u4", end_id, pad_id, key)
     with scratch_scope():
-        packed = _packed_sequences(docs, tokenizer, shape)
-        # One count per input partition, so they are safe to fetch.
-        counts = packed.groupBy("part").count().toArrow()
-        sizes = np.bincount(counts["part"].to_numpy(), counts["count"].to_numpy()).astype(np.int64)
-        layout = replace(shape, sequences=int(sizes.sum()))
+        stream, length = _end_to_end(_tokenized(docs, tokenizer, shape, split_order))
+        layout = replace(shape, sequences=-(-length // sequence_length))
+        stream.drop("tokens").write.parquet(str(target / "documents"))
         if layout.sequences:
-            _write_shards(_with_slots(packed, sizes.cumsum() - sizes, layout), layout, str(target))
+            _write_shards(_slotted_pieces(_padded(stream, length, layout), layout), layout, str(target))
     (target / "_layout.json").create_text(json.dumps(asdict(layout)))
     return layout
 
 
+def locate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id``, ``slot``, ``sequence_id``, ``offset`` and ``n_tokens`` for each sequence that a document has part in.
+
+    This tells what a trainer saw at a step, and which slots hold a document that has to be withdrawn.
+    """
+    source = SharedPath(spark, folder)
+    layout = Layout.of(source)
+    length, start, end = layout.sequence_length, F.col("start"), F.col("start") + F.col("n_tokens")
+
+    @F.arrow_udf("long")
+    def slot(sequence_ids: pa.Array) -> pa.Array:
+        return pa.array(layout.permutation.forward(sequence_ids.to_numpy()))
+
+    touched = F.expr(f"sequence(start div {length}, (start + n_tokens - 1) div {length})")
+    parts = spark.read.parquet(str(source / "documents")).withColumn("sequence_id", F.explode(touched))
+    first = F.col("sequence_id") * length
+    return parts.select(
+        *("doc_id", slot("sequence_id").alias("slot"), "sequence_id"),
+        (F.greatest(start, first) - first).alias("offset"),
+        (F.least(end, first + length) - F.greatest(start, first)).alias("n_tokens"),
+    )
+
+
 def read_training_order(spark: SparkSession, folder: str, start: int = 0) -> DataFrame:
     """``slot``, ``shard``, ``sequence_id``, ``n_tokens`` without padding, and raw ``tokens``, from a slot on."""
     source = SharedPath(spark, folder)
-    layout, uri = Layout(**json.loads((source / "_layout.json").read_text())), str(source)
+    layout, uri = Layout.of(source), str(source)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in as_list(batch["id"])):
@@ -116,45 +163,73 @@ def read_training_order(spark: SparkSession, folder: str, start: int = 0) -> Dat
     return shards.mapInArrow(read, "slot long, shard long, sequence_id long, n_tokens long, tokens binary")
 
 
-def _packed_sequences(docs: DataFrame, tokenizer: ByteBpe, layout: Layout) -> DataFrame:
-    """``part``, ``place`` and ``tokens``. They are written out, since slots depend on how many there are in all."""
-    spark, length = docs.sparkSession, layout.sequence_length
+def _tokenized(docs: DataFrame, tokenizer: ByteBpe, layout: Layout, split_order: Sequence[Column]) -> DataFrame:
+    """Each document's ``tokens`` and their ``start`` within its split. Written out, since slots depend on the total."""
+    spark = docs.sparkSession
     shared = share(spark, tokenizer)
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        pending = np.empty(0, np.int32)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = Counter()
         for batch in slices(batches, "text"):
             ids = shared.value.encode(batch["text"])
-            ended = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], layout.end_id)
-            stream = np.concatenate([pending, ended])
-            whole, pending = np.split(stream, [len(stream) // length * length])
-            yield whole
-        yield np.pad(pending, (0, -len(pending) % length), constant_values=layout.pad_id)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = 0
-        for run in runs(batches):
-            if sequences := [tokens.tobytes() for tokens in run.astype(layout.dtype).reshape(-1, length)]:
-                yield pa.record_batch({"place": made + np.arange(len(sequences)), "tokens": sequences})
-                made += len(sequences)
-
-    texts = docs.select(whole_text()).where(F.col("text") != "")
-    packed = texts.mapInArrow(pack, "place long, tokens binary").withColumn("part", F.spark_partition_id())
-    path = scratch_path(spark, "sequences")
-    packed.write.option("parquet.compression.codec.zstd.level", "5").parquet(path, compression="zstd")
-    return spark.read.schema(packed.schema).parquet(path)
-
-
-def _with_slots(packed: DataFrame, first_ids: np.ndarray, layout: Layout) -> DataFrame:
-    """Spark's shuffle codec gains little on token ids, so each sequence is entropy-coded for the way."""
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ended = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], layout.end_id).astype(layout.dtype)
+            bounds = ids.offsets.to_numpy() + np.arange(len(ids) + 1)
+            counts, starts = np.diff(bounds), []
+            for split, count in zip(as_list(batch["split"]), counts.tolist()):
+                starts.append(filled[split])
+                filled[split] += count
+            tokens = from_offsets(pa.large_binary(), bounds * layout.token_bytes, ended).cast(pa.binary())
+            passed = {name: batch[name] for name in ("doc_id", "rank", "split")}
+            yield pa.record_batch({**passed, "start": starts, "n_tokens": counts, "tokens": tokens})
+
+    rank = F.struct(*split_order, F.spark_partition_id().alias("_partition"))
+    texts = docs.select("doc_id", rank.alias("rank"), F.xxhash64(rank).alias("split"), whole_text())
+    schema = StructType([*texts.drop("text").schema, *StructType.fromDDL("start long, n_tokens long, tokens binary")])
+    path = scratch_path(spark, "tokens")
+    encoded = texts.where(F.col("text") != "").mapInArrow(encode, schema)
+    encoded.write.option("parquet.compression.codec.zstd.level", "5").parquet(path, compression="zstd")
+    return spark.read.schema(schema).parquet(path)
+
+
+def _end_to_end(tokenized: DataFrame) -> tuple[DataFrame, int]:
+    """The documents with their ``start`` in the whole stream, and its length.
+
+    There is one size per input split, so they are safe to fetch and to broadcast.
+    """
+    splits = tokenized.groupBy("rank", "split").agg(F.sum("n_tokens").alias("size"))
+    ranked = splits.orderBy("rank").select("split", "size").toArrow()
+    sizes = ranked["size"].to_numpy()
+    shifts = pa.table({"split": ranked["split"], "shift": sizes.cumsum() - sizes})
+    shifted = tokenized.join(F.broadcast(tokenized.sparkSession.createDataFrame(shifts)), "split")
+    start = (F.col("start") + F.col("shift")).alias("start")
+    return shifted.select("doc_id", start, "n_tokens", "tokens"), int(sizes.sum())
+
+
+def _padded(stream: DataFrame, length: int, layout: Layout) -> DataFrame:
+    filler = np.full(-length % layout.sequence_length, layout.pad_id, layout.dtype).tobytes()
+    padding = stream.sparkSession.createDataFrame(pa.table({"start": [length], "tokens": [filler]}))
+    return stream.select("start", "tokens").union(padding)
+
+
+def _slotted_pieces(stream: DataFrame, layout: Layout) -> DataFrame:
+    """Sequences, or the parts of them that lie together here, each with its ``slot`` and its ``offset`` in it.
+
+    Spark's shuffle codec gains little on token ids, so each piece is entropy-coded for the way.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor().compress
         for batch in slices(batches, "tokens"):
-            slots = layout.permutation.forward(first_ids[batch["part"].to_numpy()] + batch["place"].to_numpy())
-            yield pa.record_batch({"slot": slots, "tokens": list(map(compress, as_list(batch["tokens"])))})
+            byte_bounds, data = offsets_and_bytes(batch["tokens"].cast(pa.large_binary()))
+            tokens, bounds = data.view(layout.dtype), byte_bounds // layout.token_bytes
+            places = np.repeat(batch["start"].to_numpy() - bounds[:-1], np.diff(bounds)) + np.arange(len(tokens))
+            cuts = np.flatnonzero((places % layout.sequence_length == 0) | (np.diff(places, prepend=-1) != 1))
+            if pieces := [compress(tokens[first:end].tobytes()) for first, end in pairwise([*cuts, len(tokens)])]:
+                sequence_ids, offsets = np.divmod(places[cuts], layout.sequence_length)
+                slots = layout.permutation.forward(sequence_ids)
+                yield pa.record_batch({"slot": slots, "offset": offsets, "tokens": pieces})
 
-    return packed.mapInArrow(assign, "slot long, tokens binary")
+    return stream.mapInArrow(cut, "slot long, offset long, tokens binary")
 
 
 def _write_shards(slotted: DataFrame, layout: Layout, folder_uri: str) -> None:
@@ -163,14 +238,14 @@ def _write_shards(slotted: DataFrame, layout: Layout, folder_uri: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor().decompress
         rows = (row for batch in batches for row in zip(as_list(batch["slot"]), as_list(batch["tokens"])))
-        for shard, sequences in groupby(rows, lambda row: row[0] // layout.shard_sequences):
+        for shard, pieces in groupby(rows, lambda row: row[0] // layout.shard_sequences):
             with create_file(_shard_uri(folder_uri, shard)) as file:
-                written = sum(file.write(expand(tokens)) for _, tokens in sequences)
+                written = sum(file.write(expand(tokens)) for _, tokens in pieces)
             yield pa.record_batch({"bytes": [written]})
 
     tasks = min(layout.shards, int(slotted.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     task = F.expr(f"cast(slot div {layout.shard_sequences} * {tasks} div {layout.shards} as int)")
-    shards = slotted.repartitionById(tasks, task).sortWithinPartitions("slot").mapInArrow(write, "bytes long")
+    shards = slotted.repartitionById(tasks, task).sortWithinPartitions("slot", "offset").mapInArrow(write, "bytes long")
     if (written := shards.agg(F.sum("bytes")).first()[0]) != layout.sequences * layout.stride:
         raise OSError(f"{written} bytes were written for {layout.sequences} sequences of {layout.stride} bytes.")
 

@@ -1,11 +1,13 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from hirefunnel.llm.feistel import Permutation
-from hirefunnel.llm.training_order import read_training_order, write_training_order
-from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
+from hirefunnel.llm.training_order import file_order, locate_documents, read_training_order, write_training_order
+from tests.llm.corpus import ODD_ROWS, SCHEMA, documents, numbered, ordered, prose
 
 ROWS = [*numbered(map(prose, range(40))), *(row for row in ODD_ROWS if row[0] != 9010)]
 
@@ -62,7 +64,48 @@ def test_a_second_run_gives_the_same_bytes_and_never_overwrites(spark, tokenizer
         write_training_order(documents(spark, ROWS), tokenizer, str(folder), "other")
 
 
+def test_the_index_leads_to_the_tokens_of_every_document(spark, written, expected_ids):
+    folder, layout = written
+    by_slot = np.concatenate([run for _, run in layout.read(f"file:{folder}")])
+    found, ids = [], []
+    for part in locate_documents(spark, str(folder)).orderBy("sequence_id", "offset").collect():
+        ids += by_slot[part.slot, part.offset : part.offset + part.n_tokens].tolist()
+        if ids[-1] == layout.end_id:
+            found.append((part.doc_id, ids[:-1]))
+            ids = []
+    assert not ids and ordered(found) == ordered((row[0], expected_ids(row[1])) for row in ROWS if row[1])
+
+
+@pytest.mark.parametrize(("split_bytes", "partitions"), [(2**27, range(1, 2)), (4096, range(8, 40))])
+def test_in_file_order_the_stream_is_the_same_however_the_files_are_split(
+    spark, tokenizer, expected_ids, tmp_path, split_bytes, partitions
+):
+    rows = [row for row in ROWS if row[0] != 9009]
+    table = pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA)
+    (tmp_path / "in").mkdir()
+    for name, part in zip("abc", (table[:5], table[5:35], table[35:])):
+        pq.write_table(part, tmp_path / "in" / f"{name}.parquet", row_group_size=4)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    docs, folder = session.read.parquet(str(tmp_path / "in")), str(tmp_path / "out")
+    assert docs.rdd.getNumPartitions() in partitions
+
+    layout = write_training_order(docs, tokenizer, folder, "key", 64, 200, split_order=file_order(docs))
+    by_slot = np.concatenate([run for _, run in layout.read(f"file:{folder}")])
+    stream = by_slot[layout.permutation.forward(np.arange(layout.sequences))].ravel().tolist()
+    expected = [token for _, text, *_ in rows if text for token in (*expected_ids(text), layout.end_id)]
+    assert stream == expected + [layout.pad_id] * (-len(expected) % 64)
+
+
+def test_a_stream_that_fills_its_last_sequence_is_not_padded(spark, tokenizer, expected_ids, tmp_path):
+    ids = expected_ids(prose(1))
+    docs = documents(spark, numbered([prose(1)] * 3))
+    layout = write_training_order(docs, tokenizer, str(tmp_path), "key", sequence_length=len(ids) + 1)
+    assert [run.tolist() for _, run in layout.read(f"file:{tmp_path}")] == [[[*ids, layout.end_id]] * 3]
+
+
 def test_no_rows_give_a_layout_without_shards(spark, tokenizer, written, tmp_path):
     layout = write_training_order(documents(spark, []), tokenizer, str(tmp_path), "key", 64, shard_sequences=200)
     assert layout == replace(written[1], sequences=0)
-    assert read_training_order(spark, str(tmp_path)).collect() == []
+    assert read_training_order(spark, str(tmp_path)).collect() == locate_documents(spark, str(tmp_path)).collect() == []
