@@ -7,6 +7,8 @@ import zlib
 from contextlib import suppress
 from html import unescape
 
+import zstandard
+
 from hirefunnel.llm.markup import BLOCKS, attributes, collapse_space, tags
 
 CONTENT = (
@@ -26,7 +28,7 @@ _SNIFFED_BYTES, _INFLATED_LIMIT = 1024, 2**27
 # Byte order marks, which overrule any declaration; and declared character sets that browsers read as a wider one.
 _MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 _WIDER = {"ascii": "cp1252", "iso8859-1": "cp1252", "gb2312": "gb18030", "shift_jis": "cp932", "euc_kr": "cp949"}
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_MAGIC, _READ_BYTES = b"\x1f\x8b", 2**16
 
 
 def read_response(block: bytes) -> dict:
@@ -38,7 +40,7 @@ def read_response(block: bytes) -> dict:
     described = {name.lower(): value.strip().lower() for name, value in _DESCRIBING.findall(head)}
     try:
         content = _read_body(payload, described)
-    except (ValueError, zlib.error) as problem:
+    except (ValueError, zlib.error, zstandard.ZstdError) as problem:
         content = {"problem": str(problem)}
     digests = {"block_digest": _digest(block), "payload_digest": _digest(payload)}
     return {**digests, "payload_bytes": len(payload), "http_head": head, **content}
@@ -74,6 +76,8 @@ def _unchunked(body: bytes) -> bytes:
 
 def _inflated(body: bytes, coding: str) -> bytes:
     """All members of a compressed body, as far as they were stored. One that was stored inflated stays as it is."""
+    if coding == "zstd":
+        return _zstd_frames(body) if body.startswith(zstandard.FRAME_HEADER) else body
     if coding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unsupported content encoding {coding}")
     if coding != "deflate" and not body.startswith(_GZIP_MAGIC):
@@ -88,6 +92,16 @@ def _inflated(body: bytes, coding: str) -> bytes:
             return bytes(inflated)
 
 
+def _zstd_frames(body: bytes) -> bytes:
+    inflated = bytearray()
+    with zstandard.ZstdDecompressor().stream_reader(body, read_across_frames=True) as reader:
+        while piece := reader.read(_READ_BYTES):
+            inflated += piece
+            if len(inflated) > _INFLATED_LIMIT:
+                raise ValueError("inflates beyond the limit")
+    return bytes(inflated)
+
+
 def _decoded(body: bytes, declarations: str) -> str:
     for mark, charset in _MARKS.items():
         if body.startswith(mark):

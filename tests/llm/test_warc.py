@@ -5,6 +5,7 @@ import hashlib
 import json
 
 import pytest
+import zstandard
 
 from hirefunnel.llm.http_payloads import read_response
 from hirefunnel.llm.warc import read_warc, write_warc
@@ -95,6 +96,8 @@ def test_odd_records(spark, tmp_path):
         response(b"3\r\ncaf\r\n2;x\r\n\xc3\xa9\r\n0\r\n\r\n", "Content-Type: text/html", "Transfer-Encoding: chunked"),
         response(gzip.compress("café".encode(), mtime=0), "Content-Type: text/html", "Content-Encoding: gzip"),
         response(b"".join(map(gzip.compress, [b"ca", "fé".encode()])), PLAIN, "Content-Encoding: gzip"),
+        response(b"".join(map(zstandard.compress, [b"ca", "fé".encode()])), PLAIN, "Content-Encoding: zstd"),
+        response("café".encode(), PLAIN, "Content-Encoding: zstd"),
         response("café".encode(), PLAIN, "Content-Encoding: gzip", "Transfer-Encoding: chunked"),
         response(b"3\r\ncaf\r\n2\r\n\xc3\xa9\r\n1f", PLAIN, "Transfer-Encoding: chunked"),
         response("café".encode("utf-16"), "Content-Type: text/plain; charset=utf-8"),
@@ -115,7 +118,14 @@ def test_latin_1_is_read_as_browsers_read_it():
     assert read_response(response("“5 €”".encode("cp1252"), f"{PLAIN}; charset=ISO-8859-1"))["text"] == "“5 €”"
 
 
-def test_members_count_together_towards_the_limit(monkeypatch):
+@pytest.mark.parametrize(("coding", "compress"), [("gzip", gzip.compress), ("zstd", zstandard.compress)])
+def test_members_count_together_towards_the_limit(monkeypatch, coding, compress):
     monkeypatch.setattr("hirefunnel.llm.http_payloads._INFLATED_LIMIT", 100)
-    content = read_response(response(gzip.compress(b"x" * 100) * 2, PLAIN, "Content-Encoding: gzip"))
+    content = read_response(response(compress(b"x" * 100) * 2, PLAIN, f"Content-Encoding: {coding}"))
     assert content["problem"] == "inflates beyond the limit"
+
+
+@pytest.mark.parametrize(("coding", "start"), [("gzip", b"\x1f\x8b"), ("zstd", zstandard.FRAME_HEADER), ("br", b"")])
+def test_a_body_that_cannot_be_inflated_keeps_its_digests_and_names_the_problem(coding, start):
+    content = read_response(response(start + b"\xff" * 20, PLAIN, f"Content-Encoding: {coding}"))
+    assert "text" not in content and content["problem"] and content["payload_digest"]
