@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hirefunnel.llm.documents import WORD, apply_decisions, text_hash, whole_text
 from hirefunnel.operators.joins import lookup
-from hirefunnel.operators.ordering import OrderedGroups, has_hot_group, numbered
+from hirefunnel.operators.ordering import OrderedGroups, numbered
 from hirefunnel.storage.scratch import materialize
 
 # Adds a ``weight`` to a table with one row per ``source``.
@@ -182,7 +182,10 @@ def _dot(array: str, factors: np.ndarray) -> Column:
 
 
 def _with_copies(rated: DataFrame, seed: int) -> DataFrame:
-    """Round each rate down or up. Among equally long documents, Pareto sampling picks those that go up."""
+    """Round each rate down or up. Among equally long documents, Pareto sampling picks those that go up.
+
+    A source has far fewer sizes than documents, and copies all have one, so they are ranked in even slices.
+    """
     whole = F.floor(F.round("rate", 9))
     fraction = F.round("rate", 9) - whole
     classes = rated.groupBy("key", "size").agg(F.sum(fraction).alias("owed"), F.count_if(fraction > 0).alias("open"))
@@ -193,7 +196,7 @@ def _with_copies(rated: DataFrame, seed: int) -> DataFrame:
     drawn, keys = rated.withColumn("order", F.coalesce(odds, F.lit(np.inf))), ["key", "size"]
     # The last column only separates repeated rows, which are interchangeable, so that a mass of them can be split.
     drawn = drawn.withColumn("serial", F.monotonically_increasing_id())
-    groups = OrderedGroups.of(drawn, keys, ["order", "serial"], split=has_hot_group(rated, keys))
+    groups = OrderedGroups.of(drawn, keys, ["order", "serial"], split=True)
     ranked = lookup(groups.with_total_before("ahead", F.lit(1)).rows, quotas, *keys)
     return ranked.withColumn("copies", whole + (F.col("ahead") < F.col("quota")).cast("long"))
 
