@@ -44,10 +44,6 @@ class Layout:
     pad_id: int
     key: str
 
-    @classmethod
-    def of(cls, folder: SharedPath) -> "Layout":
-        return cls(**json.loads((folder / "_layout.json").read_text()))
-
     @property
     def token_bytes(self) -> int:
         return np.dtype(self.dtype).itemsize
@@ -122,7 +118,7 @@ def locate_documents(spark: SparkSession, folder: str) -> DataFrame:
     This tells what a trainer saw at a step, and which slots hold a document that has to be withdrawn.
     """
     source = SharedPath(spark, folder)
-    layout = Layout.of(source)
+    layout = _read_layout(source)
     length, start, end = layout.sequence_length, F.col("start"), F.col("start") + F.col("n_tokens")
 
     @F.arrow_udf("long")
@@ -142,7 +138,7 @@ def locate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def read_training_order(spark: SparkSession, folder: str, start: int = 0) -> DataFrame:
     """``slot``, ``shard``, ``sequence_id``, ``n_tokens`` without padding, and raw ``tokens``, from a slot on."""
     source = SharedPath(spark, folder)
-    layout, uri = Layout.of(source), str(source)
+    layout, uri = _read_layout(source), str(source)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in as_list(batch["id"])):
@@ -250,5 +246,9 @@ def _write_shards(slotted: DataFrame, layout: Layout, folder_uri: str) -> None:
         raise OSError(f"{written} bytes were written for {layout.sequences} sequences of {layout.stride} bytes.")
 
 
+def _read_layout(folder: SharedPath) -> Layout:
+    return Layout(**json.loads((folder / "_layout.json").read_text()))
+
+
 def _shard_uri(folder_uri: str, shard: int) -> str:
     return f"{folder_uri}/shard-{shard:06d}.bin"

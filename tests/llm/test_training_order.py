@@ -1,9 +1,11 @@
+import re
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
 from hirefunnel.llm.feistel import Permutation
 from hirefunnel.llm.training_order import file_order, locate_documents, read_training_order, write_training_order
@@ -105,6 +107,10 @@ def test_a_stream_that_fills_its_last_sequence_is_not_padded(spark, tokenizer, e
     assert [run.tolist() for _, run in layout.read(f"file:{tmp_path}")] == [[[*ids, layout.end_id]] * 3]
 
 
+def test_the_layout_reaches_executors_that_lack_the_library(written):
+    assert not re.search(rb"hirefunnel\.(?!llm)", cloudpickle.dumps(written[1]))
+
+
 def test_no_rows_give_a_layout_without_shards(spark, tokenizer, written, tmp_path):
     layout = write_training_order(documents(spark, []), tokenizer, str(tmp_path), "key", 64, shard_sequences=200)
     assert layout == replace(written[1], sequences=0)
