@@ -65,3 +65,11 @@ def test_profiles_that_meet_in_several_ways_are_scored_once_without_shuffling_pa
     assert tuples(pairs) == [(2, 3), (2, 4), (2, 5), (2, 6), (3, 4), (3, 5), (4, 6)]
     from_tiles = [exchange for exchange in exchanges(written["candidate-pairs"]) if "left_tile#" in exchange.plan]
     assert from_tiles and not any({"left", "right"} <= exchange.columns for exchange in from_tiles)
+
+
+def test_a_merge_shuffles_once_and_carries_companies_across_batches(spark, odd_dir):
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        records = JOBS["merge_sources"](spark, odd_dir)
+        (shuffle,) = exchanges(records)
+        assert not shuffle.columns & {"exact_key", "match_prefix"}
+        assert_matches_sql(records, "merge_sources", odd_dir)
