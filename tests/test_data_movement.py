@@ -73,3 +73,9 @@ def test_a_merge_shuffles_once_and_carries_companies_across_batches(spark, odd_d
         (shuffle,) = exchanges(records)
         assert not shuffle.columns & {"exact_key", "match_prefix"}
         assert_matches_sql(records, "merge_sources", odd_dir)
+
+
+def test_a_later_load_picks_its_stored_observations_with_one_shuffle(spark, small_dir, written):
+    with configured(spark, NO_BROADCASTS):
+        assert_matches_sql(JOBS["refresh_incremental"](spark, small_dir), "refresh_incremental", small_dir)
+        assert sum("jd_url" in exchange.columns for exchange in exchanges(written["replayed"])) == 1
