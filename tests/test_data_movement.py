@@ -79,3 +79,10 @@ def test_a_later_load_picks_its_stored_observations_with_one_shuffle(spark, smal
     with configured(spark, NO_BROADCASTS):
         assert_matches_sql(JOBS["refresh_incremental"](spark, small_dir), "refresh_incremental", small_dir)
         assert sum("jd_url" in exchange.columns for exchange in exchanges(written["replayed"])) == 1
+
+
+def test_the_daily_run_reads_its_store_back_without_a_broadcast(spark, small_dir):
+    jobs = JOBS["refresh_snapshot"](spark, small_dir)
+    assert not any(exchange.is_broadcast for exchange in exchanges(jobs))
+    assert tuples(jobs.select("id", "role")) == [(1, "Analyst"), (2, "Baker"), (3, "Chef de partie")]
+    assert all(path.endswith(".zstd.parquet") for path in jobs.inputFiles())
