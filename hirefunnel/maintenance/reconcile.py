@@ -5,7 +5,7 @@ Where a side has a key more than once, its oldest row stands for the key.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirefunnel.functions.funnel import status_or_unknown
@@ -14,7 +14,7 @@ from hirefunnel.operators.ordering import numbered
 from hirefunnel.operators.resolution import IDENTIFYING_FIELDS, with_match_keys
 from hirefunnel.operators.survivorship import merge_fields
 from hirefunnel.schemas import JOBS
-from hirefunnel.storage.scratch import materialize, scratch_scope
+from hirefunnel.storage.scratch import materialize, packed_scratch, scratch_scope
 from hirefunnel.storage.tables import Tables
 
 MERGE_ACTIONS = "merge_actions"
@@ -42,6 +42,7 @@ def status_diff(jobs: DataFrame, observations: DataFrame) -> DataFrame:
     return compared.where(F.isnotnull("change_kind")).select("external_key", "change_kind", "old_status", "new_status")
 
 
+@packed_scratch()
 def upsert(store: Tables, records: DataFrame, as_of: datetime) -> None:
     """Update the jobs whose key the records have, insert the other records, and keep the rest.
 
@@ -49,21 +50,20 @@ def upsert(store: Tables, records: DataFrame, as_of: datetime) -> None:
     this run 'updated' or 'inserted'.
     """
     jobs = store["jobs"]
-    values = [name for name in JOBS.names if name not in ("id", "external_key")]
-    fresh = (
-        as_jobs(records, as_of)
-        .groupBy("external_key")
-        .agg(F.min_by(F.struct("first_seen", *values), "first_seen").alias("oldest"))
-        .select("external_key", "oldest.*")
-    )
-    stored_ids = jobs.groupBy("external_key").agg(F.min("id").alias("id"))
+    values = [name for name in JOBS.names if name in records.columns]
+    # Spark applies the rank filter before the shuffle too, so a key of any frequency costs one row per task.
+    age = F.row_number().over(Window.partitionBy("external_key").orderBy("first_seen"))
+    fresh = as_jobs(records, as_of).select("external_key", "first_seen", *values, age.alias("age")).where("age = 1")
+    stored_ids = jobs.groupBy("external_key").agg(F.min("id").alias("id")).hint("merge")
 
     with scratch_scope(), store.update() as update:
-        matched = materialize(fresh.join(stored_ids, "external_key", "left"), "matched-jobs")
+        # The key is the longest column and follows from the values, so it is made again when the jobs are written.
+        with_ids = fresh.join(stored_ids, "external_key", "left").select("id", "first_seen", *values)
+        matched = materialize(with_ids, "matched-jobs")
         updated = matched.where(F.isnotnull("id")).withColumn("merge_action", F.lit("updated"))
         inserted = numbered(matched.where(F.isnull("id")).drop("id"), ["first_seen"], "id", start=next_id(jobs))
-        written = updated.unionByName(inserted.withColumn("merge_action", F.lit("inserted")))
-        kept = jobs.join(updated.select("id"), "id", "left_anti")
+        written = as_jobs(updated.unionByName(inserted.withColumn("merge_action", F.lit("inserted"))), as_of)
+        kept = jobs.join(updated.select("id").hint("merge"), "id", "left_anti")
         update.replace_all(
             {"jobs": kept.unionByName(written.select(JOBS.names)), MERGE_ACTIONS: written.select("id", "merge_action")}
         )

@@ -86,3 +86,8 @@ def test_the_daily_run_reads_its_store_back_without_a_broadcast(spark, small_dir
     assert not any(exchange.is_broadcast for exchange in exchanges(jobs))
     assert tuples(jobs.select("id", "role")) == [(1, "Analyst"), (2, "Baker"), (3, "Chef de partie")]
     assert all(path.endswith(".zstd.parquet") for path in jobs.inputFiles())
+
+
+def test_inserted_jobs_are_numbered_without_their_keys(spark, small_dir, written):
+    assert_matches_sql(JOBS["upsert_jobs"](spark, small_dir), "upsert_jobs", small_dir)
+    assert "external_key" not in written["sorted"].columns
