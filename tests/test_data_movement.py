@@ -91,3 +91,8 @@ def test_the_daily_run_reads_its_store_back_without_a_broadcast(spark, small_dir
 def test_inserted_jobs_are_numbered_without_their_keys(spark, small_dir, written):
     assert_matches_sql(JOBS["upsert_jobs"](spark, small_dir), "upsert_jobs", small_dir)
     assert "external_key" not in written["sorted"].columns
+
+
+def test_a_first_load_is_bucketed_without_shuffles_of_its_own(spark, small_dir, written):
+    assert_matches_sql(JOBS["stream_merged_records"](spark, small_dir), "stream_merged_records", small_dir)
+    assert [len(exchanges(written[name])) for name in ("observations", "records")] == [0, 1]
