@@ -11,7 +11,7 @@ from hirefunnel.functions.locations import remote_flag
 from hirefunnel.operators.ordering import numbered
 from hirefunnel.operators.resolution import with_match_keys
 from hirefunnel.schemas import APPLICATIONS, JOBS, SKILLS
-from hirefunnel.storage.scratch import materialize
+from hirefunnel.storage.scratch import materialize, packed_scratch
 from hirefunnel.storage.tables import Tables, conform, empty_table
 
 
@@ -30,6 +30,7 @@ def as_jobs(records: DataFrame, as_of: datetime) -> DataFrame:
     return with_job_columns(records, as_of).fillna("", ["company", "role"])
 
 
+@packed_scratch()
 def rebuild(
     store: Tables,
     records: DataFrame,
@@ -43,8 +44,9 @@ def rebuild(
     ``side_tables`` are replaced in the same update. ``after_jobs`` is called once the jobs are written and
     before the other tables are, which is where a recovery drill stops the run.
     """
-    # A sort samples its input first, which would run the merge twice.
-    rows = numbered(materialize(as_jobs(records, as_of), "merged-records"), ["first_seen"], "id")
+    # A sort samples its input first, which would run the merge twice. The long keys stay out of it.
+    merged = materialize(records.drop("entity_key"), "merged-records")
+    rows = as_jobs(numbered(merged, ["first_seen"], "id"), as_of)
     as_application = {
         "job_id": F.col("id"),
         "date_applied": F.col("date_found"),

@@ -96,3 +96,8 @@ def test_inserted_jobs_are_numbered_without_their_keys(spark, small_dir, written
 def test_a_first_load_is_bucketed_without_shuffles_of_its_own(spark, small_dir, written):
     assert_matches_sql(JOBS["stream_merged_records"](spark, small_dir), "stream_merged_records", small_dir)
     assert [len(exchanges(written[name])) for name in ("observations", "records")] == [0, 1]
+
+
+def test_rebuilt_jobs_are_numbered_without_their_keys(spark, small_dir, written):
+    assert_matches_sql(JOBS["rebuild_store"](spark, small_dir), "rebuild_store", small_dir)
+    assert not {"entity_key", "external_key"} & set(written["sorted"].columns)
