@@ -73,7 +73,8 @@ def append_entries(store: Tables, entries: DataFrame, as_of: datetime) -> None:
 
 def unmatched_changes(changes: DataFrame, applications: DataFrame) -> DataFrame:
     """Usable changes, each once, whose job has no application and which therefore take no effect."""
-    applied_for = applications.select("job_id").distinct()
+    # Ids are tiny on disk, so Spark would hold them all in one hash table. A sorted join can spill instead.
+    applied_for = applications.select("job_id").hint("merge")
     return lookup(usable_changes(changes), applied_for, "job_id", how="left_anti").distinct()
 
 

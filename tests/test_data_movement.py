@@ -101,3 +101,9 @@ def test_a_first_load_is_bucketed_without_shuffles_of_its_own(spark, small_dir,
 def test_rebuilt_jobs_are_numbered_without_their_keys(spark, small_dir, written):
     assert_matches_sql(JOBS["rebuild_store"](spark, small_dir), "rebuild_store", small_dir)
     assert not {"entity_key", "external_key"} & set(written["sorted"].columns)
+
+
+def test_unmatched_changes_are_found_without_holding_all_applications_in_a_task(spark, small_dir):
+    unmatched = JOBS["unmatched_status_changes"](spark, small_dir)
+    assert not any(exchange.is_broadcast for exchange in exchanges(unmatched))
+    assert tuples(unmatched.select("change_id", "job_id")) == [(9, 9)]
