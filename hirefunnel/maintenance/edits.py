@@ -91,7 +91,7 @@ def apply_changes(store: Tables, changes: DataFrame) -> None:
     with store.update() as update:
         winners = update.replace(WINNING_CHANGES, latest)
         status = F.coalesce("status", "app_status")
-        edited = applications.join(winners, "job_id", "left").withColumn("app_status", status)
+        edited = applications.join(winners.hint("merge"), "job_id", "left").withColumn("app_status", status)
         update.replace_all(
             {
                 "applications": edited.select(applications.columns),

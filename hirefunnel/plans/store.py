@@ -33,7 +33,7 @@ def apply_status_changes(spark: SparkSession, data_dir: str, output_dir: str | N
     inputs = Tables(spark, data_dir)
     store = working_copy(inputs, output_dir, *STORE_TABLES, edits.WINNING_CHANGES)
     edits.apply_changes(store, inputs["status_changes"])
-    edited = store["applications"].join(store[edits.WINNING_CHANGES], "job_id", "left")
+    edited = store["applications"].join(store[edits.WINNING_CHANGES].hint("merge"), "job_id", "left")
     return edited.select("id", "job_id", "date_applied", "app_status", "source_status", "change_id")
 
 

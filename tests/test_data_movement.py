@@ -103,6 +103,12 @@ def test_rebuilt_jobs_are_numbered_without_their_keys(spark, small_dir, written)
     assert not {"entity_key", "external_key"} & set(written["sorted"].columns)
 
 
+def test_applying_changes_holds_no_whole_table_in_a_task(spark, small_dir, written):
+    edited = JOBS["apply_status_changes"](spark, small_dir)
+    assert not any(exchange.is_broadcast for rows in (edited, written["applications"]) for exchange in exchanges(rows))
+    assert tuples(edited.select("id", "app_status", "change_id")) == [(1, "offer", 4), (2, "offer", 4)]
+
+
 def test_unmatched_changes_are_found_without_holding_all_applications_in_a_task(spark, small_dir):
     unmatched = JOBS["unmatched_status_changes"](spark, small_dir)
     assert not any(exchange.is_broadcast for exchange in exchanges(unmatched))
